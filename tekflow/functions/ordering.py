@@ -34,39 +34,45 @@ def _range_cuts(df: DataFrame, order_col: str, ranges: int) -> list[float]:
 def number_rows(
     df: DataFrame,
     group_cols: list[str],
-    order_col: str,
+    order: str | list[str],
     descending: bool = False,
     out_col: str = "position",
     ranges: int | None = None,
+    range_col: str | None = None,
 ) -> DataFrame:
-    """Add ``out_col``: 1-based position of each row within its group by ``order_col``.
+    """Add ``out_col``: 1-based position of each row within its group.
 
-    ``order_col`` must be numeric and unique within a group (ties would be
-    broken arbitrarily, as with ``row_number``).
+    Rows are ordered by the ``order`` columns (ascending, or all descending),
+    which should be unique within a group.  ``range_col`` (default: the first
+    order column) must be numeric and never decrease along that order; only
+    it is used to cut the ranges, so the numbering stays exact for 64-bit
+    values that a double cannot hold.
     """
+    order_cols = [order] if isinstance(order, str) else list(order)
+    rc = range_col or order_cols[0]
     spark = df.sparkSession
     if ranges is None:
         ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = _range_cuts(df, order_col, ranges)
+    cuts = _range_cuts(df, rc, ranges)
     splits = [float("-inf")] + cuts + [float("inf")]
-    ranged = df.withColumn("_ord", F.col(order_col).cast("double"))
+    ranged = df.withColumn("_ord", F.col(rc).cast("double"))
     ranged = (
         Bucketizer(splits=splits, inputCol="_ord", outputCol="_range", handleInvalid="keep")
         .transform(ranged)
         .drop("_ord")
     )
-    order: Column = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    sort: list[Column] = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*group_cols, "_range").orderBy(order))
+        "_local", F.row_number().over(Window.partitionBy(*group_cols, "_range").orderBy(*sort))
     )
     counts = local.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_n"))
     before = F.col("_range").desc() if descending else F.col("_range").asc()
     prior = Window.partitionBy(*group_cols).orderBy(before).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(prior), F.lit(0))).drop("_n")
-    cond = [local["_range"] == offsets["_range"]] + [local[g].eqNullSafe(offsets[g]) for g in group_cols]
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(prior), F.lit(0))).select(
+        *[F.col(g).alias(f"_og{i}") for i, g in enumerate(group_cols)], F.col("_range").alias("_orange"), "_off")
+    cond = [F.col("_range") == F.col("_orange")] + [F.col(g).eqNullSafe(F.col(f"_og{i}")) for i, g in enumerate(group_cols)]
     joined = local.join(offsets, cond, "inner")
-    keep = [local[c] for c in df.columns]
-    return joined.select(*keep, (local["_local"] + offsets["_off"]).cast("int").alias(out_col))
+    return joined.select(*df.columns, (F.col("_local") + F.col("_off")).cast("int").alias(out_col))
 
 
 def ordered_list(

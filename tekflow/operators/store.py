@@ -22,8 +22,6 @@ STORE_COLUMNS = [
     "seq", "key_data", "rolling_start_number", "rolling_period", "transmission_risk_level", "country_origin",
     "report_type", "days_since_onset", "efgs_sharing", "visited_countries", "received_at_ms", "expiry_ms", "release_ms",
 ]
-# Keys per upload fit in this many low bits of ``seq``: seq = upload_id * 32 + position would overflow for
-# 64-bit upload ids, so seq is assigned by rank instead (see ``assign_seq``).
 
 
 def first_arrival(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -39,9 +37,12 @@ def first_arrival(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     )
 
 
-def stamp(keys: DataFrame, s: Settings = DEFAULT, received_at: int | None = None) -> DataFrame:
-    """Arrival (bucket end of the upload, or a given instant), expiry and release bucket."""
+def stamp(keys: DataFrame, s: Settings = DEFAULT, received_at: int | None = None,
+          min_received: int | None = None) -> DataFrame:
+    """Arrival (bucket end of the upload, or a given instant, never below ``min_received``), expiry and release."""
     recv = bucket_end("upload_ms", s.bucket_ms) if received_at is None else F.lit(received_at).cast("long")
+    if min_received is not None:
+        recv = F.greatest(recv, F.lit(min_received).cast("long"))
     return keys.withColumn("received_at_ms", recv).withColumn(
         "expiry_ms", expiry_ms("rolling_start_number", "rolling_period", s.skew_ms)
     ).withColumn("release_ms", release_ms("expiry_ms", "received_at_ms", s.bucket_ms))
@@ -57,10 +58,8 @@ def assign_seq(fresh: DataFrame, base: int) -> DataFrame:
     """``seq`` above ``base``, ordered like (upload_ms, upload_id, position)."""
     from tekflow.functions.ordering import number_rows
 
-    order = F.col("upload_ms").cast("decimal(38,0)") * F.lit(10**20) + F.col("upload_id").cast("decimal(38,0)") * F.lit(
-        100) + F.col("position").cast("decimal(38,0)")
-    ranked = number_rows(fresh.withColumn("_o", order.cast("double")), [], "_o", out_col="_rank")
-    return ranked.withColumn("seq", F.lit(base).cast("long") + F.col("_rank").cast("long")).drop("_o", "_rank")
+    ranked = number_rows(fresh, [], ["upload_ms", "upload_id", "position"], out_col="_rank", range_col="upload_ms")
+    return ranked.withColumn("seq", F.lit(base).cast("long") + F.col("_rank").cast("long")).drop("_rank")
 
 
 def visited_rows(appended: DataFrame) -> DataFrame:

@@ -40,11 +40,12 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def distinct_rows(df: DataFrame, key: str) -> DataFrame:
     """Collapse rows that landed twice.
 
-    The tables promise that rows equal in ``key`` are full copies, so keeping
-    any one of them is exact.  This is one shuffle on ``key`` with map-side
-    partial deduplication.
+    The tables promise that rows equal in ``key`` are full copies, so a
+    whole-row ``distinct`` is exact.  It runs as a hash aggregation with
+    map-side partial deduplication (one shuffle), where ``dropDuplicates``
+    on string columns would need a sort-based aggregation.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def read_keys(exposed_keys: DataFrame, key_visits: DataFrame) -> DataFrame:
