@@ -35,40 +35,52 @@ def check_token_lifetime(uploads: DataFrame, s: Settings = DEFAULT) -> DataFrame
     return uploads.withColumn("reason", reason).withColumn("lifetime_ok", F.col("reason").isNull())
 
 
-def redeem_tokens(uses: DataFrame, ledger: DataFrame, batch_id: int | None = None) -> DataFrame:
-    """Add ``redeemed``: true for the first use of each token id.
+def _use_order() -> Column:
+    """(upload_ms, upload_id) as one exact decimal, above every ledger entry (which are 0).
+
+    A single decimal keeps the per-id minimum a hash aggregation; a struct
+    minimum would need a sort-based one.
+    """
+    return (
+        F.lit(str(1 << 104)).cast("decimal(38,0)")
+        + F.col("upload_ms").cast("decimal(38,0)") * F.lit(str(1 << 63)).cast("decimal(38,0)")
+        + F.col("upload_id").cast("decimal(38,0)")
+    ).cast("decimal(38,0)")
 
-    ``uses`` are uploads whose token passed the lifetime check; ``ledger``
-    has ``jti`` (spent ids) and optionally ``batch_id``.  Ledger rows written
-    by this same batch are ignored, so a retried batch gives the same answer.
-    Fake tokens are always admitted and never consulted.
 
-    The earliest (upload_ms, upload_id) per jti comes from a grouped ``min``
-    with map-side partial aggregation; the ledger is folded into the same
-    aggregation as an always-earlier use, so the only shuffles are that
-    aggregation and the join back on jti.
+def redeem_tokens(uses: DataFrame, ledger: DataFrame, batch_id: int | None = None,
+                  eligible: Column | None = None) -> DataFrame:
+    """Add ``redeemed``: true for the first use of each token id.
+
+    ``uses`` are uploads whose token may be redeemed (``eligible``, default
+    all rows); ``ledger`` has ``jti`` (spent ids) and optionally
+    ``batch_id``.  Ledger rows written by this same batch are ignored, so a
+    retried batch gives the same answer.  Fake tokens are always admitted and
+    never consulted; ineligible rows get ``redeemed`` null.
+
+    The earliest use per jti is a grouped ``min`` with map-side partial
+    aggregation, so a replayed id costs no single task more than its share;
+    the ledger joins the same aggregation as an always-earlier use.
+    Eligibility is applied inside the aggregation rather than as a filter,
+    so the token-decoding expressions are evaluated once per row.
     """
     if batch_id is not None and "batch_id" in ledger.columns:
         ledger = ledger.filter(F.col("batch_id").isNull() | (F.col("batch_id") != F.lit(batch_id)))
+    ok = F.lit(True) if eligible is None else eligible
     fake = rules.token_is_fake("fake")
-    real = uses.filter(~fake & F.col("jti").isNotNull())
-    first = (
-        real.select("jti", F.struct(F.lit(1).alias("src"), "upload_ms", "upload_id").alias("_u"))
-        .unionByName(
-            ledger.select(F.col("jti"), F.struct(F.lit(0).alias("src"), F.lit(0).cast("long").alias("upload_ms"),
-                                                 F.lit(0).cast("long").alias("upload_id")).alias("_u"))
-        )
-        .groupBy("jti")
-        .agg(F.min("_u").alias("_first"))
-    )
-    joined = uses.join(first, "jti", "left")
-    mine = F.struct(F.lit(1).alias("src"), F.col("upload_ms"), F.col("upload_id"))
-    return joined.withColumn("redeemed", fake | F.coalesce(F.col("_first") == mine, F.lit(False))).drop("_first")
+    df = uses.withColumns({"_elig": F.coalesce(ok, F.lit(False)), "_fake": fake, "_ord": _use_order()})
+    candidates = df.select("jti", F.when(F.col("_elig") & ~F.col("_fake") & F.col("jti").isNotNull(), F.col("_ord")).alias("_ord"))
+    spent = ledger.select("jti", F.lit(0).cast("decimal(38,0)").alias("_ord"))
+    first = candidates.unionByName(spent).groupBy("jti").agg(F.min("_ord").alias("_first"))
+    joined = df.join(first, "jti", "left")
+    redeemed = F.when(F.col("_elig"), F.col("_fake") | F.coalesce(F.col("_first") == F.col("_ord"), F.lit(False)))
+    return joined.withColumn("redeemed", redeemed).drop("_first", "_elig", "_fake", "_ord")
 
 
 def spent_ledger_rows(redeemed: DataFrame, batch_id: int) -> DataFrame:
     """Ledger rows for admitted non-fake uses: the id and the midnight after the use."""
-    return redeemed.filter(F.col("redeemed") & ~rules.token_is_fake("fake") & F.col("jti").isNotNull()).select(
+    return redeemed.filter(F.coalesce(F.col("redeemed"), F.lit(False)) & ~rules.token_is_fake("fake")
+                           & F.col("jti").isNotNull()).select(
         "jti",
         ((day_number("upload_ms") + 1) * F.lit(DAY_MS)).alias("received_at_ms"),
         F.lit(batch_id).cast("long").alias("batch_id"),
@@ -167,9 +179,7 @@ def judge_uploads(parsed: DataFrame, ledger: DataFrame, accepted_tans: DataFrame
     """Every check's column on each parsed upload, plus ``status`` and ``reason``."""
     df = check_token_lifetime(parsed, s).withColumnRenamed("reason", "_lifetime_reason")
     skip_token = (F.col("kind") == "device") & F.col("token").isNull()
-    uses = df.filter(F.col("lifetime_ok") & ~skip_token)
-    redeemed = redeem_tokens(uses, ledger, batch_id).select("upload_id", "redeemed")
-    df = df.join(redeemed, "upload_id", "left")
+    df = redeem_tokens(df, ledger, batch_id, eligible=F.col("lifetime_ok") & ~skip_token)
     df = check_scope(df)
     df = verify_tans(df, accepted_tans, s.tan_check)
     df = df.withColumns({

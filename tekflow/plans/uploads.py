@@ -67,9 +67,9 @@ def redeem_tokens_result(spark: SparkSession, folder: str, s: Settings = DEFAULT
                          batch_id: int | None = None) -> DataFrame:
     """Redemption of every lifetime-valid upload's token against the ledger (nothing written)."""
     up = U.extract_claims(distinct_rows(raw_uploads(spark, folder), "upload_id"))
-    uses = A.check_token_lifetime(up, s).filter("lifetime_ok")
+    checked = A.check_token_lifetime(up, s)
     led = ledger if ledger is not None else ledger_of(spark, folder)
-    return A.redeem_tokens(uses, led, batch_id)
+    return A.redeem_tokens(checked, led, batch_id, eligible=F.col("lifetime_ok")).filter(F.col("redeemed").isNotNull())
 
 
 def check_scope(spark: SparkSession, folder: str) -> DataFrame:
