@@ -54,13 +54,16 @@ def number_rows(
     if ranges is None:
         ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = _range_cuts(df, rc, ranges)
-    splits = [float("-inf")] + cuts + [float("inf")]
-    ranged = df.withColumn("_ord", F.col(rc).cast("double"))
-    ranged = (
-        Bucketizer(splits=splits, inputCol="_ord", outputCol="_range", handleInvalid="keep")
-        .transform(ranged)
-        .drop("_ord")
-    )
+    if cuts:
+        splits = [float("-inf")] + cuts + [float("inf")]
+        ranged = df.withColumn("_ord", F.col(rc).cast("double"))
+        ranged = (
+            Bucketizer(splits=splits, inputCol="_ord", outputCol="_range", handleInvalid="keep")
+            .transform(ranged)
+            .drop("_ord")
+        )
+    else:
+        ranged = df.withColumn("_range", F.lit(0.0))
     sort: list[Column] = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*group_cols, "_range").orderBy(*sort))
