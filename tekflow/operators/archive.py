@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tekflow.config import DAY_MS, DEFAULT, INTERVAL_MS, Settings
 from tekflow.functions import proto
 from tekflow.functions.ordering import number_rows
+from tekflow.session import ship_package
 
 ARCHIVE_INPUT = ["key_data", "rolling_start_number", "rolling_period", "transmission_risk_level", "report_type",
                  "days_since_onset"]
@@ -79,6 +80,7 @@ def export_archives(keys: DataFrame, group_cols: list[str], version: str, order:
     from the first key in that order.  ``group_types`` is the DDL of the group
     columns.
     """
+    ship_package(keys.sparkSession)
     cols = [c for c in ARCHIVE_INPUT if c in keys.columns]
     prepared = keys.select(*group_cols, *cols, order.alias("_order"))
     for c in ARCHIVE_INPUT:
@@ -102,6 +104,7 @@ def export_bundle_archives(keys: DataFrame, salt: str, by: str = "release_ms", s
 
 def sign_archives(bodies: DataFrame, signer, s: Settings = DEFAULT) -> DataFrame:
     """Add ``archive`` (zip of export.bin and export.sig) and ``public_key_hash``; drops ``export_bin``."""
+    ship_package(bodies.sparkSession)
     info = proto.signature_info(s.key_version, s.key_id, s.algorithm)
     out_fields = [f for f in bodies.schema.fields if f.name != "export_bin"]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in out_fields) + ", archive binary, public_key_hash binary"
@@ -135,6 +138,7 @@ def export_grouped_archives(device_keys: DataFrame, signer, s: Settings = DEFAUL
     only the finished inner zips meet in the per-batch task that writes the
     outer zip.  Keys are ordered by ``exposed_id`` descending, not shuffled.
     """
+    ship_package(device_keys.sparkSession)
     keyed = device_batches(device_keys, s).withColumns({
         "report_type": F.lit(0), "days_since_onset": F.lit(0).cast("long")})
     bodies = export_archives(keyed, ["batch_ms", "device_name"], "v2", -F.col("exposed_id"), s,
@@ -157,6 +161,7 @@ def export_grouped_archives(device_keys: DataFrame, signer, s: Settings = DEFAUL
 
 def manifest_rows(published: DataFrame, signer, issued_ms: int, s: Settings = DEFAULT) -> DataFrame:
     """A signed manifest row per published archive: base64 SHA-256 of its bytes, issue and expiry times."""
+    ship_package(published.sparkSession)
     h = F.base64(F.unhex(F.sha2(F.col("archive"), 256)))
     rows = published.withColumns({
         "content_sha256": h,

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tekflow.config import DAY_MS, DEFAULT, INTERVAL_MS, INTERVALS_PER_DAY, Settings
-from tekflow.functions.ordering import ordered_list
 from tekflow.functions.timeutil import floor_to, is_multiple, key_day, next_bucket, release_ms
+from tekflow.session import ship_package
 
 
 def with_release(keys: DataFrame, s: Settings = DEFAULT) -> DataFrame:
@@ -167,58 +167,133 @@ def _is_unfiltered(col: str) -> Column:
     return F.col(col).isNull() | (F.size(F.col(col)) == 0)
 
 
-def serve_requests(keys: DataFrame, visited: DataFrame, requests: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+_ANSWER_SCHEMA = "request_id bigint, _chunk int, since_ms bigint, next_cursor_ms bigint, expires_ms bigint, _keys array<string>"
+# Largest number of list entries assembled into one Arrow batch.
+_BATCH_ENTRIES = 8_000_000
+
+
+def _answer_window(keys, reqs):
+    """Per request of one window (and key chunk): its matching key texts, newest first.
+
+    ``keys`` has exposed_id, key_data, o (trimmed origin), v (trimmed
+    visits); ``reqs`` has request_id, _chunk, _o and _v (cleaned filter
+    lists, null for no filter).  Masks are vectorized Arrow/numpy work; the
+    lists are built with ``take`` and list offsets, never element by element.
+    """
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    out_schema = pa.schema([("request_id", pa.int64()), ("_chunk", pa.int32()), ("since_ms", pa.int64()),
+                            ("next_cursor_ms", pa.int64()), ("expires_ms", pa.int64()), ("_keys", pa.list_(pa.string()))])
+    if reqs.num_rows == 0:
+        return out_schema.empty_table()
+    if keys.num_rows:
+        keys = keys.take(pc.sort_indices(keys, sort_keys=[("exposed_id", "descending")]))
+    n = keys.num_rows
+    kd = keys.column("key_data").combine_chunks()
+    origin = keys.column("o").combine_chunks()
+    visits = keys.column("v").combine_chunks()
+    flat = pc.list_flatten(visits)
+    parents = pc.list_parent_indices(visits).to_numpy()
+    batches, sel, offsets, rows = [], [], [0], []
+
+    def flush():
+        values = kd.take(pa.array(np.concatenate(sel) if sel else np.array([], dtype=np.int64)))
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+        cols = list(zip(*rows)) if rows else [[]] * 5
+        batches.append(pa.record_batch(
+            [pa.array(cols[0], pa.int64()), pa.array(cols[1], pa.int32()), pa.array(cols[2], pa.int64()),
+             pa.array(cols[3], pa.int64()), pa.array(cols[4], pa.int64()), lists], schema=out_schema))
+
+    o_col, v_col = reqs.column("_o").to_pylist(), reqs.column("_v").to_pylist()
+    meta = zip(reqs.column("request_id").to_pylist(), reqs.column("_chunk").to_pylist(),
+               reqs.column("_rs").to_pylist(), reqs.column("_rn").to_pylist(), reqs.column("expires_ms").to_pylist())
+    for (rid, ch, since, nxt, exp), o_req, v_req in zip(meta, o_col, v_col):
+        mask = np.ones(n, dtype=bool)
+        if o_req is not None:
+            mask &= pc.fill_null(pc.is_in(origin, value_set=pa.array(o_req, pa.string())), False).to_numpy(
+                zero_copy_only=False)
+        if v_req is not None:
+            hit = pc.fill_null(pc.is_in(flat, value_set=pa.array(v_req, pa.string())), False).to_numpy(zero_copy_only=False)
+            mask &= np.bincount(parents[hit], minlength=n).astype(bool) if n else mask
+        chosen = np.nonzero(mask)[0]
+        if offsets[-1] + len(chosen) > _BATCH_ENTRIES and rows:
+            flush()
+            sel, offsets, rows = [], [0], []
+        sel.append(chosen)
+        offsets.append(offsets[-1] + len(chosen))
+        rows.append((rid, ch, since, nxt, exp))
+    flush()
+    return pa.Table.from_batches(batches, schema=out_schema)
+
+
+def serve_requests(keys: DataFrame, visited: DataFrame, requests: DataFrame, s: Settings = DEFAULT,
+                   max_keys_per_task: int = 2_000_000) -> DataFrame:
     """Answer a table of incremental download requests.
 
     ``keys`` is the store (exposed_id, key_data, country_origin, expiry_ms,
-    received_at_ms); ``visited`` the bridge (exposed_id, country).  Each valid
-    request is expanded into the release buckets of its window (at most
-    retention / bucket + 1 of them) and joined to the keys on ``release_ms``.
+    received_at_ms); ``visited`` the bridge (exposed_id, country).
+
+    Many requests share a window (cursor and current bucket), so keys are
+    matched to windows, not to requests: each distinct window is expanded
+    into its release buckets (at most retention / bucket + 1) and joined to
+    the keys on ``release_ms``.  The window's keys are then cogrouped with the
+    window's requests, and one Arrow task filters them per request by
+    country.  Per-request key rows are never shuffled.  When the store is
+    larger than ``max_keys_per_task``, each window's keys are split into
+    exposed-id ranges (the requests are replicated per range) and the ranges'
+    lists are concatenated newest first.
     """
+    ship_package(keys.sparkSession)
     resolved = resolve_cursor_requests(requests, s)
-    valid = resolved.filter(F.col("status") == 200).select(
-        "request_id",
-        "since_ms",
-        "next_cursor_ms",
-        F.col("origin_countries").alias("_o_raw"),
-        F.col("visited_countries").alias("_v_raw"),
-        _clean_codes("origin_countries").alias("_o"),
-        _clean_codes("visited_countries").alias("_v"),
-    )
-    first = F.col("since_ms") + F.lit(s.bucket_ms)
-    windows = valid.select(
-        "request_id",
-        F.when(_is_unfiltered("_o_raw"), F.lit(None).cast("array<string>")).otherwise(F.col("_o")).alias("_o"),
-        F.when(_is_unfiltered("_v_raw"), F.lit(None).cast("array<string>")).otherwise(F.col("_v")).alias("_v"),
+    valid = resolved.filter(F.col("status") == 200)
+    windows = valid.select(F.col("since_ms").alias("_ws"), F.col("next_cursor_ms").alias("_wn")).distinct()
+    first = F.col("_ws") + F.lit(s.bucket_ms)
+    buckets = windows.select(
+        "_ws", "_wn",
         F.explode(
-            F.when(first <= F.col("next_cursor_ms"), F.sequence(first, F.col("next_cursor_ms"), F.lit(s.bucket_ms))).otherwise(
-                F.array().cast("array<bigint>")
-            )
+            F.when(first <= F.col("_wn"), F.sequence(first, F.col("_wn"), F.lit(s.bucket_ms)))
+            .otherwise(F.array().cast("array<bigint>"))
         ).alias("release_ms"),
     )
     key_visits = visited.groupBy("exposed_id").agg(F.collect_set(F.rtrim("country")).alias("_kv"))
     store = (
         with_release(keys.select("exposed_id", "key_data", "country_origin", "expiry_ms", "received_at_ms"), s)
         .join(key_visits, "exposed_id", "left")
-        .select("exposed_id", "key_data", "release_ms", F.rtrim("country_origin").alias("_origin"), "_kv")
+        .select("exposed_id", "key_data", "release_ms", F.rtrim("country_origin").alias("o"),
+                F.coalesce("_kv", F.array().cast("array<string>")).alias("v"))
     )
-    matched = windows.join(store, "release_ms").filter(
-        (F.col("_o").isNull() | F.coalesce(F.array_contains("_o", F.col("_origin")), F.lit(False)))
-        & (F.col("_v").isNull() | F.coalesce(F.arrays_overlap("_v", F.coalesce("_kv", F.array().cast("array<string>"))), F.lit(False)))
+    lo, hi, n = keys.agg(F.min("exposed_id"), F.max("exposed_id"), F.count(F.lit(1))).first()
+    n_chunks = max(1, -(-int(n or 0) // max_keys_per_task))
+    width = max(1, -(-((hi or 0) - (lo or 0) + 1) // n_chunks))
+    chunk = F.floor((F.col("exposed_id") - F.lit(lo or 0)) / F.lit(width)).cast("int")
+    pairs = buckets.join(store, "release_ms").withColumn("_chunk", chunk)
+    reqs = valid.select(
+        "request_id", F.col("since_ms").alias("_rs"), F.col("next_cursor_ms").alias("_rn"), "expires_ms",
+        F.when(_is_unfiltered("origin_countries"), F.lit(None).cast("array<string>"))
+        .otherwise(_clean_codes("origin_countries")).alias("_o"),
+        F.when(_is_unfiltered("visited_countries"), F.lit(None).cast("array<string>"))
+        .otherwise(_clean_codes("visited_countries")).alias("_v"),
+        F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("_chunk"),
     )
-    lists = ordered_list(matched, ["request_id"], "exposed_id", "key_data", descending=True, out_col="_keys")
-    out = resolved.join(lists, "request_id", "left")
-    ok = F.col("status") == 200
-    keys_col = F.when(ok, F.coalesce("_keys", F.array().cast("array<string>")))
-    return out.select(
+    answers = pairs.groupBy("_ws", "_wn", "_chunk").cogroup(reqs.groupBy("_rs", "_rn", "_chunk")).applyInArrow(
+        _answer_window, _ANSWER_SCHEMA)
+    if n_chunks > 1:
+        answers = answers.groupBy("request_id", "since_ms", "next_cursor_ms", "expires_ms").agg(
+            F.sort_array(F.collect_list(F.struct("_chunk", "_keys")), asc=False).alias("_parts")
+        ).withColumn("_keys", F.flatten(F.transform("_parts", lambda p: p["_keys"])))
+    served = answers.select(
         "request_id",
-        F.when(ok & (F.size(keys_col) == 0), F.lit(204)).otherwise(F.col("status")).alias("status"),
-        "since_ms",
-        "next_cursor_ms",
-        "expires_ms",
-        F.coalesce(F.size(keys_col), F.lit(0)).alias("n_keys"),
-        keys_col.alias("keys"),
+        F.when(F.size("_keys") == 0, F.lit(204)).otherwise(F.lit(200)).alias("status"),
+        "since_ms", "next_cursor_ms", "expires_ms",
+        F.size("_keys").alias("n_keys"),
+        F.col("_keys").alias("keys"),
     )
+    rejected = resolved.filter(F.col("status") != 200).select(
+        "request_id", "status", "since_ms", "next_cursor_ms", "expires_ms",
+        F.lit(0).alias("n_keys"), F.lit(None).cast("array<string>").alias("keys"))
+    return served.unionByName(rejected)
 
 
 def serve_day_requests(
@@ -226,38 +301,35 @@ def serve_day_requests(
 ) -> DataFrame:
     """Answer a table of download-by-day requests.
 
-    Valid requests join the store on the key day; arrival window and embargo
-    are then per-request filters.  ``decoys`` (from ``generate_decoys`` over
-    the requests' days) are appended after the real keys when given.
+    The answer depends on (key day, published_after, floorB(now)), so each
+    distinct such window is answered once: its key day is joined to the
+    keys, the arrival window and embargo are applied, and the matches are
+    gathered newest first.  Requests then join their window's list.
+    ``decoys`` (from ``generate_decoys`` over the requests' days) are
+    appended after the real keys when given.
     """
-    resolved = resolve_day_requests(requests, s)
-    valid = resolved.filter(F.col("status") == 200).select(
-        "request_id",
-        "now_ms",
-        "published_after_ms",
-        "published_until_ms",
-        (F.col("key_date_ms") / F.lit(DAY_MS)).cast("long").alias("key_day"),
-    )
+    resolved = resolve_day_requests(requests, s).withColumn(
+        "key_day", F.floor(F.col("key_date_ms") / F.lit(DAY_MS)).cast("long"))
+    wcols = ["key_day", "published_after_ms", "published_until_ms"]
+    windows = resolved.filter(F.col("status") == 200).select(*wcols).distinct()
     store = keys.select(
-        "exposed_id",
-        "key_data",
-        "rolling_start_number",
-        "rolling_period",
-        "received_at_ms",
+        "exposed_id", "key_data", "rolling_start_number", "rolling_period", "received_at_ms",
         key_day("rolling_start_number").alias("key_day"),
     )
-    embargo = floor_to("now_ms", s.bucket_ms) - F.lit(s.skew_ms)
+    embargo = F.col("published_until_ms") - F.lit(s.skew_ms)
     use_end = (F.col("rolling_start_number").cast("long") + F.col("rolling_period").cast("long")) * F.lit(INTERVAL_MS)
-    matched = valid.join(store, "key_day").filter(
+    matched = windows.join(store, "key_day").filter(
         (F.col("received_at_ms") < F.col("published_until_ms"))
         & (F.col("published_after_ms").isNull() | (F.col("received_at_ms") >= F.col("published_after_ms")))
         & (use_end < embargo)
     )
-    lists = ordered_list(matched, ["request_id"], "exposed_id", "key_data", descending=True, out_col="_keys")
-    out = resolved.join(lists, "request_id", "left")
-    real = F.coalesce("_keys", F.array().cast("array<string>"))
+    lists = matched.groupBy(*wcols).agg(
+        F.sort_array(F.collect_list(F.struct("exposed_id", "key_data")), asc=False).alias("_list"))
+    out = resolved.join(lists, [resolved[c].eqNullSafe(lists[c]) for c in wcols], "left").select(
+        resolved["*"], lists["_list"])
+    real = F.transform(F.coalesce("_list", F.array().cast(lists.schema["_list"].dataType)), lambda k: k["key_data"])
     if decoys is not None:
-        padded = pad_requests_with_decoys(valid, decoys, s)
+        padded = pad_requests_with_decoys(resolved.filter(F.col("status") == 200), decoys, s)
         out = out.join(padded, "request_id", "left")
         real = F.concat(real, F.coalesce("_decoys", F.array().cast("array<string>")))
     ok = F.col("status") == 200

@@ -22,9 +22,12 @@ SESSION_CONF = {
 
 
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
-                  app_name: str = "tekflow") -> SparkSession:
-    """A session with the settings above; ``checkpoint_dir`` is used only if none is configured."""
-    b = SparkSession.builder.master(master).appName(app_name)
+                  app_name: str = "tekflow", driver_memory: str = "16g") -> SparkSession:
+    """A session with the settings above; ``checkpoint_dir`` is used only if none is configured.
+
+    ``driver_memory`` matters in local mode, where the driver JVM also runs the tasks.
+    """
+    b = SparkSession.builder.master(master).appName(app_name).config("spark.driver.memory", driver_memory)
     for k, v in SESSION_CONF.items():
         b = b.config(k, v)
     b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -49,3 +52,38 @@ def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/tekflow/{job}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tekflow`` importable in the Python workers (once per session).
+
+    Operators that run Python on executors (archive encoding and signing,
+    request answering, keyed stream state) call this.  The package is zipped
+    into the shared folder when one is configured and registered with
+    ``addPyFile``, which distributes it to every executor.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    import tekflow
+
+    if spark.conf.get("tekflow.shipped", "") == "true":
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(tekflow.__file__))
+    root = os.path.dirname(pkg_dir)
+    shared = shared_dir(spark, required=False)
+    if shared and (shared.startswith("/") or shared.startswith("file:")):
+        target_dir = shared.replace("file:", "", 1).rstrip("/") + f"/tekflow/package/{uuid.uuid4().hex}"
+        os.makedirs(target_dir, exist_ok=True)
+    else:
+        target_dir = tempfile.mkdtemp(prefix="tekflow-package-")
+    path = os.path.join(target_dir, "tekflow.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, root))
+    spark.sparkContext.addPyFile(path)
+    spark.conf.set("tekflow.shipped", "true")

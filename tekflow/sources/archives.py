@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from tekflow.functions import proto
+from tekflow.session import ship_package
 
 ARCHIVE_ROW_SCHEMA = (
     "path string, entry string, key_data string, rolling_start_number int, rolling_period int, "
@@ -63,6 +64,7 @@ def decode_archive(path: str, data: bytes, verifier) -> list[dict]:
 
 def read_archives(spark: SparkSession, path: str, verifier, glob: str = "*.zip") -> DataFrame:
     """One row per key per export body found under ``path`` (recursively)."""
+    ship_package(spark)
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", glob).load(path).select("path", "content"))
 
@@ -85,6 +87,7 @@ def write_files(df: DataFrame, out_dir: str, name_col: str, data_col: str) -> Da
     never see a half-written archive.  The returned DataFrame is lazy: the
     files appear when it is evaluated.
     """
+    ship_package(df.sparkSession)
     base_uri = out_dir.rstrip("/")
     fields = [f for f in df.schema.fields if f.name != data_col]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + ", path string"

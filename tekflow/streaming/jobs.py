@@ -34,6 +34,7 @@ from tekflow.sources import uploads as U
 from tekflow.sources.archives import write_files
 from tekflow.sources.managed import ManagedTable
 from tekflow.sources.tables import SCHEMAS
+from tekflow.session import ship_package
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, glob: str | None = None,
@@ -131,6 +132,7 @@ def redemption_uses(uploads: DataFrame, ledger: DataFrame, s: Settings = DEFAULT
 def stream_redeem_tokens(spark: SparkSession, uploads: DataFrame, ledger: DataFrame, out_dir: str, checkpoint: str,
                          lateness_ms: int = 8 * DAY_MS, s: Settings = DEFAULT, trigger: dict | None = None):
     """Start the redemption stream; decisions go to ``out_dir`` as an upsert log (see ``redemption_result``)."""
+    ship_package(spark)
     uses = redemption_uses(uploads, ledger, s).withColumn("_et", F.timestamp_millis("upload_ms"))
     decided = uses.withWatermark("_et", f"{lateness_ms // 1000} seconds").groupBy("jti").applyInPandasWithState(
         _redeem_state_fn(s.ledger_retention_ms, lateness_ms), REDEEM_OUT, REDEEM_STATE, "update",
@@ -168,6 +170,7 @@ def stream_publish(spark: SparkSession, keys: DataFrame, root: str, checkpoint:
     retried.  The cursor is stored per epoch, so a retried batch publishes
     exactly the same buckets.
     """
+    ship_package(spark)
     staged = ManagedTable(spark, f"{root}/staged", STAGED_SCHEMA, ["release_ms"])
     published = ManagedTable(spark, f"{root}/published", PUBLISHED_SCHEMA + ", epoch bigint", ["epoch"])
     cursor_t = ManagedTable(spark, f"{root}/cursor", CURSOR_SCHEMA, ["epoch"])
