@@ -296,52 +296,89 @@ def serve_requests(keys: DataFrame, visited: DataFrame, requests: DataFrame, s:
     return served.unionByName(rejected)
 
 
+_DAY_ANSWER_SCHEMA = "request_id bigint, published_until_ms bigint, _keys array<string>"
+
+
+def _answer_day_window(keys, reqs):
+    """Every request of one by-day window gets the window's key texts, newest first."""
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    out_schema = pa.schema([("request_id", pa.int64()), ("published_until_ms", pa.int64()),
+                            ("_keys", pa.list_(pa.string()))])
+    m = reqs.num_rows
+    if m == 0:
+        return out_schema.empty_table()
+    if keys.num_rows:
+        keys = keys.take(pc.sort_indices(keys, sort_keys=[("exposed_id", "descending")]))
+    kd = keys.column("key_data").combine_chunks()
+    n = len(kd)
+    ids = reqs.column("request_id").combine_chunks()
+    until = reqs.column("_ru").combine_chunks()
+    per_batch = max(1, _BATCH_ENTRIES // max(n, 1))
+    batches = []
+    for lo in range(0, m, per_batch):
+        k = min(per_batch, m - lo)
+        values = kd.take(pa.array(np.tile(np.arange(n, dtype=np.int64), k)))
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(k + 1, dtype=np.int32) * n), values)
+        batches.append(pa.record_batch([ids.slice(lo, k), until.slice(lo, k), lists], schema=out_schema))
+    return pa.Table.from_batches(batches, schema=out_schema)
+
+
 def serve_day_requests(
     keys: DataFrame, requests: DataFrame, decoys: DataFrame | None = None, s: Settings = DEFAULT
 ) -> DataFrame:
     """Answer a table of download-by-day requests.
 
-    The answer depends on (key day, published_after, floorB(now)), so each
-    distinct such window is answered once: its key day is joined to the
-    keys, the arrival window and embargo are applied, and the matches are
-    gathered newest first.  Requests then join their window's list.
-    ``decoys`` (from ``generate_decoys`` over the requests' days) are
-    appended after the real keys when given.
+    The answer depends on (key day, published_after, floorB(now)), so keys
+    are matched to distinct windows, not to requests: each window's key day
+    is joined to the keys, the arrival window and embargo are applied, and
+    the window's keys are cogrouped with its requests; one Arrow task orders
+    them newest first and emits each request's list.  ``decoys`` (from
+    ``generate_decoys`` over the requests' days) are appended after the real
+    keys when given.
     """
+    ship_package(keys.sparkSession)
     resolved = resolve_day_requests(requests, s).withColumn(
         "key_day", F.floor(F.col("key_date_ms") / F.lit(DAY_MS)).cast("long"))
-    wcols = ["key_day", "published_after_ms", "published_until_ms"]
-    windows = resolved.filter(F.col("status") == 200).select(*wcols).distinct()
+    valid = resolved.filter(F.col("status") == 200)
+    windows = valid.select(F.col("key_day").alias("_wd"), F.col("published_after_ms").alias("_wa"),
+                           F.col("published_until_ms").alias("_wu")).distinct()
     store = keys.select(
         "exposed_id", "key_data", "rolling_start_number", "rolling_period", "received_at_ms",
-        key_day("rolling_start_number").alias("key_day"),
+        key_day("rolling_start_number").alias("_wd"),
     )
-    embargo = F.col("published_until_ms") - F.lit(s.skew_ms)
+    embargo = F.col("_wu") - F.lit(s.skew_ms)
     use_end = (F.col("rolling_start_number").cast("long") + F.col("rolling_period").cast("long")) * F.lit(INTERVAL_MS)
-    matched = windows.join(store, "key_day").filter(
-        (F.col("received_at_ms") < F.col("published_until_ms"))
-        & (F.col("published_after_ms").isNull() | (F.col("received_at_ms") >= F.col("published_after_ms")))
+    matched = windows.join(store, "_wd").filter(
+        (F.col("received_at_ms") < F.col("_wu"))
+        & (F.col("_wa").isNull() | (F.col("received_at_ms") >= F.col("_wa")))
         & (use_end < embargo)
-    )
-    lists = matched.groupBy(*wcols).agg(
-        F.sort_array(F.collect_list(F.struct("exposed_id", "key_data")), asc=False).alias("_list"))
-    out = resolved.join(lists, [resolved[c].eqNullSafe(lists[c]) for c in wcols], "left").select(
-        resolved["*"], lists["_list"])
-    real = F.transform(F.coalesce("_list", F.array().cast(lists.schema["_list"].dataType)), lambda k: k["key_data"])
+    ).select("_wd", "_wa", "_wu", "exposed_id", "key_data")
+    reqs = valid.select("request_id", F.col("key_day").alias("_rd"), F.col("published_after_ms").alias("_ra"),
+                        F.col("published_until_ms").alias("_ru"))
+    answers = matched.groupBy("_wd", "_wa", "_wu").cogroup(reqs.groupBy("_rd", "_ra", "_ru")).applyInArrow(
+        _answer_day_window, _DAY_ANSWER_SCHEMA)
     if decoys is not None:
-        padded = pad_requests_with_decoys(resolved.filter(F.col("status") == 200), decoys, s)
+        out = valid.join(answers.drop("published_until_ms"), "request_id", "left")
+        padded = pad_requests_with_decoys(valid, decoys, s)
         out = out.join(padded, "request_id", "left")
-        real = F.concat(real, F.coalesce("_decoys", F.array().cast("array<string>")))
-    ok = F.col("status") == 200
-    keys_col = F.when(ok, real)
-    return out.select(
+        keys_col = F.concat(F.coalesce("_keys", F.array().cast("array<string>")),
+                            F.coalesce("_decoys", F.array().cast("array<string>")))
+        served = out.select("request_id", "published_until_ms", "expires_ms", keys_col.alias("keys"))
+    else:
+        served = answers.select("request_id", "published_until_ms",
+                                (F.col("published_until_ms") + F.lit(s.bucket_ms)).alias("expires_ms"),
+                                F.col("_keys").alias("keys"))
+    served = served.select(
         "request_id",
-        F.when(ok & (F.size(keys_col) == 0), F.lit(204)).otherwise(F.col("status")).alias("status"),
-        "published_until_ms",
-        "expires_ms",
-        F.coalesce(F.size(keys_col), F.lit(0)).alias("n_keys"),
-        keys_col.alias("keys"),
-    )
+        F.when(F.size("keys") == 0, F.lit(204)).otherwise(F.lit(200)).alias("status"),
+        "published_until_ms", "expires_ms", F.size("keys").alias("n_keys"), "keys")
+    rejected = resolved.filter(F.col("status") != 200).select(
+        "request_id", "status", "published_until_ms", "expires_ms",
+        F.lit(0).alias("n_keys"), F.lit(None).cast("array<string>").alias("keys"))
+    return served.unionByName(rejected)
 
 
 def generate_decoys(days: DataFrame, n: int, secret: str, s: Settings = DEFAULT) -> DataFrame:

@@ -215,7 +215,7 @@ def insert_device_keys(svc: KeyService, candidates: DataFrame, batch_id: int) ->
 def _judge_batch(svc: KeyService, raw: DataFrame, tans: DataFrame | None, batch_id: int) -> DataFrame:
     """Parse and judge a batch, quarantine malformed bodies, and record outcomes and spent ids."""
     s = svc.s
-    parsed = U.parse_uploads(raw)
+    parsed = svc.materialize(U.parse_uploads(raw), "parsed")
     tan_table = tans if tans is not None else svc.spark.createDataFrame([], "tan string")
     settings = s if tans is not None else s.with_(tan_check=False)
     judged = svc.materialize(A.judge_uploads(parsed, svc.ledger.read(), tan_table, settings, batch_id), "judged")

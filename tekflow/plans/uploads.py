@@ -11,6 +11,7 @@ from tekflow.operators import admission as A
 from tekflow.operators import clients as C
 from tekflow.operators import rules as R
 from tekflow.sources import uploads as U
+from tekflow.session import materialize
 from tekflow.sources.tables import distinct_rows, load
 
 KEY_OUT = ["upload_id", "position", "key_data", "rolling_start_number", "rolling_period"]
@@ -25,8 +26,8 @@ def raw_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parsed(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct uploads with typed bodies and claims."""
-    return U.parse_uploads(raw_uploads(spark, folder))
+    """Distinct uploads with typed bodies and claims, parsed once and materialized."""
+    return materialize(U.parse_uploads(raw_uploads(spark, folder)), "parsed-uploads")
 
 
 def ledger_of(spark: SparkSession, folder: str) -> DataFrame:

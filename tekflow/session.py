@@ -87,3 +87,16 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, root))
     spark.sparkContext.addPyFile(path)
     spark.conf.set("tekflow.shipped", "true")
+
+
+def materialize(df, job: str):
+    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+
+    Cuts the lineage (a retry re-reads the written rows instead of
+    recomputing them) and stops the optimizer from re-evaluating expensive
+    expressions, such as body and token parsing, in every later filter.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

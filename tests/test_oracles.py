@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from tekflow.plans import oracles, publishing, serving, store_queries
+from tekflow.plans import oracles, publishing, reports, serving, store_queries
 from tekflow.streaming import queries as streaming
 
 JOBS = {
@@ -35,8 +35,11 @@ JOBS = {
     "backfill_store": store_queries.backfill_store,
     "shuffle_keys": publishing.shuffle_keys,
     "stream_publish": streaming.stream_publish,
+    "release_lag": reports.release_lag,
 }
 
+SQL = dict(oracles.ORACLES, release_lag=reports.RELEASE_LAG_SQL)
+
 TABLES = ["exposed_keys", "key_visits", "token_ledger", "device_keys", "day_requests", "cursor_requests",
           "upload_requests", "accepted_tans"]
 
@@ -47,8 +50,8 @@ def _norm(v, sort_arrays: bool):
         if sort_arrays:
             items = sorted(items, key=lambda x: (x is None, str(x)))
         return tuple(items)
-    if isinstance(v, float) and math.isnan(v):
-        return None
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
     if hasattr(v, "item"):
         return v.item()
     return v
@@ -75,7 +78,7 @@ def test_job_matches_sql(spark, sf001, duck, name):
     columns = df.columns
     ordered = oracles.ORDERED_ARRAYS.get(name, set())
     got = rows_of([tuple(r) for r in df.collect()], columns, ordered)
-    res = duck.execute(oracles.ORACLES[name])
+    res = duck.execute(SQL[name])
     want_cols = [d[0] for d in res.description]
     assert want_cols == columns
     want = rows_of(res.fetchall(), columns, ordered)
