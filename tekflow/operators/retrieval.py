@@ -229,7 +229,7 @@ def _answer_window(keys, reqs):
 
 
 def serve_requests(keys: DataFrame, visited: DataFrame, requests: DataFrame, s: Settings = DEFAULT,
-                   max_keys_per_task: int = 2_000_000) -> DataFrame:
+                   max_keys_per_task: int = 2_000_000, max_requests_per_task: int = 2_000) -> DataFrame:
     """Answer a table of incremental download requests.
 
     ``keys`` is the store (exposed_id, key_data, country_origin, expiry_ms,
@@ -243,15 +243,19 @@ def serve_requests(keys: DataFrame, visited: DataFrame, requests: DataFrame, s:
     country.  Per-request key rows are never shuffled.  When the store is
     larger than ``max_keys_per_task``, each window's keys are split into
     exposed-id ranges (the requests are replicated per range) and the ranges'
-    lists are concatenated newest first.
+    lists are concatenated newest first.  A window asked for by more than
+    ``max_requests_per_task`` requests has its requests salted over several
+    tasks (its keys are replicated once per salt), so a crowded window does
+    not pile all its answers into one task.
     """
     ship_package(keys.sparkSession)
     resolved = resolve_cursor_requests(requests, s)
     valid = resolved.filter(F.col("status") == 200)
-    windows = valid.select(F.col("since_ms").alias("_ws"), F.col("next_cursor_ms").alias("_wn")).distinct()
+    windows = valid.groupBy(F.col("since_ms").alias("_ws"), F.col("next_cursor_ms").alias("_wn")).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(max_requests_per_task)).cast("int").alias("_ns"))
     first = F.col("_ws") + F.lit(s.bucket_ms)
     buckets = windows.select(
-        "_ws", "_wn",
+        "_ws", "_wn", "_ns",
         F.explode(
             F.when(first <= F.col("_wn"), F.sequence(first, F.col("_wn"), F.lit(s.bucket_ms)))
             .otherwise(F.array().cast("array<bigint>"))
@@ -268,17 +272,21 @@ def serve_requests(keys: DataFrame, visited: DataFrame, requests: DataFrame, s:
     n_chunks = max(1, -(-int(n or 0) // max_keys_per_task))
     width = max(1, -(-((hi or 0) - (lo or 0) + 1) // n_chunks))
     chunk = F.floor((F.col("exposed_id") - F.lit(lo or 0)) / F.lit(width)).cast("int")
-    pairs = buckets.join(store, "release_ms").withColumn("_chunk", chunk)
-    reqs = valid.select(
+    pairs = buckets.join(store, "release_ms").withColumn("_chunk", chunk).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_ns") - 1))).drop("_ns")
+    salted = valid.join(windows.select(F.col("_ws").alias("since_ms"), F.col("_wn").alias("next_cursor_ms"), "_ns"),
+                        ["since_ms", "next_cursor_ms"])
+    reqs = salted.select(
         "request_id", F.col("since_ms").alias("_rs"), F.col("next_cursor_ms").alias("_rn"), "expires_ms",
+        F.pmod(F.xxhash64("request_id"), F.col("_ns")).cast("int").alias("_salt"),
         F.when(_is_unfiltered("origin_countries"), F.lit(None).cast("array<string>"))
         .otherwise(_clean_codes("origin_countries")).alias("_o"),
         F.when(_is_unfiltered("visited_countries"), F.lit(None).cast("array<string>"))
         .otherwise(_clean_codes("visited_countries")).alias("_v"),
         F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("_chunk"),
     )
-    answers = pairs.groupBy("_ws", "_wn", "_chunk").cogroup(reqs.groupBy("_rs", "_rn", "_chunk")).applyInArrow(
-        _answer_window, _ANSWER_SCHEMA)
+    answers = pairs.groupBy("_ws", "_wn", "_chunk", "_salt").cogroup(
+        reqs.groupBy("_rs", "_rn", "_chunk", "_salt")).applyInArrow(_answer_window, _ANSWER_SCHEMA)
     if n_chunks > 1:
         answers = answers.groupBy("request_id", "since_ms", "next_cursor_ms", "expires_ms").agg(
             F.sort_array(F.collect_list(F.struct("_chunk", "_keys")), asc=False).alias("_parts")
@@ -327,7 +335,8 @@ def _answer_day_window(keys, reqs):
 
 
 def serve_day_requests(
-    keys: DataFrame, requests: DataFrame, decoys: DataFrame | None = None, s: Settings = DEFAULT
+    keys: DataFrame, requests: DataFrame, decoys: DataFrame | None = None, s: Settings = DEFAULT,
+    max_requests_per_task: int = 2_000,
 ) -> DataFrame:
     """Answer a table of download-by-day requests.
 
@@ -337,14 +346,16 @@ def serve_day_requests(
     the window's keys are cogrouped with its requests; one Arrow task orders
     them newest first and emits each request's list.  ``decoys`` (from
     ``generate_decoys`` over the requests' days) are appended after the real
-    keys when given.
+    keys when given.  Requests of a crowded window are salted over several
+    tasks, as in ``serve_requests``.
     """
     ship_package(keys.sparkSession)
     resolved = resolve_day_requests(requests, s).withColumn(
         "key_day", F.floor(F.col("key_date_ms") / F.lit(DAY_MS)).cast("long"))
     valid = resolved.filter(F.col("status") == 200)
-    windows = valid.select(F.col("key_day").alias("_wd"), F.col("published_after_ms").alias("_wa"),
-                           F.col("published_until_ms").alias("_wu")).distinct()
+    windows = valid.groupBy(F.col("key_day").alias("_wd"), F.col("published_after_ms").alias("_wa"),
+                            F.col("published_until_ms").alias("_wu")).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(max_requests_per_task)).cast("int").alias("_ns"))
     store = keys.select(
         "exposed_id", "key_data", "rolling_start_number", "rolling_period", "received_at_ms",
         key_day("rolling_start_number").alias("_wd"),
@@ -355,10 +366,13 @@ def serve_day_requests(
         (F.col("received_at_ms") < F.col("_wu"))
         & (F.col("_wa").isNull() | (F.col("received_at_ms") >= F.col("_wa")))
         & (use_end < embargo)
-    ).select("_wd", "_wa", "_wu", "exposed_id", "key_data")
-    reqs = valid.select("request_id", F.col("key_day").alias("_rd"), F.col("published_after_ms").alias("_ra"),
-                        F.col("published_until_ms").alias("_ru"))
-    answers = matched.groupBy("_wd", "_wa", "_wu").cogroup(reqs.groupBy("_rd", "_ra", "_ru")).applyInArrow(
+    ).select("_wd", "_wa", "_wu", "exposed_id", "key_data", F.explode(F.sequence(F.lit(0), F.col("_ns") - 1)).alias("_salt"))
+    wkeys = [F.col("key_day").eqNullSafe(F.col("_wd")), F.col("published_after_ms").eqNullSafe(F.col("_wa")),
+             F.col("published_until_ms").eqNullSafe(F.col("_wu"))]
+    reqs = valid.join(windows, wkeys).select(
+        "request_id", F.col("key_day").alias("_rd"), F.col("published_after_ms").alias("_ra"),
+        F.col("published_until_ms").alias("_ru"), F.pmod(F.xxhash64("request_id"), F.col("_ns")).cast("int").alias("_salt"))
+    answers = matched.groupBy("_wd", "_wa", "_wu", "_salt").cogroup(reqs.groupBy("_rd", "_ra", "_ru", "_salt")).applyInArrow(
         _answer_day_window, _DAY_ANSWER_SCHEMA)
     if decoys is not None:
         out = valid.join(answers.drop("published_until_ms"), "request_id", "left")

@@ -21,3 +21,18 @@ def test_day_requests_with_decoys_extend_real_answers(spark, sf001):
         assert not set(extra) & set(p.keys)
         grew += bool(extra)
     assert grew > 0
+
+
+def test_salted_windows_give_the_same_answers(spark, sf001):
+    from tekflow.operators import retrieval as R
+    from tekflow.sources.tables import distinct_rows, load
+
+    keys, visits = load(spark, sf001, "exposed_keys"), load(spark, sf001, "key_visits")
+    req = distinct_rows(load(spark, sf001, "cursor_requests"), "request_id")
+    base = {r.request_id: (r.status, r.n_keys, tuple(r.keys or ())) for r in R.serve_requests(keys, visits, req).collect()}
+    tight = R.serve_requests(keys, visits, req, max_keys_per_task=5_000, max_requests_per_task=1)
+    assert {r.request_id: (r.status, r.n_keys, tuple(r.keys or ())) for r in tight.collect()} == base
+    days = load(spark, sf001, "day_requests")
+    d1 = {r.request_id: tuple(r.keys or ()) for r in R.serve_day_requests(keys, days).collect()}
+    d2 = {r.request_id: tuple(r.keys or ()) for r in R.serve_day_requests(keys, days, max_requests_per_task=1).collect()}
+    assert d1 == d2
