@@ -67,6 +67,14 @@ class KeyService:
         self.outcomes = t("outcomes", OUTCOME_SCHEMA, ["batch_id"])
         self.grants = t("grants", GRANT_SCHEMA, ["batch_id"])
         self.quarantine = t("quarantine", QUARANTINE_SCHEMA, ["batch_id"])
+        # Read-only snapshots that the managed store and bridge extend (see ``use_base_store``).
+        self.base_store: DataFrame | None = None
+        self.base_visited: DataFrame | None = None
+
+    def store_rows(self) -> DataFrame:
+        """Every stored key: the read-only base (if any) plus the managed table."""
+        own = self.store.read()
+        return own if self.base_store is None else self.base_store.unionByName(own)
 
     def scratch(self, name: str) -> str:
         return run_folder(self.spark, name)
@@ -133,11 +141,29 @@ def _mark(svc: KeyService, job: str, key: int) -> None:
     fs.create(p, True).close()
 
 
+def use_base_store(svc: KeyService, exposed_keys: DataFrame, key_visits: DataFrame) -> KeyService:
+    """Serve an existing key table as the read-only base of ``svc``'s store, without copying it.
+
+    New keys go to the managed table; reads see both.  A purge rewrites the
+    survivors of both into the managed table and drops the base.
+    """
+    svc.base_store = S.backfill_records(exposed_keys, key_visits, svc.s).withColumn("batch_id", F.lit(None).cast("long"))
+    svc.base_visited = key_visits.join(exposed_keys.select("exposed_id", "key_data"), "exposed_id", "left").select(
+        F.col("exposed_id").alias("seq"), "key_data", "country", F.lit(None).cast("long").alias("batch_id"))
+    if not svc.store.exists():
+        svc.store.rewrite(svc.spark.createDataFrame([], STORE_SCHEMA))
+    return svc
+
+
 def import_tables(svc: KeyService, folder: str, store: bool = True, ledger: bool = True, device: bool = True) -> KeyService:
-    """Load the service's current state from the table folder into ``svc``."""
+    """Attach the service's current state from the table folder to ``svc``.
+
+    The key table is used in place as a read-only base; the (small) ledger
+    and device store are copied into managed tables.
+    """
     spark = svc.spark
     if store:
-        backfill_store(svc, load(spark, folder, "exposed_keys"), load(spark, folder, "key_visits"))
+        use_base_store(svc, load(spark, folder, "exposed_keys"), load(spark, folder, "key_visits"))
     if ledger:
         svc.ledger.rewrite(load(spark, folder, "token_ledger").select(
             F.col("uuid").alias("jti"), "received_at_ms", F.lit(None).cast("long").alias("batch_id")))
@@ -176,7 +202,7 @@ def insert_new_keys(svc: KeyService, candidates: DataFrame, batch_id: int, recei
     rerun after a failure between the two writes repairs the bridge.
     """
     s = svc.s
-    store = svc.store.read()
+    store = svc.store_rows()
     fresh = S.new_keys(candidates, store)
     fresh = S.stamp(fresh, s, received_at, min_received)
     fresh = S.assign_seq(fresh, _max_seq(store, "seq"))
@@ -287,4 +313,8 @@ def purge_retention(keys: ManagedTable, visits: ManagedTable, ledger: ManagedTab
 
 def purge_service(svc: KeyService, now: int) -> DataFrame:
     """The hourly retention job over a service's store, bridge and ledger."""
+    if svc.base_store is not None:
+        svc.store.rewrite(svc.materialize(svc.store_rows(), "unbased-store"))
+        svc.visited.rewrite(svc.materialize(svc.base_visited.unionByName(svc.visited.read()), "unbased-visited"))
+        svc.base_store = svc.base_visited = None
     return purge_retention(svc.store, svc.visited, svc.ledger, now, "seq", svc.s)

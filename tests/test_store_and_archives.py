@@ -133,3 +133,17 @@ def test_oversized_group_splits_into_complete_shards(spark, sf0001):
     assert sum(r.n_keys for r in bodies) == keys.count()
     decoded = sum(len(proto.parse_export(r.export_bin)["keys"]) for r in bodies)
     assert decoded == keys.count()
+
+
+def test_purge_over_a_base_store(spark, sf0001):
+    svc = V.import_tables(V.new_service(spark, "test-purge-base"), sf0001, device=False)
+    now = 1_709_251_200_000
+    report = {r.table_name: (r.removed, r.remaining) for r in V.purge_service(svc, now).collect()}
+    ek = load(spark, sf0001, "exposed_keys")
+    kept = ek.filter(F.col("received_at_ms") >= now - 14 * 86_400_000)
+    assert report["exposed_keys"] == (ek.count() - kept.count(), kept.count())
+    assert svc.store_rows().count() == kept.count()
+    kv = load(spark, sf0001, "key_visits")
+    assert report["key_visits"][1] == kv.join(kept.select("exposed_id"), "exposed_id", "left_semi").count()
+    again = {r.table_name: r.removed for r in V.purge_service(svc, now).collect()}
+    assert again == {"exposed_keys": 0, "key_visits": 0, "token_ledger": 0}
