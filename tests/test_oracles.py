@@ -36,9 +36,10 @@ JOBS = {
     "shuffle_keys": publishing.shuffle_keys,
     "stream_publish": streaming.stream_publish,
     "release_lag": reports.release_lag,
+    "federation_export": reports.federation_export,
 }
 
-SQL = dict(oracles.ORACLES, release_lag=reports.RELEASE_LAG_SQL)
+SQL = dict(oracles.ORACLES, release_lag=reports.RELEASE_LAG_SQL, federation_export=reports.FEDERATION_EXPORT_SQL)
 
 TABLES = ["exposed_keys", "key_visits", "token_ledger", "device_keys", "day_requests", "cursor_requests",
           "upload_requests", "accepted_tans"]
