@@ -60,15 +60,13 @@ def explode_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_token_lifetime(spark: SparkSession, folder: str, s: Settings = DEFAULT) -> DataFrame:
-    up = U.extract_claims(distinct_rows(raw_uploads(spark, folder), "upload_id"))
-    return A.check_token_lifetime(up, s).select("upload_id", "lifetime_ok", "reason")
+    return A.check_token_lifetime(parsed(spark, folder), s).select("upload_id", "lifetime_ok", "reason")
 
 
 def redeem_tokens_result(spark: SparkSession, folder: str, s: Settings = DEFAULT, ledger: DataFrame | None = None,
                          batch_id: int | None = None) -> DataFrame:
     """Redemption of every lifetime-valid upload's token against the ledger (nothing written)."""
-    up = U.extract_claims(distinct_rows(raw_uploads(spark, folder), "upload_id"))
-    checked = A.check_token_lifetime(up, s)
+    checked = A.check_token_lifetime(parsed(spark, folder), s)
     led = ledger if ledger is not None else ledger_of(spark, folder)
     return A.redeem_tokens(checked, led, batch_id, eligible=F.col("lifetime_ok")).filter(F.col("redeemed").isNotNull())
 
