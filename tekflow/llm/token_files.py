@@ -88,10 +88,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for n, packed in zip(batch["n"], batch["ids"]):
-                seen = np.bincount(unpacked(n, packed), minlength=len(total))
-                seen[: len(total)] += total
-                total = seen
+            some: list[np.ndarray] = []
+            for k, (n, packed) in enumerate(zip(batch["n"], batch["ids"]), 1):
+                some.append(unpacked(n, packed))
+                if n >= BLOCK_TOKENS or k % 1000 == 0 or k == len(batch):
+                    seen = np.bincount(np.concatenate(some), minlength=len(total))
+                    seen[: len(total)] += total
+                    total, some = seen, []
         used = np.flatnonzero(total)
         yield pd.DataFrame({"id": used, "uses": total[used]})
 

@@ -53,6 +53,9 @@ class TextEncoder:
         mark = self._plain([MARK])[0]
         self.mark_id = mark[0] if len(mark) == 1 else None
         self.by_word = self.mark_id is not None and self._drops_white_space()
+        # Where "end." is "end" and ".", a word needs no further entry for each mark behind it.
+        self.splits_marks = self.by_word and all(
+            self._plain([f"end{m} A{m} z{m}"])[0] == self._plain([f"end {m} A {m} z {m}"])[0] for m in ".,")
         self._forget()
 
     def _drops_white_space(self) -> bool:
@@ -65,8 +68,8 @@ class TextEncoder:
     def _forget(self) -> None:
         self.known: dict[str, int] = {"": 0}
         self.ids = np.zeros(1 << 16, dtype=np.uint32)
-        self.first = np.zeros(1 << 14, dtype=np.int64)
-        self.count = np.zeros(1 << 14, dtype=np.int64)
+        self.first = np.zeros(1 << 14, dtype=np.int32)
+        self.count = np.zeros(1 << 14, dtype=np.int32)
         self.used = 0
 
     def _learn(self, words: list[str]) -> None:
@@ -100,6 +103,8 @@ class TextEncoder:
             each = self._plain(pieces)
             return np.array([i for ids in each for i in ids], dtype=np.uint32), np.array([len(ids) for ids in each])
         lines = pc.replace_substring(pa.array(pieces, pa.large_string()), "\n", " ")
+        if self.splits_marks:
+            lines = pc.replace_substring_regex(lines, r"([a-zA-Z])([.,]) ", r"\1 \2 ")
         split = pc.split_pattern(lines, " ")
         coded = split.values.dictionary_encode()
         words = coded.dictionary.to_pylist()
@@ -109,8 +114,8 @@ class TextEncoder:
             self._learn(new)
         at = np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))[coded.indices.to_numpy()]
         counts = self.count[at]
-        ends = np.cumsum(counts)
-        flat = self.ids[np.repeat(self.first[at] - (ends - counts), counts) + np.arange(ends[-1])]
+        ends = np.cumsum(counts, dtype=np.int32)
+        flat = self.ids[np.repeat(self.first[at] - (ends - counts), counts) + np.arange(ends[-1], dtype=np.int32)]
         last = split.offsets.to_numpy()[1:] - 1
         return flat, np.diff(ends[last], prepend=0)
 
