@@ -24,7 +24,8 @@ from tekflow.llm.tables import Lists, map_lists, type_of
 LEVELS = 5
 FIRST_LEVEL = 2
 KEPT = 64
-CHUNK_BYTES = 2_000_000
+# Small enough for the arrays of one round to stay in a processor's cache.
+CHUNK_BYTES = 300_000
 NO_ID = -(1 << 63)
 SEGMENTS, MAX_BUCKETS, BUCKET_DOCS = 256, 65_536, 4096
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -37,6 +38,9 @@ def mixed(names: np.ndarray) -> np.ndarray:
     return names ^ (names >> np.uint64(29))
 
 
+BYTE_NAMES = mixed(np.arange(1, 257, dtype=np.uint64))
+
+
 def toss(symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Label each symbol by the lowest bit that tells it from its predecessor, and that bit's value."""
     differs = symbols.copy()
@@ -47,7 +51,10 @@ def toss(symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def parse(symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Name the phrases of many texts at once; ``first`` holds the place where each text starts."""
+    """Name the phrases of many texts at once; ``first`` holds the place where each text starts.
+
+    The symbols of the lowest level are bytes, which are cheaper to compare than their names.
+    """
     new = np.ones(len(symbols), dtype=bool)
     new[1:] = symbols[1:] != symbols[:-1]
     new[first] = True
@@ -55,7 +62,8 @@ def parse(symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarra
     if len(at) < len(symbols):
         runs = np.diff(at, append=len(symbols)).astype(np.uint64)
         symbols, first = symbols[at], np.searchsorted(at, first)
-        symbols = np.where(runs > 1, mixed(symbols + runs * ODD), symbols)
+    else:
+        runs = None
     labels = symbols
     for _ in range(3):
         labels = toss(labels, first)
@@ -67,8 +75,13 @@ def parse(symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarra
     start[np.minimum(first + 1, last)] = False
     start[first] = True
     starts = np.flatnonzero(start)
-    place = np.arange(len(symbols)) - np.repeat(starts, np.diff(starts, append=len(symbols)))
-    return mixed(np.add.reduceat(symbols * POWERS[place % 64], starts)), np.searchsorted(starts, first)
+    place = np.arange(len(symbols), dtype=np.int32) - np.repeat(starts.astype(np.int32), np.diff(starts, append=len(symbols)))
+    if symbols.dtype == np.uint8:
+        symbols = BYTE_NAMES[symbols]
+    if runs is not None:
+        longer = np.flatnonzero(runs > 1)
+        symbols[longer] = mixed(symbols[longer] + runs[longer] * ODD)
+    return mixed(np.add.reduceat(symbols * POWERS[place & 63], starts)), np.searchsorted(starts, first)
 
 
 def fingerprints(texts: list[str]) -> list[np.ndarray]:
@@ -79,7 +92,7 @@ def fingerprints(texts: list[str]) -> list[np.ndarray]:
     if not len(some):
         return out
     sizes = np.array([len(data[n]) for n in some])
-    symbols = mixed(np.arange(1, 257, dtype=np.uint64))[np.frombuffer(b"".join(data), dtype=np.uint8)]
+    symbols = np.frombuffer(b"".join(data), dtype=np.uint8)
     first = np.cumsum(sizes) - sizes
     names, owners = [], []
     for level in range(1, LEVELS + 1):
@@ -87,7 +100,8 @@ def fingerprints(texts: list[str]) -> list[np.ndarray]:
         if level >= FIRST_LEVEL:
             names.append((symbols >> np.uint64(32)).astype(np.uint32))
             owners.append(np.repeat(np.arange(len(some)), np.diff(first, append=len(symbols))))
-    keys = np.unique((np.concatenate(owners).astype(np.uint64) << np.uint64(32)) | np.concatenate(names))
+    keys = np.sort((np.concatenate(owners).astype(np.uint64) << np.uint64(32)) | np.concatenate(names))
+    keys = keys[np.append(True, keys[1:] != keys[:-1])]
     ends = np.searchsorted(keys, np.arange(1, len(some) + 1, dtype=np.uint64) << np.uint64(32))
     for n, start, end in zip(some, np.append(0, ends[:-1]), ends):
         out[n] = keys[start : min(end, start + KEPT)].astype(np.uint32)
