@@ -195,6 +195,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, tiers: tuple[in
         yield numbers.rows(packer.pack())
         # Left over: the partition stands in the sequence column until the second pass.
         yield by_column([row(p, part, None, None, None, True) for p in packer.waiting])
+        encoder(tokenizer).forget()
 
     def pack_rest(key: tuple[pa.Scalar], rest: pa.Table) -> pa.Table:
         packer = Packer(tiers, step_tokens)

@@ -13,6 +13,7 @@ from tekflow.session import ship_package
 from tekflow.sources.tables import table_path
 
 Lists = dict[str, list]
+ROWS_AT_ONCE = 500
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,7 +32,10 @@ def map_lists(rows: DataFrame, task: Callable[[Iterator[Lists]], Iterator[Lists]
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for out in task(batch.to_pydict() for batch in batches):
+        # A batch may hold tens of megabytes; only a part of it is turned into Python values at a time.
+        parts = (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, ROWS_AT_ONCE))
+        for out in task(part.to_pydict() for part in parts):
             yield pa.RecordBatch.from_pydict(out, schema=fields)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)

@@ -56,7 +56,7 @@ class TextEncoder:
         # Where "end." is "end" and ".", a word needs no further entry for each mark behind it.
         self.splits_marks = self.by_word and all(
             self._plain([f"end{m} A{m} z{m}"])[0] == self._plain([f"end {m} A {m} z {m}"])[0] for m in ".,")
-        self._forget()
+        self.forget()
 
     def _drops_white_space(self) -> bool:
         whole = self._plain(["One two\n\n three's  4 !? end"])[0]
@@ -65,7 +65,8 @@ class TextEncoder:
     def _plain(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop the ids kept for words, so that an idle worker holds little memory."""
         self.known: dict[str, int] = {"": 0}
         self.ids = np.zeros(1 << 16, dtype=np.uint32)
         self.first = np.zeros(1 << 14, dtype=np.int32)
@@ -109,7 +110,7 @@ class TextEncoder:
         coded = split.values.dictionary_encode()
         words = coded.dictionary.to_pylist()
         if len(self.known) > CACHE_WORDS:
-            self._forget()
+            self.forget()
         if new := [w for w in words if w not in self.known]:
             self._learn(new)
         at = np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))[coded.indices.to_numpy()]
