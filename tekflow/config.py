@@ -39,9 +39,8 @@ class Settings:
     key_version: str = "v1"
     key_id: str = "214"
     algorithm: str = "1.2.840.10045.4.3.2"
-    # Largest number of keys encoded into one archive; bigger groups are split
-    # into hash shards, each a complete archive.
-    max_keys_per_archive: int = 1_000_000
+    # Keys that one task encodes; an archive of more is encoded by several and joined.
+    keys_per_encoding_task: int = 1_000_000
 
     def with_(self, **changes) -> "Settings":
         return replace(self, **changes)

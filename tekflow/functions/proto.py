@@ -90,9 +90,12 @@ def export_body(start_s: int, end_s: int, region: str, sig_info: bytes, keys: li
     msg = bytearray()
     msg += f_fixed64(1, start_s) + f_fixed64(2, end_s) + f_str(3, region) + f_varint(4, 1) + f_varint(5, 1)
     msg += f_bytes(6, sig_info)
-    for k in keys:
-        msg += f_bytes(7, k)
-    return HEADER + bytes(msg)
+    return HEADER + bytes(msg) + export_keys(keys)
+
+
+def export_keys(keys: list[bytes]) -> bytes:
+    """The keys as the last field of an export body; parts written one after another form one list."""
+    return b"".join(f_bytes(7, k) for k in keys)
 
 
 def signature_list(sig_info: bytes, signature: bytes) -> bytes:

@@ -24,13 +24,15 @@ def check_token_lifetime(uploads: DataFrame, s: Settings = DEFAULT) -> DataFrame
     above the kind's limit.
     """
     fake = rules.token_is_fake("fake")
+    # Clients choose these numbers: as decimals, none of them overflows.
+    exp, iat = (F.col(c).cast("decimal(20,0)") for c in ("exp", "iat"))
     limit = F.when(F.col("kind") == "next_day", F.lit(s.next_day_token_lifetime_s)).otherwise(F.lit(s.token_lifetime_s))
     reason = (
         F.when(F.col("token_status") != "ok", F.lit("token"))
         .when(F.col("iat").isNull() | F.col("exp").isNull(), F.lit("no_times"))
-        .when(F.col("upload_ms") > F.col("exp") * F.lit(1000), F.lit("expired"))
+        .when(F.col("upload_ms") > exp * F.lit(1000), F.lit("expired"))
         .when(~fake & F.col("jti").isNull(), F.lit("no_jti"))
-        .when(~fake & (F.col("exp") - F.col("iat") > limit), F.lit("too_long"))
+        .when(~fake & (exp - iat > limit), F.lit("too_long"))
     )
     return uploads.withColumn("reason", reason).withColumn("lifetime_ok", F.col("reason").isNull())
 
@@ -146,8 +148,8 @@ def reject_bad_key_format(uploads: DataFrame) -> DataFrame:
 
 
 def drop_fake_uploads(uploads: DataFrame) -> DataFrame:
-    """Uploads whose token does not say fake = '1' (unreadable tokens are kept)."""
-    return uploads.filter(~rules.token_is_fake("fake"))
+    """Uploads whose token does not say fake = '1'; those without a readable, signed token are kept."""
+    return uploads.filter(~(rules.token_is_fake("fake") & F.col("token_status").eqNullSafe("ok")))
 
 
 def delayed_ok() -> Column:

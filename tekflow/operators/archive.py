@@ -1,10 +1,9 @@
 """Export archives: ordering, encoding, signing and grouping.
 
-Spark groups and orders the keys; each archive is then encoded in one
-Arrow-batched Python task (``applyInPandas``) and signed row by row
-(``mapInPandas``).  A group larger than ``Settings.max_keys_per_archive``
-is cut into hash shards, each a complete archive, so no task ever holds
-more than one bounded archive.
+Spark groups and orders the keys; ranges of a group's order are encoded in
+parallel Arrow-batched tasks and joined, in order, into one body per group, as a
+repeated field may be written in parts.  Bodies are signed row by row.  One body
+must fit in one value, so Spark's limit of 2 GB for it stands.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ import base64
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tekflow.config import DAY_MS, DEFAULT, INTERVAL_MS, Settings
 from tekflow.functions import proto
@@ -36,19 +36,20 @@ def shuffle_keys(keys: DataFrame, group_cols: list[str], salt: str, out_col: str
     return number_rows(h, group_cols, ["_h", "key_data"], out_col=out_col, range_col="_hr").drop("_h", "_hr")
 
 
-def with_shards(keys: DataFrame, group_cols: list[str], max_keys: int) -> DataFrame:
-    """Add ``shard``: 0 for groups within ``max_keys``, else a hash shard of the key text."""
-    counts = keys.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    shards = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(max_keys))).cast("long")
-    joined = keys.join(counts, group_cols)
-    return joined.withColumn("shard", F.pmod(F.xxhash64("key_data"), shards).cast("int")).drop("_n")
+def with_ranges(keys: DataFrame, group_cols: list[str], range_keys: int) -> DataFrame:
+    """Add ``_range``: equal parts of the span of ``_order`` in each group, about ``range_keys`` keys each."""
+    text = isinstance(keys.schema["_order"].dataType, StringType)
+    place = F.conv(F.substring("_order", 1, 13), 16, 10).cast("double") if text else F.col("_order").cast("double")
+    placed = keys.withColumn("_place", place)
+    spans = placed.groupBy(*group_cols).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(range_keys)).alias("_ranges"), F.min("_place").alias("_low"), F.max("_place").alias("_high"))
+    share = F.coalesce(F.try_divide(F.col("_place") - F.col("_low"), F.col("_high") - F.col("_low")), F.lit(0.0))
+    ranged = placed.join(spans, group_cols).withColumn(
+        "_range", F.least(F.floor(share * F.col("_ranges")), F.col("_ranges") - 1).cast("long"))
+    return ranged.drop("_place", "_ranges", "_low", "_high")
 
 
-def _encode_group(version: str, group_cols: list[str], s: Settings):
-    sig_info_v1 = proto.signature_info(s.key_version, s.key_id, s.algorithm, s.app_bundle_id)
-    sig_info_v2 = proto.signature_info(s.key_version, s.key_id, s.algorithm)
-    bucket_s = s.bucket_ms // 1000
-
+def _encode_range(version: str, group_cols: list[str]):
     def encode(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_order", kind="mergesort")
         data = [base64.b64decode(k) for k in pdf["key_data"]]
@@ -57,16 +58,12 @@ def _encode_group(version: str, group_cols: list[str], s: Settings):
         if version == "v1":
             risk = pdf["transmission_risk_level"].fillna(0).astype("int64").tolist()
             keys = [proto.key_v1(d, r, a, b) for d, r, a, b in zip(data, risk, rsn, rp)]
-            info = sig_info_v1
         else:
             rt = pdf["report_type"].fillna(0).astype("int64").tolist()
             dso = pdf["days_since_onset"].fillna(0).astype("int64").tolist()
             keys = [proto.key_v2(d, a, b, t, o) for d, a, b, t, o in zip(data, rsn, rp, rt, dso)]
-            info = sig_info_v2
-        start = rsn[0] * (INTERVAL_MS // 1000)
-        body = proto.export_body(start, start + bucket_s, s.region, info, keys)
-        row = {c: pdf[c].iloc[0] for c in group_cols + ["shard"]}
-        row.update({"n_keys": len(keys), "start_s": start, "end_s": start + bucket_s, "export_bin": body})
+        row = {c: pdf[c].iloc[0] for c in group_cols + ["_range"]}
+        row.update({"_n": len(keys), "_first": rsn[0], "_keys": proto.export_keys(keys)})
         return pd.DataFrame([row])
 
     return encode
@@ -74,7 +71,7 @@ def _encode_group(version: str, group_cols: list[str], s: Settings):
 
 def export_archives(keys: DataFrame, group_cols: list[str], version: str, order: Column, s: Settings = DEFAULT,
                     group_types: str = "") -> DataFrame:
-    """One export body per group (and shard): ``n_keys``, ``start_s``, ``end_s``, ``export_bin``.
+    """One export body per group: ``n_keys``, ``start_s``, ``end_s``, ``export_bin``.
 
     ``order`` fixes the key order inside an archive; the header times come
     from the first key in that order.  ``group_types`` is the DDL of the group
@@ -86,9 +83,23 @@ def export_archives(keys: DataFrame, group_cols: list[str], version: str, order:
     for c in ARCHIVE_INPUT:
         if c not in prepared.columns:
             prepared = prepared.withColumn(c, F.lit(None).cast("int"))
-    sharded = with_shards(prepared, group_cols, s.max_keys_per_archive)
-    schema = f"{group_types}, shard int, n_keys int, start_s bigint, end_s bigint, export_bin binary"
-    return sharded.groupBy(*group_cols, "shard").applyInPandas(_encode_group(version, group_cols, s), schema)
+    ranged = with_ranges(prepared, group_cols, s.keys_per_encoding_task)
+    parts = ranged.groupBy(*group_cols, "_range").applyInPandas(
+        _encode_range(version, group_cols), f"{group_types}, _range bigint, _n int, _first bigint, _keys binary")
+    app = (s.app_bundle_id,) if version == "v1" else ()
+    sig_info = proto.signature_info(s.key_version, s.key_id, s.algorithm, *app)
+    bucket_s = s.bucket_ms // 1000
+
+    def join(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_range")
+        start = int(pdf["_first"].iloc[0]) * (INTERVAL_MS // 1000)
+        body = proto.export_body(start, start + bucket_s, s.region, sig_info, []) + b"".join(map(bytes, pdf["_keys"]))
+        row = {c: pdf[c].iloc[0] for c in group_cols}
+        row.update({"n_keys": int(pdf["_n"].sum()), "start_s": start, "end_s": start + bucket_s, "export_bin": body})
+        return pd.DataFrame([row])
+
+    schema = f"{group_types}, n_keys int, start_s bigint, end_s bigint, export_bin binary"
+    return parts.groupBy(*group_cols).applyInPandas(join, schema)
 
 
 def export_day_archives(keys: DataFrame, salt: str, s: Settings = DEFAULT) -> DataFrame:
@@ -146,9 +157,8 @@ def export_grouped_archives(device_keys: DataFrame, signer, s: Settings = DEFAUL
     signed = sign_archives(bodies, signer, s)
 
     def outer(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["device_name", "shard"], kind="mergesort")
-        entries = [(f"key_export_{n}" + (f"_{sh}" if sh else ""), bytes(a))
-                   for n, sh, a in zip(pdf["device_name"], pdf["shard"], pdf["archive"])]
+        pdf = pdf.sort_values("device_name", kind="mergesort")
+        entries = [(f"key_export_{n}", bytes(a)) for n, a in zip(pdf["device_name"], pdf["archive"])]
         return pd.DataFrame([{
             "batch_ms": int(pdf["batch_ms"].iloc[0]),
             "n_groups": int(pdf["device_name"].nunique()),

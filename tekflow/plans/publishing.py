@@ -35,10 +35,6 @@ def _materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _shard_suffix() -> F.Column:
-    return F.when(F.col("shard") > 0, F.concat(F.lit("-"), F.col("shard").cast("string"))).otherwise(F.lit(""))
-
-
 def export_day_archives(spark: SparkSession, folder: str, salt: str = SHUFFLE_SALT, s: Settings = DEFAULT) -> DataFrame:
     return X.export_day_archives(store_keys(spark, folder, s), salt, s).select(
         "key_day", "n_keys", "start_s", "end_s", "export_bin")
@@ -70,7 +66,7 @@ def publish_bucket_archives(spark: SparkSession, folder: str, now: int = NOW_MS,
                             salt: str = SHUFFLE_SALT, s: Settings = DEFAULT) -> DataFrame:
     """One signed v2 archive per closed, non-empty release bucket, plus a manifest.
 
-    Files are ``<out_dir>/archives/release_ms=<ms>/export[-<shard>].zip``;
+    Files are ``<out_dir>/archives/release_ms=<ms>/export.zip``;
     a rerun writes the same names, so it overwrites instead of duplicating.
     """
     signer = signer or Signer.generate()
@@ -79,12 +75,11 @@ def publish_bucket_archives(spark: SparkSession, folder: str, now: int = NOW_MS,
     keys = store_keys(spark, folder, s).filter(F.col("release_ms") <= F.lit(until))
     signed = X.sign_archives(X.export_bundle_archives(keys, salt, "release_ms", s), signer, s)
     signed = _materialize(spark, signed.withColumn(
-        "name", F.concat(F.lit("release_ms="), F.col("release_ms").cast("string"), F.lit("/export"), _shard_suffix(),
-                         F.lit(".zip"))), "signed-buckets")
-    written = _materialize(spark, AR.write_files(signed.select("release_ms", "shard", "n_keys", "name", "archive"),
+        "name", F.concat(F.lit("release_ms="), F.col("release_ms").cast("string"), F.lit("/export.zip"))), "signed-buckets")
+    written = _materialize(spark, AR.write_files(signed.select("release_ms", "n_keys", "name", "archive"),
                                                  f"{out_dir}/archives", "name", "archive"), "written-buckets")
-    X.manifest_rows(signed.join(written.select("release_ms", "shard", "path"), ["release_ms", "shard"])
-                    .select("release_ms", "shard", "n_keys", "path", "archive"), signer, now, s) \
+    X.manifest_rows(signed.join(written.select("release_ms", "path"), "release_ms")
+                    .select("release_ms", "n_keys", "path", "archive"), signer, now, s) \
         .write.mode("overwrite").parquet(f"{out_dir}/manifest")
     return written.select("release_ms", "n_keys", "path")
 
@@ -112,9 +107,8 @@ def publish_day_archives(spark: SparkSession, folder: str, now: int = NOW_MS, de
                      & (F.col("received_at_ms") < F.lit(today + DAY_MS)) & (use_end < F.lit(embargo))).select(*cols)
         keys = keys.unionByName(d.join(keys.select("key_data"), "key_data", "left_anti"))
     signed = X.sign_archives(X.export_day_archives(keys, salt, s), signer, s)
-    signed = signed.withColumn("name", F.concat(F.lit("key_day="), F.col("key_day").cast("string"), F.lit("/export"),
-                                                _shard_suffix(), F.lit(".zip")))
-    written = _materialize(spark, AR.write_files(signed.select("key_day", "shard", "n_keys", "name", "archive"),
+    signed = signed.withColumn("name", F.concat(F.lit("key_day="), F.col("key_day").cast("string"), F.lit("/export.zip")))
+    written = _materialize(spark, AR.write_files(signed.select("key_day", "n_keys", "name", "archive"),
                                                  f"{out_dir}/archives", "name", "archive"), "written-days")
     return written.select("key_day", "n_keys", "path")
 

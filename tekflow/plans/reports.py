@@ -52,27 +52,29 @@ def release_lag(spark: SparkSession, folder: str, s: Settings = DEFAULT) -> Data
 
 
 def federation_export(spark: SparkSession, folder: str, now: int = 1_709_298_000_000, s: Settings = DEFAULT) -> DataFrame:
-    """Keys that may be shared with the federation gateway, per closed release bucket.
+    """Home keys that may be shared with the federation gateway, per closed release bucket.
 
-    One row per stored key with ``efgs_sharing`` true and a release bucket
+    One row per stored key of the home origin with ``efgs_sharing`` true and a release bucket
     at or before ``floorB(now)``: the batch a federation upload job would
     send for that bucket, with origin and visited countries.
     """
     keys = R.with_release(load(spark, folder, "exposed_keys"), s).filter(
-        F.col("efgs_sharing") & (F.col("release_ms") <= F.lit(now - now % s.bucket_ms)))
+        F.col("efgs_sharing") & (F.col("country_origin") == s.origin) & (F.col("release_ms") <= F.lit(now - now % s.bucket_ms)))
     visits = load(spark, folder, "key_visits").groupBy("exposed_id").agg(F.collect_set("country").alias("_v"))
     return keys.join(visits, "exposed_id", "left").select(
-        "release_ms", "exposed_id", "key_data", "country_origin",
+        "release_ms", "exposed_id", "key_data", "country_origin", "rolling_start_number", "rolling_period",
+        "transmission_risk_level", "report_type", "days_since_onset",
         F.coalesce("_v", F.array().cast("array<string>")).alias("visited_countries"))
 
 
 FEDERATION_EXPORT_SQL = """
 WITH k AS (SELECT *, greatest(expiry_ms, received_at_ms) - greatest(expiry_ms, received_at_ms) % 7200000 + 7200000
                      AS release_ms FROM exposed_keys)
-SELECT release_ms, exposed_id, key_data, country_origin,
+SELECT release_ms, exposed_id, key_data, country_origin, rolling_start_number, rolling_period,
+       transmission_risk_level, report_type, days_since_onset,
        coalesce((SELECT list_sort(list_distinct(list(v.country))) FROM key_visits v WHERE v.exposed_id = k.exposed_id),
                 []::VARCHAR[]) AS visited_countries
-FROM k WHERE efgs_sharing AND release_ms <= 1709294400000
+FROM k WHERE efgs_sharing AND country_origin = 'ES' AND release_ms <= 1709294400000
 """
 
 

@@ -31,6 +31,9 @@ def _plain_rows(path: str, entry: str, files: dict, verifier) -> list[dict]:
     head = {"path": path, "entry": entry, "start_s": parsed["start_s"], "end_s": parsed["end_s"],
             "region": parsed["region"], "signature_ok": ok}
     rows = []
+    numbers = [v for k in parsed["keys"] for v in (k["rsn"], k["rp"], k["risk"], k["report_type"], k["dso"])]
+    if any(v is not None and not -(1 << 31) <= v < 1 << 31 for v in numbers):
+        raise ValueError("a number of a key is out of range")
     for k in parsed["keys"]:
         r = dict(head)
         r.update({"key_data": base64.b64encode(k["key"]).decode("ascii") if k["key"] is not None else None,
@@ -43,11 +46,12 @@ def _plain_rows(path: str, entry: str, files: dict, verifier) -> list[dict]:
 def decode_archive(path: str, data: bytes, verifier) -> list[dict]:
     """Key rows of one archive file; one all-null row with signature_ok false if it is not an archive."""
     bad = [{c: None for c in _COLUMNS} | {"path": path, "entry": "", "signature_ok": False}]
-    entries = proto.unzip(data)
-    if entries is None:
-        return bad
-    files = dict(entries)
+    # A damaged file can fail anywhere in decoding, and must not stop the other files.
     try:
+        entries = proto.unzip(data)
+        if entries is None:
+            return bad
+        files = dict(entries)
         if "export.bin" in files:
             return _plain_rows(path, "", files, verifier)
         rows = []
@@ -58,7 +62,7 @@ def decode_archive(path: str, data: bytes, verifier) -> list[dict]:
                 continue
             rows.extend(_plain_rows(path, name, dict(inner_files), verifier))
         return rows or bad
-    except (ValueError, UnicodeDecodeError):
+    except Exception:
         return bad
 
 

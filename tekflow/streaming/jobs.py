@@ -33,21 +33,22 @@ from tekflow.plans import service as V
 from tekflow.sources import uploads as U
 from tekflow.sources.archives import write_files
 from tekflow.sources.managed import ManagedTable
-from tekflow.sources.tables import SCHEMAS
+from tekflow.sources.tables import SCHEMAS, table_path
 from tekflow.session import ship_package
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, glob: str | None = None,
                  max_files: int | None = None) -> DataFrame:
-    """A table's rows as a stream over the files of ``folder`` whose names match ``glob``.
+    """A table's rows as a stream: of the table ``<name>.parquet``, be it a file or a folder of files.
 
-    The default glob is the single-file table layout ``<name>.parquet``; a
-    folder that receives new files over time is streamed with ``glob='*.parquet'``.
+    With ``glob`` the stream covers the files of ``folder`` whose names match, as they arrive.
     """
-    r = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", glob or f"{name}.parquet")
+    r = spark.readStream.schema(SCHEMAS[name])
+    if glob:
+        r = r.option("pathGlobFilter", glob)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(folder)
+    return r.parquet(folder if glob else table_path(folder, name))
 
 
 # ---------------------------------------------------------------- ingest
@@ -164,10 +165,11 @@ def stream_publish(spark: SparkSession, keys: DataFrame, root: str, checkpoint:
     """Start publication of a stream of stored keys under ``root``.
 
     ``clock(epoch)`` gives the current time for a micro-batch.  Each batch
-    stages its keys by release bucket, then publishes the buckets in
-    ``(cursor, floorB(now)]``: their keys go to the published table and each
-    non-empty bucket gets a signed archive, overwritten if the batch is
-    retried.  The cursor is stored per epoch, so a retried batch publishes
+    stages its keys by release bucket, then publishes all that is due up to
+    ``floorB(now)`` and was not published before: these keys go to the published
+    table and each non-empty bucket since the cursor gets a signed archive,
+    overwritten if the batch is retried.  A key that arrives after its bucket
+    closed goes into the archive of the newest closed bucket.  The cursor is stored per epoch, so a retried batch publishes
     exactly the same buckets.
     """
     ship_package(spark)
@@ -181,18 +183,18 @@ def stream_publish(spark: SparkSession, keys: DataFrame, root: str, checkpoint:
         prior = cursor_t.read().filter(F.col("epoch") < F.lit(epoch)).agg(F.max("cursor_ms")).first()[0]
         staged.append(R.with_release(batch, s))
         lo = prior if prior is not None else -1
-        due = staged.read().filter((F.col("release_ms") > F.lit(lo)) & (F.col("release_ms") <= F.lit(until)))
+        before = published.read().filter(F.col("epoch") < F.lit(int(epoch))).select("exposed_id")
+        due = staged.read().filter(F.col("release_ms") <= F.lit(until)).join(before, "exposed_id", "left_anti")
         due = due.dropDuplicates(["exposed_id"])
         published.overwrite_partitions(due.select("release_ms", "exposed_id", "key_data")
                                        .withColumn("epoch", F.lit(int(epoch)).cast("long")))
         arch = due.select("key_data", "rolling_start_number", "rolling_period", "transmission_risk_level",
                           F.coalesce(F.col("report_type").cast("int"), F.lit(0)).alias("report_type"),
                           F.coalesce(F.col("days_since_onset").cast("long"), F.lit(0).cast("long")).alias("days_since_onset"),
-                          "release_ms")
+                          F.when(F.col("release_ms") <= lo, until).otherwise(F.col("release_ms")).alias("release_ms"))
         signed = X.sign_archives(X.export_bundle_archives(arch, salt, "release_ms", s), signer, s).withColumn(
-            "name", F.concat(F.lit("release_ms="), F.col("release_ms").cast("string"), F.lit("/export-"),
-                             F.col("shard").cast("string"), F.lit(".zip")))
-        write_files(signed.select("release_ms", "shard", "name", "archive"), f"{root}/archives", "name",
+            "name", F.concat(F.lit("release_ms="), F.col("release_ms").cast("string"), F.lit("/export.zip")))
+        write_files(signed.select("release_ms", "name", "archive"), f"{root}/archives", "name",
                     "archive").write.format("noop").mode("overwrite").save()
         cursor_t.overwrite_partitions(spark.createDataFrame([(int(epoch), max(until, lo))], CURSOR_SCHEMA))
 

@@ -125,14 +125,13 @@ def test_shuffle_depends_on_salt_only(spark, sf0001):
     assert all(list(r.p) == list(range(1, sizes[r.release_ms] + 1)) for r in pos)
 
 
-def test_oversized_group_splits_into_complete_shards(spark, sf0001):
+def test_archive_encoded_in_ranges_is_the_same_single_archive(spark, sf0001):
     keys = publishing.store_keys(spark, sf0001)
-    small = V.DEFAULT.with_(max_keys_per_archive=50)
-    bodies = X.export_bundle_archives(keys, "salt", "release_ms", small).collect()
-    assert all(r.n_keys <= 100 for r in bodies)
-    assert sum(r.n_keys for r in bodies) == keys.count()
-    decoded = sum(len(proto.parse_export(r.export_bin)["keys"]) for r in bodies)
-    assert decoded == keys.count()
+    small = V.DEFAULT.with_(keys_per_encoding_task=7)
+    bodies = {r.release_ms: bytes(r.export_bin) for r in X.export_bundle_archives(keys, "salt", "release_ms").collect()}
+    parts = X.export_bundle_archives(keys, "salt", "release_ms", s=small).collect()
+    assert len(parts) == len(bodies) == keys.select("release_ms").distinct().count()
+    assert all(bytes(r.export_bin) == bodies[r.release_ms] for r in parts)
 
 
 def test_purge_over_a_base_store(spark, sf0001):
@@ -147,3 +146,16 @@ def test_purge_over_a_base_store(spark, sf0001):
     assert report["key_visits"][1] == kv.join(kept.select("exposed_id"), "exposed_id", "left_semi").count()
     again = {r.table_name: r.removed for r in V.purge_service(svc, now).collect()}
     assert again == {"exposed_keys": 0, "key_visits": 0, "token_ledger": 0}
+
+
+def test_damaged_archive_gives_a_row_and_never_stops_the_job():
+    from tekflow.functions.signing import Signer
+    from tekflow.sources.archives import decode_archive
+
+    signer = Signer.generate()
+    info = proto.signature_info("v1", "1", "x")
+    body = proto.export_body(0, 7200, "es", info, [proto.key_v2(b"k" * 16, 10, 144, 1, 2)])
+    data = proto.zip_entries([("export.bin", body), ("export.sig", proto.signature_list(info, signer.sign(body)))])
+    # Every byte is altered in turn, made up for the test.
+    for at in range(len(data)):
+        assert decode_archive("p", data[:at] + bytes([data[at] ^ 255]) + data[at + 1 :], signer)

@@ -73,3 +73,17 @@ def test_stream_redeem_out_of_order_equals_event_time_order(spark):
         checked, ledger.withColumn("batch_id", F.lit(None).cast("long")), eligible=F.col("lifetime_ok")).collect()}
     assert got == want
     assert sum(got.values()) == 5  # six ids, one already in the ledger
+
+
+def test_table_kept_as_a_folder_publishes_every_due_key(spark, sf0001, tmp_path):
+    """Each file is a micro-batch: keys of a bucket that an earlier batch closed must still come out."""
+    from tekflow.functions.signing import Signer
+    from tekflow.sources.tables import load
+    from tekflow.streaming import jobs
+
+    keys = load(spark, sf0001, "exposed_keys")
+    keys.repartition(2, "exposed_id").write.parquet(str(tmp_path / "exposed_keys.parquet"))
+    stream = jobs.table_stream(spark, str(tmp_path), "exposed_keys", max_files=1)
+    root = str(tmp_path / "out")
+    jobs.stream_publish(spark, stream, root, str(tmp_path / "checkpoint"), lambda epoch: 1 << 41, Signer.generate(), "salt").awaitTermination()
+    assert jobs.published_keys(spark, root).count() == keys.count()
