@@ -48,7 +48,8 @@ def table_stream(spark: SparkSession, folder: str, name: str, glob: str | None =
         r = r.option("pathGlobFilter", glob)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(folder if glob else table_path(folder, name))
+    # A stream takes a single file only through a pattern; this one fits just the table's own name.
+    return r.parquet(folder if glob else table_path(folder, name)[:-1] + "[t]")
 
 
 # ---------------------------------------------------------------- ingest
