@@ -62,7 +62,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     found = materialize(units(docs), "passage_dedup")
     place = F.struct("doc_id", "start")
     first = found.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    first = first.where("first <> last OR first.doc_id IS NULL").drop("last")
+    # As a table of its own, it lets Spark split the join's tasks where a unit is very common.
+    first = materialize(first.where("first <> last OR first.doc_id IS NULL").drop("last"), "passage_dedup")
     again = found.join(first, ["high", "low"]).where(~place.eqNullSafe(F.col("first")))
     again = again.select("doc_id", "unit", "start", "end", "words", "first").distinct()
     # Neighbours keep the same distance between their number and their rank.
