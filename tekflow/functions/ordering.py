@@ -39,6 +39,7 @@ def number_rows(
     out_col: str = "position",
     ranges: int | None = None,
     range_col: str | None = None,
+    out_type: str = "int",
 ) -> DataFrame:
     """Add ``out_col``: 1-based position of each row within its group.
 
@@ -75,7 +76,7 @@ def number_rows(
         *[F.col(g).alias(f"_og{i}") for i, g in enumerate(group_cols)], F.col("_range").alias("_orange"), "_off")
     cond = [F.col("_range") == F.col("_orange")] + [F.col(g).eqNullSafe(F.col(f"_og{i}")) for i, g in enumerate(group_cols)]
     joined = local.join(offsets, cond, "inner")
-    return joined.select(*df.columns, (F.col("_local") + F.col("_off")).cast("int").alias(out_col))
+    return joined.select(*df.columns, (F.col("_local") + F.col("_off")).cast(out_type).alias(out_col))
 
 
 def ordered_list(

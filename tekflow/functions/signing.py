@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import json
 import os
 import subprocess
 from dataclasses import dataclass
 
+_TOKEN_HEADER = b'{"alg":"ES256","typ":"JWT"}'
+
 
 def _run(args: list[str], data: bytes, piped: list[bytes]) -> subprocess.CompletedProcess:
     fds = []
@@ -30,6 +33,28 @@ def _run(args: list[str], data: bytes, piped: list[bytes]) -> subprocess.Complet
             os.close(r)
 
 
+def _base64url(data: bytes) -> str:
+    return base64.urlsafe_b64encode(data).decode("ascii").rstrip("=")
+
+
+def _from_base64url(text: str) -> bytes:
+    return base64.urlsafe_b64decode(text + "=" * (-len(text) % 4))
+
+
+def _der_to_raw(der: bytes) -> bytes:
+    """The two 32-byte numbers of a P-256 signature, as compact tokens hold them."""
+    end = 4 + der[3]
+    return b"".join(n.lstrip(b"\0").rjust(32, b"\0") for n in (der[4:end], der[end + 2 :]))
+
+
+def _raw_to_der(raw: bytes) -> bytes:
+    numbers = b""
+    for n in (raw[:32].lstrip(b"\0") or b"\0", raw[32:].lstrip(b"\0") or b"\0"):
+        n = b"\0" + n if n[0] > 127 else n
+        numbers += bytes([2, len(n)]) + n
+    return bytes([0x30, len(numbers)]) + numbers
+
+
 @dataclass(frozen=True)
 class Verifier:
     public_der: bytes
@@ -41,6 +66,14 @@ class Verifier:
                  data, [self.public_der, signature])
         return p.returncode == 0
 
+    def read_token(self, token: str) -> dict | None:
+        """The claims of a compact ES256 token, or None unless its signature fits."""
+        signed, _, signature = token.rpartition(".")
+        raw = _from_base64url(signature)
+        if len(raw) != 64 or not self.verify(signed.encode("ascii"), _raw_to_der(raw)):
+            return None
+        return json.loads(_from_base64url(signed.split(".")[1]))
+
     def key_hash(self, body: bytes) -> bytes:
         """SHA-256 of ``body`` followed by the public key's X.509 encoding."""
         return hashlib.sha256(body + self.public_der).digest()
@@ -65,6 +98,11 @@ class Signer(Verifier):
             raise RuntimeError(p.stderr.decode("utf-8", "replace"))
         return p.stdout
 
+    def sign_token(self, claims: str) -> str:
+        """A compact ES256 token over ``claims``, a JSON object as text."""
+        signed = f"{_base64url(_TOKEN_HEADER)}.{_base64url(claims.encode())}"
+        return f"{signed}.{_base64url(_der_to_raw(self.sign(signed.encode('ascii'))))}"
+
     def verifier(self) -> Verifier:
         return Verifier(self.public_der)
 

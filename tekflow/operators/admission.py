@@ -165,17 +165,6 @@ def check_delayed_key_date(uploads: DataFrame) -> DataFrame:
     )
 
 
-def kept_key_counts(uploads: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """Per upload, how many keys its kind's rule chain keeps (before store deduplication)."""
-    parts = [
-        rules.ingest(uploads, s).select("upload_id"),
-        rules.ingest_next_day(uploads, s).select("upload_id"),
-        rules.ingest_device(uploads, s).select("upload_id"),
-    ]
-    allk = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return allk.groupBy("upload_id").agg(F.count(F.lit(1)).cast("int").alias("_kept"))
-
-
 def judge_uploads(parsed: DataFrame, ledger: DataFrame, accepted_tans: DataFrame, s: Settings = DEFAULT,
                   batch_id: int | None = None) -> DataFrame:
     """Every check's column on each parsed upload, plus ``status`` and ``reason``."""
@@ -216,18 +205,19 @@ def _sr(status, reason) -> Column:
     return F.struct(status.cast("int").alias("s"), reason.cast("string").alias("r"))
 
 
+def _is_accepted() -> Column:
+    return (F.col("status") == 200) | F.coalesce(F.col("reason") == "delayed_key_date", F.lit(False))
+
+
 def accepted_uploads(judged: DataFrame) -> DataFrame:
     """Uploads whose keys go on to the store: success, or only a bad delayed date."""
-    return judged.filter((F.col("status") == 200) | (F.col("reason") == "delayed_key_date"))
+    return judged.filter(_is_accepted())
 
 
 def upload_outcomes(judged: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """Status, reason and kept key count per upload."""
-    counts = kept_key_counts(accepted_uploads(judged).filter(~F.col("malformed")), s)
-    out = judged.join(counts, "upload_id", "left")
-    return out.select(
-        "upload_id", "kind", "status", "reason", F.coalesce(F.col("_kept"), F.lit(0)).cast("int").alias("kept_keys")
-    )
+    """Status, reason and kept key count (before store deduplication) per upload."""
+    kept = F.when(_is_accepted() & ~F.col("malformed"), rules.kept_key_count(s)).otherwise(F.lit(0))
+    return judged.select("upload_id", "kind", "status", "reason", kept.cast("int").alias("kept_keys"))
 
 
 def issue_next_day_grants(judged: DataFrame, salt: str = "next-day-grant", s: Settings = DEFAULT) -> DataFrame:

@@ -9,6 +9,8 @@ must fit in one value, so Spark's limit of 2 GB for it stands.
 from __future__ import annotations
 
 import base64
+import hashlib
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -169,22 +171,41 @@ def export_grouped_archives(device_keys: DataFrame, signer, s: Settings = DEFAUL
     return signed.groupBy("batch_ms").applyInPandas(outer, "batch_ms bigint, n_groups int, n_keys int, archive binary")
 
 
-def manifest_rows(published: DataFrame, signer, issued_ms: int, s: Settings = DEFAULT) -> DataFrame:
-    """A signed manifest row per published archive: base64 SHA-256 of its bytes, issue and expiry times."""
-    ship_package(published.sparkSession)
-    h = F.base64(F.unhex(F.sha2(F.col("archive"), 256)))
-    rows = published.withColumns({
-        "content_sha256": h,
-        "issued_ms": F.lit(issued_ms).cast("long"),
-        "expires_ms": F.lit(issued_ms + s.retention_ms).cast("long"),
-    })
-    fields = [f for f in rows.schema.fields if f.name != "archive"]
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields) + ", signature binary"
+PUBLICATION_NAMES = ("X-BATCH-RELEASE-TIME", "X-KEY-BUNDLE-TAG")
+
+
+def publication_statements(published: DataFrame, first_ms: int | None, now: int, signer, issuer: str,
+                           protected: Sequence[str] = PUBLICATION_NAMES, s: Settings = DEFAULT) -> DataFrame:
+    """A signed statement for every release bucket from ``first_ms`` to ``now``, empty ones included.
+
+    ``published`` has (release_ms, path, content_hash) of the written archives.  Each publication carries its release
+    time under both ``PUBLICATION_NAMES``; those in ``protected`` become claims of the token, beside the content's hash
+    and the issue and expiry times.  A protected release time replaces the issue time, so copies in caches agree.
+    """
+    spark = published.sparkSession
+    ship_package(spark)
+    wanted = {p.lower() for p in protected}
+    names = [n.lower().replace("x-", "") for n in PUBLICATION_NAMES if n.lower() in wanted]
+    buckets = spark.range(0 if first_ms is None else first_ms, 0 if first_ms is None else now + 1, s.bucket_ms)
+    issued = F.col("release_ms") if "batch-release-time" in names else F.lit(now)
+    empty_hash = base64.b64encode(hashlib.sha256(b"").digest()).decode("ascii")
+    rows = buckets.select(F.col("id").alias("release_ms")).join(published, "release_ms", "left").select(
+        "release_ms", F.when(F.col("path").isNull(), F.lit(204)).otherwise(F.lit(200)).alias("status"), "path",
+        F.coalesce("content_hash", F.lit(empty_hash)).alias("content_hash"),
+        F.floor(issued / F.lit(1000)).cast("long").alias("issued_s"))
+    rows = rows.withColumn("expires_s", F.col("issued_s") + F.lit(s.retention_ms // 1000))
+    release = F.col("release_ms").cast("string")
+    claims = F.to_json(F.struct(
+        F.col("content_hash").alias("content-hash"), F.lit("sha-256").alias("hash-alg"), F.lit(issuer).alias("iss"),
+        F.col("issued_s").alias("iat"), F.col("expires_s").alias("exp"), *[release.alias(n) for n in names]))
 
     def sign(batches):
         for pdf in batches:
-            out = pdf.drop(columns=["archive"])
-            out["signature"] = [signer.sign(f"{h}|{i}".encode()) for h, i in zip(out["content_sha256"], out["issued_ms"])]
-            yield out
-
-    return rows.mapInPandas(sign, schema)
+            pdf["signature"] = [signer.sign_token(c) for c in pdf["claims"]]
+            yield pdf.drop(columns=["claims"])
+
+    signed = rows.withColumn("claims", claims).mapInPandas(
+        sign, "release_ms bigint, status int, path string, content_hash string, issued_s bigint, expires_s bigint, signature string")
+    attributes = F.create_map(*[c for n in names for c in (F.lit(n), release)]).cast("map<string,string>")
+    return signed.select("release_ms", "status", "path", "content_hash", "issued_s", "expires_s",
+                         attributes.alias("attributes"), "signature")

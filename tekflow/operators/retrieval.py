@@ -411,6 +411,7 @@ def generate_decoys(days: DataFrame, n: int, secret: str, s: Settings = DEFAULT)
     seed = F.concat_ws("|", F.lit(secret), F.col("today_ms").cast("string"), day.cast("string"), idx.cast("string"))
     return exploded.select(
         "today_ms",
+        idx.cast("int").alias("idx"),
         F.base64(F.substring(F.unhex(F.sha2(seed, 256)), 1, s.key_bytes)).alias("key_data"),
         (day * F.lit(INTERVALS_PER_DAY)).cast("int").alias("rolling_start_number"),
         F.lit(INTERVALS_PER_DAY).alias("rolling_period"),
@@ -423,6 +424,27 @@ def generate_decoys(days: DataFrame, n: int, secret: str, s: Settings = DEFAULT)
     )
 
 
+def differ_from(decoys: DataFrame, stored: DataFrame, secret: str) -> DataFrame:
+    """Give a decoy another text where a stored key has the same one."""
+    taken = stored.select("key_data").join(decoys, "key_data", "left_semi").distinct().withColumn("_taken", F.lit(True))
+    other = F.base64(F.substring(F.unhex(F.sha2(F.concat_ws("|", F.lit(secret), F.col("key_data")), 256)), 1, 16))
+    return decoys.join(taken, "key_data", "left").withColumn(
+        "key_data", F.when(F.col("_taken"), other).otherwise(F.col("key_data"))).drop("_taken")
+
+
+def missed_by_daily_polls(keys: DataFrame, now: int, s: Settings = DEFAULT) -> DataFrame:
+    """Keys that a client polling every bucket for new arrivals by day never gets.
+
+    Each arrival falls to one poll, ``polled_ms``.  A key whose use ended too late for that poll's embargo is asked for
+    never again; ``free_ms`` is the first poll time at which a full download would return it.
+    """
+    use_end = (F.col("rolling_start_number").cast("long") + F.col("rolling_period").cast("long")) * F.lit(INTERVAL_MS)
+    polled = keys.withColumn("polled_ms", next_bucket("received_at_ms", s.bucket_ms))
+    return polled.filter((F.col("polled_ms") <= F.lit(now)) & (use_end >= F.col("polled_ms") - F.lit(s.skew_ms))).select(
+        "exposed_id", "key_data", key_day("rolling_start_number").cast("int").alias("key_day"), "polled_ms",
+        next_bucket(use_end + F.lit(s.skew_ms), s.bucket_ms).alias("free_ms"))
+
+
 def pad_requests_with_decoys(valid: DataFrame, decoys: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Per valid by-day request, the decoys that its day query returns, as ``_decoys``.
 

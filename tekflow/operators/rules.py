@@ -104,35 +104,54 @@ def force_full_period(keys: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- key filters
 
 
-def onset_ok() -> Column:
+def _field(k: Column | None, name: str) -> Column:
+    """A key's field: of ``k``, an item of a key list, or of the row when keys are rows."""
+    return F.col(name) if k is None else k[name]
+
+
+def onset_ok(k: Column | None = None) -> Column:
     d = F.col("onset_day")
-    return d.isNotNull() & (F.col("rolling_start_number").cast("long") >= d * F.lit(INTERVALS_PER_DAY))
+    return d.isNotNull() & (_field(k, "rolling_start_number").cast("long") >= d * F.lit(INTERVALS_PER_DAY))
 
 
-def delayed_claim_ok() -> Column:
+def delayed_claim_ok(k: Column | None = None) -> Column:
     today = day_number("upload_ms")
-    kd = key_day("rolling_start_number")
+    start = _field(k, "rolling_start_number")
     return (
         F.col("claim_delayed_key_date").isNotNull()
-        & (F.col("rolling_start_number") == F.col("claim_delayed_key_date"))
-        & kd.between(today - 1, today + 1)
+        & (start == F.col("claim_delayed_key_date"))
+        & key_day(start).between(today - 1, today + 1)
     )
 
 
-def not_future() -> Column:
-    return key_day("rolling_start_number") < day_number("upload_ms") + 2
+def not_future(k: Column | None = None) -> Column:
+    return key_day(_field(k, "rolling_start_number")) < day_number("upload_ms") + 2
+
 
+def within_retention(retention_ms: int = DEFAULT.retention_ms, k: Column | None = None) -> Column:
+    return key_day(_field(k, "rolling_start_number")) >= day_number(F.col("upload_ms") - F.lit(retention_ms))
 
-def within_retention(retention_ms: int = DEFAULT.retention_ms) -> Column:
-    return key_day("rolling_start_number") >= day_number(F.col("upload_ms") - F.lit(retention_ms))
 
+def not_fake_key(k: Column | None = None) -> Column:
+    return _field(k, "fake") == 0
 
-def not_fake_key() -> Column:
-    return F.col("fake") == 0
 
+def period_ok(k: Column | None = None) -> Column:
+    return _field(k, "rolling_period").between(1, INTERVALS_PER_DAY)
 
-def period_ok() -> Column:
-    return F.col("rolling_period").between(1, INTERVALS_PER_DAY)
+
+def kept_key_count(s: Settings = DEFAULT) -> Column:
+    """How many keys of an upload the chain of its kind keeps, counted inside its key list."""
+    common = lambda k: not_future(k) & within_retention(s.retention_ms, k) & not_fake_key(k) & period_ok(k)
+    count = lambda rule: F.size(F.filter("keys", rule))
+    kind = F.col("kind")
+    kept = (
+        F.when(kind.isin("v1", "v2") & F.col("onset_day").isNotNull(), count(lambda k: onset_ok(k) & common(k)))
+        .when((kind == "next_day") & (F.col("onset").isNull() | F.col("onset_day").isNotNull()),
+              count(lambda k: delayed_claim_ok(k) & common(k)))
+        .when(kind == "device", count(common))
+    )
+    return F.when(F.col("keys").isNotNull() & upload_format_ok() & ~token_is_fake(), F.coalesce(kept, F.lit(0))).otherwise(F.lit(0))
 
 
 def enforce_onset(keys: DataFrame) -> DataFrame:
@@ -164,13 +183,13 @@ def enforce_rolling_period(keys: DataFrame) -> DataFrame:
 Rule = Callable[[DataFrame], DataFrame]
 
 
-def apply_rules(
+def apply_chain(
     uploads: DataFrame,
     modifiers: Sequence[Rule] = (),
     filters: Sequence[Column | Rule] = (),
     reject_upload: Sequence[Column] = (),
 ) -> DataFrame:
-    """A user-defined chain: reject uploads, explode, all modifiers, then all filters, in order.
+    """One of the chains below: reject uploads, explode, all modifiers, then all filters, in order.
 
     ``reject_upload`` predicates are evaluated per upload (over the ``keys``
     array and claims); a true value drops the whole upload.  Filters are
@@ -200,7 +219,7 @@ def ingest(uploads: DataFrame, s: Settings = DEFAULT, repair_zero: bool = False,
         mods.append(repair_zero_period)
     if force_full:
         mods.append(force_full_period)
-    return apply_rules(
+    return apply_chain(
         uploads.filter(F.col("kind").isin("v1", "v2")),
         modifiers=mods,
         filters=[onset_ok(), not_future(), within_retention(s.retention_ms), not_fake_key(), period_ok()],
@@ -210,7 +229,7 @@ def ingest(uploads: DataFrame, s: Settings = DEFAULT, repair_zero: bool = False,
 
 def ingest_next_day(uploads: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """The next-day chain: the grant's delayed key date replaces the onset rule; onset is today."""
-    return apply_rules(
+    return apply_chain(
         uploads.filter(F.col("kind") == "next_day"),
         modifiers=[lambda k: enrich_federation(k, s.origin, s.report_type), days_since_onset],
         filters=[delayed_claim_ok(), not_future(), within_retention(s.retention_ms), not_fake_key(), period_ok()],
@@ -220,7 +239,7 @@ def ingest_next_day(uploads: DataFrame, s: Settings = DEFAULT) -> DataFrame:
 
 def ingest_device(uploads: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """The device chain: format, date, period and fake rules; no enrichment, no onset rule."""
-    return apply_rules(
+    return apply_chain(
         uploads.filter(F.col("kind") == "device"),
         filters=[not_future(), within_retention(s.retention_ms), not_fake_key(), period_ok()],
         reject_upload=[~upload_format_ok(), token_is_fake()],

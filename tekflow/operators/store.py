@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tekflow.config import DEFAULT, Settings
+from tekflow.config import DEFAULT, INTERVALS_PER_DAY, Settings
 from tekflow.functions.timeutil import bucket_end, expiry_ms, release_ms
+from tekflow.operators.rules import STRICT_KEY_PATTERN
 from tekflow.sources.tables import read_keys
 
 STORE_COLUMNS = [
@@ -58,8 +59,9 @@ def assign_seq(fresh: DataFrame, base: int) -> DataFrame:
     """``seq`` above ``base``, ordered like (upload_ms, upload_id, position)."""
     from tekflow.functions.ordering import number_rows
 
-    ranked = number_rows(fresh, [], ["upload_ms", "upload_id", "position"], out_col="_rank", range_col="upload_ms")
-    return ranked.withColumn("seq", F.lit(base).cast("long") + F.col("_rank").cast("long")).drop("_rank")
+    ranked = number_rows(fresh, [], ["upload_ms", "upload_id", "position"], out_col="_rank", range_col="upload_ms",
+                         out_type="bigint")
+    return ranked.withColumn("seq", F.lit(base).cast("long") + F.col("_rank")).drop("_rank")
 
 
 def visited_rows(appended: DataFrame) -> DataFrame:
@@ -83,6 +85,33 @@ def cascade_visited(visits: DataFrame, store: DataFrame, key: str = "exposed_id"
     return visits.join(store.select(key), key, "left_semi")
 
 
+def store_faults(store: DataFrame, visits: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """Faults of stored keys and visits that would reach clients: ``problem``, ``item`` and ``detail``.
+
+    ``store`` is ordered by ``seq``; ``visits`` has seq and country.  A key's 16 bytes have at most 16 spellings, since
+    the last symbol has four unused bits, so the list of spellings gathered per key stays short.
+    """
+    finding = lambda name, item, detail: (F.lit(name).alias("problem"), item.cast("string").alias("item"),
+                                          detail.cast("string").alias("detail"))
+    text = F.col("key_data")
+    good = F.coalesce(text.rlike(STRICT_KEY_PATTERN), F.lit(False))
+    badly_written = store.filter(~good).select(*finding("format", text, F.lit("")))
+    expected = expiry_ms("rolling_start_number", "rolling_period", s.skew_ms)
+    period = store.filter(~F.col("rolling_period").between(1, INTERVALS_PER_DAY)).select(
+        *finding("period", text, F.col("rolling_period")))
+    expiry = store.filter(F.col("expiry_ms") != expected).select(*finding("expiry", text, expected))
+    spellings = store.filter(good).groupBy("key_data").agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
+    alike = spellings.groupBy(F.when(good, F.unbase64("key_data")).alias("bytes")).agg(
+        F.sort_array(F.collect_list(F.struct("first", "last", "key_data"))).alias("all")).filter(F.size("all") > 1)
+    each = alike.select("all", F.explode("all").alias("one"))
+    # The earliest other spelling stored before the last copy of this one.
+    earlier = F.get(F.filter("all", lambda a: (a["key_data"] != F.col("one.key_data")) & (a["first"] < F.col("one.last"))), F.lit(0))
+    respelled = each.withColumn("_earlier", earlier).filter(F.col("_earlier").isNotNull()).select(
+        *finding("respelled", F.col("one.key_data"), F.col("_earlier.key_data")))
+    orphans = visits.join(store.select("seq"), "seq", "left_anti").select(*finding("orphan_visit", F.col("seq"), F.col("country")))
+    return badly_written.unionByName(respelled).unionByName(period).unionByName(expiry).unionByName(orphans).distinct()
+
+
 def backfill_records(exposed_keys: DataFrame, key_visits: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Store records from the legacy key table and its bridge, with ``seq`` and ``release_ms``."""
     rec = read_keys(exposed_keys, key_visits)

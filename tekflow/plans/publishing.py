@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,13 @@ from tekflow.functions.signing import Signer
 from tekflow.functions.timeutil import floor_to, key_day
 from tekflow.operators import archive as X
 from tekflow.operators import retrieval as R
-from tekflow.plans.serving import DECOY_SECRET, NOW_MS
-from tekflow.session import run_folder
+from tekflow.plans.serving import NOW_MS
+from tekflow.session import run_folder, session_secret
 from tekflow.sources import archives as AR
 from tekflow.sources.tables import load
 
 SHUFFLE_SALT = "tekflow-shuffle"
+ISSUER = "tekflow"
 DEVICE_NOW_MS = 1_709_942_400_000
 
 
@@ -63,8 +66,9 @@ def shuffle_keys(spark: SparkSession, folder: str, salt: str = SHUFFLE_SALT, s:
 
 
 def publish_bucket_archives(spark: SparkSession, folder: str, now: int = NOW_MS, signer=None, out_dir: str | None = None,
-                            salt: str = SHUFFLE_SALT, s: Settings = DEFAULT) -> DataFrame:
-    """One signed v2 archive per closed, non-empty release bucket, plus a manifest.
+                            salt: str = SHUFFLE_SALT, issuer: str = ISSUER,
+                            protected: Sequence[str] = X.PUBLICATION_NAMES, s: Settings = DEFAULT) -> DataFrame:
+    """One signed v2 archive per closed, non-empty release bucket, plus a manifest of all closed buckets.
 
     Files are ``<out_dir>/archives/release_ms=<ms>/export.zip``;
     a rerun writes the same names, so it overwrites instead of duplicating.
@@ -72,20 +76,29 @@ def publish_bucket_archives(spark: SparkSession, folder: str, now: int = NOW_MS,
     signer = signer or Signer.generate()
     out_dir = out_dir or run_folder(spark, "publish-buckets")
     until = now - now % s.bucket_ms
-    keys = store_keys(spark, folder, s).filter(F.col("release_ms") <= F.lit(until))
+    store = store_keys(spark, folder, s)
+    keys = store.filter(F.col("release_ms") <= F.lit(until))
     signed = X.sign_archives(X.export_bundle_archives(keys, salt, "release_ms", s), signer, s)
-    signed = _materialize(spark, signed.withColumn(
-        "name", F.concat(F.lit("release_ms="), F.col("release_ms").cast("string"), F.lit("/export.zip"))), "signed-buckets")
-    written = _materialize(spark, AR.write_files(signed.select("release_ms", "n_keys", "name", "archive"),
-                                                 f"{out_dir}/archives", "name", "archive"), "written-buckets")
-    X.manifest_rows(signed.join(written.select("release_ms", "path"), "release_ms")
-                    .select("release_ms", "n_keys", "path", "archive"), signer, now, s) \
+    signed = _materialize(spark, signed.select(
+        "release_ms", "n_keys", "archive", F.base64(F.unhex(F.sha2("archive", 256))).alias("content_hash"),
+        F.concat(F.lit("release_ms="), F.col("release_ms").cast("string"), F.lit("/export.zip")).alias("name")), "signed-buckets")
+    written = _materialize(spark, AR.write_files(signed, f"{out_dir}/archives", "name", "archive"), "written-buckets")
+    first = store.agg(F.min("release_ms")).first()[0]
+    X.publication_statements(written.select("release_ms", "path", "content_hash"), first, now, signer, issuer, protected, s) \
         .write.mode("overwrite").parquet(f"{out_dir}/manifest")
     return written.select("release_ms", "n_keys", "path")
 
 
+def publication_manifest(spark: SparkSession, folder: str, now: int = NOW_MS, signer=None, issuer: str = ISSUER,
+                         protected: Sequence[str] = X.PUBLICATION_NAMES, s: Settings = DEFAULT) -> DataFrame:
+    """Publish the closed buckets and return the signed statement of each, by which clients behind a cache check it."""
+    out_dir = run_folder(spark, "publication-manifest")
+    publish_bucket_archives(spark, folder, now, signer, out_dir, issuer=issuer, protected=protected, s=s)
+    return spark.read.parquet(f"{out_dir}/manifest")
+
+
 def publish_day_archives(spark: SparkSession, folder: str, now: int = NOW_MS, decoys: bool = False, signer=None,
-                         out_dir: str | None = None, salt: str = SHUFFLE_SALT, secret: str = DECOY_SECRET,
+                         out_dir: str | None = None, salt: str = SHUFFLE_SALT, secret: str | None = None,
                          s: Settings = DEFAULT) -> DataFrame:
     """One signed v1 archive per key day of the retention window, under the day query's embargo."""
     signer = signer or Signer.generate()
@@ -102,7 +115,7 @@ def publish_day_archives(spark: SparkSession, folder: str, now: int = NOW_MS, de
     keys = keys.select(*cols)
     if decoys:
         days = spark.range(1).select(F.lit(today).cast("long").alias("today_ms"))
-        d = R.generate_decoys(days, s.decoys_per_day, secret, s).withColumn("key_day", key_day("rolling_start_number"))
+        d = R.generate_decoys(days, s.decoys_per_day, secret or session_secret(spark, "decoys"), s).withColumn("key_day", key_day("rolling_start_number"))
         d = d.filter(F.col("key_day").between(first_day, min(last_day, today // DAY_MS - 1))
                      & (F.col("received_at_ms") < F.lit(today + DAY_MS)) & (use_end < F.lit(embargo))).select(*cols)
         keys = keys.unionByName(d.join(keys.select("key_data"), "key_data", "left_anti"))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tekflow.config import DAY_MS, DEFAULT, Settings
 from tekflow.functions.ordering import number_rows, ordered_list
-from tekflow.functions.timeutil import floor_to, key_day, next_bucket
+from tekflow.functions.timeutil import expiry_ms, floor_to, key_day, next_bucket
 from tekflow.operators import retrieval as R
+from tekflow.session import run_folder, session_secret
+from tekflow.sources.managed import ManagedTable
 from tekflow.sources.tables import distinct_rows, load, read_keys
 
 # Reference clock for repeatable runs: 2024-03-01 13:00 UTC.
@@ -17,7 +19,7 @@ NOW_MS = 1_709_298_000_000
 SINCE_MS = 1_708_092_000_000
 DAY_QUERY_DATE_MS = 1_708_819_200_000
 DEVICE_RELEASE_MS = 1_709_251_200_000
-DECOY_SECRET = "tekflow-decoys"
+DECOY_TODAY_MS = 1_709_251_200_000
 
 KEY_COLUMNS = ["exposed_id", "key_data", "rolling_start_number", "rolling_period", "transmission_risk_level"]
 
@@ -102,24 +104,46 @@ def serve_requests(spark: SparkSession, folder: str, s: Settings = DEFAULT) -> D
     return R.serve_requests(_store(spark, folder), load(spark, folder, "key_visits"), req, s)
 
 
-def serve_day_requests(spark: SparkSession, folder: str, decoys: bool = False, secret: str = DECOY_SECRET,
+def serve_day_requests(spark: SparkSession, folder: str, decoys: bool = False, secret: str | None = None,
                        s: Settings = DEFAULT) -> DataFrame:
     req = load(spark, folder, "day_requests")
     pad = None
     if decoys:
         days = req.select(floor_to("now_ms", DAY_MS).alias("today_ms"))
-        pad = R.generate_decoys(days, s.decoys_per_day, secret, s)
+        pad = R.generate_decoys(days, s.decoys_per_day, secret or session_secret(spark, "decoys"), s)
     return R.serve_day_requests(_store(spark, folder), req, pad, s)
 
 
 def pad_with_decoys(spark: SparkSession, folder: str, key_date: int = DAY_QUERY_DATE_MS, after: int | None = None,
-                    now: int = NOW_MS, secret: str = DECOY_SECRET, s: Settings = DEFAULT) -> DataFrame:
+                    now: int = NOW_MS, secret: str | None = None, s: Settings = DEFAULT) -> DataFrame:
     today = now - now % DAY_MS
     days = spark.range(1).select(F.lit(today).cast("long").alias("today_ms"))
-    decoys = R.generate_decoys(days, s.decoys_per_day, secret, s)
+    decoys = R.generate_decoys(days, s.decoys_per_day, secret or session_secret(spark, "decoys"), s)
     return R.pad_with_decoys(_store(spark, folder), decoys, key_date, after, now, s)
 
 
+def generate_decoys(spark: SparkSession, folder: str, today: int = DECOY_TODAY_MS, n: int | None = None,
+                    secret: str | None = None, root: str | None = None, s: Settings = DEFAULT) -> DataFrame:
+    """Make the nightly decoy keys that fill up days with few real ones, replacing the previous set under ``root``."""
+    secret = secret or session_secret(spark, "decoys")
+    days = spark.range(1).select(F.lit(today).cast("long").alias("today_ms"))
+    decoys = R.differ_from(R.generate_decoys(days, s.decoys_per_day if n is None else n, secret, s), _store(spark, folder), secret)
+    rows = decoys.select(
+        key_day("rolling_start_number").cast("int").alias("key_day"), "idx", "key_data", "rolling_start_number",
+        "rolling_period", "transmission_risk_level", "country_origin", "report_type", "days_since_onset", "efgs_sharing",
+        F.array("country_origin").alias("visited_countries"), "received_at_ms",
+        expiry_ms("rolling_start_number", "rolling_period", s.skew_ms).alias("expiry_ms"))
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
+    table = ManagedTable(spark, root or run_folder(spark, "decoys"), schema)
+    table.rewrite(rows)
+    return table.read()
+
+
+def missed_day_keys(spark: SparkSession, folder: str, now: int = NOW_MS, s: Settings = DEFAULT) -> DataFrame:
+    """Stored keys that clients downloading new arrivals by day have missed so far."""
+    return R.missed_by_daily_polls(_store(spark, folder), now, s)
+
+
 def list_day_buckets(spark: SparkSession, folder: str, s: Settings = DEFAULT) -> DataFrame:
     return R.list_day_buckets(load(spark, folder, "day_requests"), s)
 

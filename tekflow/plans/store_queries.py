@@ -58,6 +58,14 @@ def admit_upload_batch(spark: SparkSession, folder: str, s: Settings = DEFAULT)
     return V.admit_upload_batch(svc, load(spark, folder, "upload_requests"), load(spark, folder, "accepted_tans"))
 
 
+def audit_store(spark: SparkSession, folder: str, s: Settings = DEFAULT) -> DataFrame:
+    """Admit the first uploads, then list the faults of the store and its visits that would reach clients."""
+    svc = _service(spark, folder, "audit-store", s, device=False)
+    V.admit_upload_batch(svc, load(spark, folder, "upload_requests"), load(spark, folder, "accepted_tans"))
+    visits = load(spark, folder, "key_visits").select(F.col("exposed_id").alias("seq"), "country")
+    return V.S.store_faults(svc.store_rows(), visits.unionByName(svc.visited.read().select("seq", "country")), s)
+
+
 def admit_next_day_batch(spark: SparkSession, folder: str, s: Settings = DEFAULT) -> DataFrame:
     svc = _service(spark, folder, "admit-next-day-batch", s, device=False)
     return V.admit_next_day_batch(svc, load(spark, folder, "upload_requests"))

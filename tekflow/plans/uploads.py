@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tekflow.config import DEFAULT, Settings
+from tekflow.config import DEFAULT, INTERVALS_PER_DAY, Settings
 from tekflow.functions.timeutil import bucket_end, expiry_ms, release_ms
 from tekflow.operators import admission as A
+from tekflow.operators import chains
 from tekflow.operators import clients as C
 from tekflow.operators import rules as R
 from tekflow.sources import uploads as U
@@ -30,6 +33,12 @@ def parsed(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(U.parse_uploads(raw_uploads(spark, folder)), "parsed-uploads")
 
 
+def claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct uploads with their token claims; bodies are not read."""
+    tokens = raw_uploads(spark, folder).select("upload_id", "upload_ms", "kind", "token")
+    return U.extract_claims(distinct_rows(tokens, "upload_id"), "claim_delayed_key_date")
+
+
 def ledger_of(spark: SparkSession, folder: str) -> DataFrame:
     """The spent-id ledger as (jti, received_at_ms, batch_id)."""
     return load(spark, folder, "token_ledger").select(
@@ -60,7 +69,7 @@ def explode_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_token_lifetime(spark: SparkSession, folder: str, s: Settings = DEFAULT) -> DataFrame:
-    return A.check_token_lifetime(parsed(spark, folder), s).select("upload_id", "lifetime_ok", "reason")
+    return A.check_token_lifetime(claims(spark, folder), s).select("upload_id", "lifetime_ok", "reason")
 
 
 def redeem_tokens_result(spark: SparkSession, folder: str, s: Settings = DEFAULT, ledger: DataFrame | None = None,
@@ -72,12 +81,12 @@ def redeem_tokens_result(spark: SparkSession, folder: str, s: Settings = DEFAULT
 
 
 def check_scope(spark: SparkSession, folder: str) -> DataFrame:
-    p = parsed(spark, folder).filter(F.col("token_status") == "ok")
+    p = claims(spark, folder).filter(F.col("token_status") == "ok")
     return A.check_scope(p).select("upload_id", "scope_ok")
 
 
 def verify_tans(spark: SparkSession, folder: str, enabled: bool = True) -> DataFrame:
-    p = parsed(spark, folder).filter(F.col("token_status") == "ok")
+    p = claims(spark, folder).filter(F.col("token_status") == "ok")
     return A.verify_tans(p, load(spark, folder, "accepted_tans"), enabled).select("upload_id", "tan_ok")
 
 
@@ -123,6 +132,46 @@ def ingest_device(spark: SparkSession, folder: str, s: Settings = DEFAULT) -> Da
         "transmission_risk_level")
 
 
+def first_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Well-formed v1 and v2 uploads with claims and client."""
+    return C.profile_clients(parsed(spark, folder).filter(~F.col("malformed") & F.col("kind").isin("v1", "v2")))
+
+
+def apply_rules(spark: SparkSession, folder: str, modifiers: Sequence[chains.UploadRule] = chains.MODIFIERS,
+                filters: Sequence[chains.UploadRule] = chains.FILTERS) -> DataFrame:
+    """First uploads after the operator's own chain: the keys left, or the rule that refused the upload."""
+    fields = ("key_data", "rolling_start_number", "rolling_period", "transmission_risk_level")
+    keys = F.transform("keys", lambda k: F.struct(*[k[f].alias(f) for f in fields]))
+    return chains.apply_rules(first_uploads(spark, folder), modifiers, filters).select(
+        "upload_id", "rejected_by", keys.alias("keys"))
+
+
+def repair_impact(spark: SparkSession, folder: str, s: Settings = DEFAULT) -> DataFrame:
+    """Per client version, the keys that each period repair would rescue, and those it would release later.
+
+    All counts are taken inside the key lists; builds of one version count together.
+    """
+    sound = R.upload_format_ok() & F.col("onset_day").isNotNull() & ~R.token_is_fake()
+    # Keys that only their period can still exclude.
+    rest = F.filter("keys", lambda k: sound & R.onset_ok(k) & R.not_future(k) & R.within_retention(s.retention_ms, k)
+                    & R.not_fake_key(k))
+
+    def later(k: Column) -> Column:
+        released = lambda period: release_ms(expiry_ms(k["rolling_start_number"], period, s.skew_ms),
+                                             bucket_end("upload_ms", s.bucket_ms), s.bucket_ms)
+        return R.period_ok(k) & (released(F.lit(INTERVALS_PER_DAY)) > released(k["rolling_period"]))
+
+    counts = {
+        "kept_standard": F.filter("_rest", R.period_ok),
+        "kept_zero_repair": F.filter("_rest", lambda k: R.period_ok(k) | (k["rolling_period"] == 0)),
+        "kept_full_period": F.col("_rest"),
+        "later_released": F.filter("_rest", later),
+    }
+    return first_uploads(spark, folder).withColumn("_rest", rest).groupBy(
+        "os", F.substring_index("app_version", "+", 1).alias("app_version")).agg(
+        F.count(F.lit(1)).alias("n_uploads"), *[F.sum(F.size(keys)).alias(name) for name, keys in counts.items()])
+
+
 def enrich_federation(spark: SparkSession, folder: str, s: Settings = DEFAULT) -> DataFrame:
     return R.enrich_federation(exploded(spark, folder), s.origin, s.report_type).select(
         "upload_id", "position", "key_data", "country_origin", "report_type", "efgs_sharing", "visited_countries")

@@ -6,6 +6,7 @@ the cluster's shared checkpoint folder, read from ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,6 +50,14 @@ def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
     return d
 
 
+def session_secret(spark: SparkSession, name: str) -> str:
+    """The secret that ``tekflow.secret.<name>`` sets; a session without one gets a random one of its own."""
+    key = f"tekflow.secret.{name}"
+    if not spark.conf.get(key, ""):
+        spark.conf.set(key, secrets.token_hex(32))
+    return spark.conf.get(key)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/tekflow/{job}/{uuid.uuid4().hex}"

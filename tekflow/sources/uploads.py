@@ -66,6 +66,32 @@ def _key_bad(k: Column) -> Column:
     return F.coalesce(bad, F.lit(False))
 
 
+def _is_one_object(body: Column) -> Column:
+    """True iff the text is one JSON object and nothing else.
+
+    The parser stops after the first value, so the text is read as the first of
+    two list items; a digest of the text, which the text can't hold, is the second.
+    """
+    end = F.md5(body)
+    items = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), end, F.lit('"]')), "array<string>",
+                        {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(items) == 2) & (F.get(items, 1) == end) & body.rlike(r"^\s*\{"), F.lit(False))
+
+
+def _text_fields_bad(body: Column, keys: Column, keys_field: str) -> Column:
+    """True iff a key's text or one of its countries is an object or a list.
+
+    As text, such a value starts with a bracket; only bodies with one are read again with their types.
+    """
+    nested = lambda c: F.coalesce(c.rlike(r"^\s*[\[{]"), F.lit(False))
+    suspect = F.exists(keys, lambda k: nested(k["keyData"]) | F.coalesce(F.exists(k["visitedCountries"], nested), F.lit(False)))
+    typed = F.try_variant_get(F.try_parse_json(body), keys_field, "array<variant>")
+    is_nested = lambda v: F.coalesce(F.schema_of_variant(v).rlike("^(OBJECT|ARRAY)"), F.lit(False))
+    bad = F.exists(typed, lambda k: is_nested(F.try_variant_get(k, "$.keyData", "variant")) | F.coalesce(
+        F.exists(F.try_variant_get(k, "$.visitedCountries", "array<variant>"), is_nested), F.lit(False)))
+    return F.when(F.coalesce(suspect, F.lit(False)), F.coalesce(bad, F.lit(True))).otherwise(F.lit(False))
+
+
 def read_uploads(raw: DataFrame) -> DataFrame:
     """One typed row per distinct upload: ``keys``, ``delayed_key_date`` and ``malformed``.
 
@@ -84,14 +110,17 @@ def read_uploads(raw: DataFrame) -> DataFrame:
     parsed = parsed.withColumn("_raw_keys", raw_list)
     ddk, ddk_bad = _int_field(F.col("_j.delayedKeyDate"))
     uses_ddk = kind.isin("v1", "device")
-    is_object = F.trim(F.col("body")).startswith("{")
+    next_day_list = F.concat(F.lit("["), F.get_json_object("body", "$.delayedKey"), F.lit("]"))
+    texts_bad = F.when(kind == "next_day", _text_fields_bad(next_day_list, F.col("_raw_keys"), "$")).otherwise(
+        _text_fields_bad(F.col("body"), F.col("_raw_keys"), "$.gaenKeys"))
     malformed = (
         F.col("_j").isNull()
-        | ~F.coalesce(is_object, F.lit(False))
+        | ~_is_one_object(F.col("body"))
         | F.col("_j._corrupt").isNotNull()
         | F.col("_raw_keys").isNull()
         | F.coalesce(F.exists("_raw_keys", _key_bad), F.lit(False))
         | (uses_ddk & ddk_bad)
+        | texts_bad
     )
     parsed = parsed.withColumn("malformed", F.coalesce(malformed, F.lit(True)))
     ok = ~F.col("malformed")

@@ -10,16 +10,14 @@
   out of time order re-decides the later uses of its id, and changed
   decisions are emitted as upserts.  State expires in event time once no
   use within the lateness bound can still change it.
-* ``stream_publish``: each micro-batch stages arriving keys by release
-  bucket, then publishes every bucket that the clock has closed since the
-  stored cursor (empty ones only advance the cursor).  The clock is an
-  argument, never the wall clock, and no watermark is put on release time.
+* ``stage_keys`` and ``close_buckets``: the stream stages arriving keys by
+  release bucket, and a scheduled step publishes every bucket that the clock
+  has closed since the stored cursor, also when no key arrives.  The clock is
+  an argument, never the wall clock, and no watermark is put on release time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +32,7 @@ from tekflow.sources import uploads as U
 from tekflow.sources.archives import write_files
 from tekflow.sources.managed import ManagedTable
 from tekflow.sources.tables import SCHEMAS, table_path
-from tekflow.session import ship_package
+from tekflow.session import materialize, ship_package
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, glob: str | None = None,
@@ -161,48 +159,49 @@ PUBLISHED_SCHEMA = "release_ms bigint, exposed_id bigint, key_data string"
 STAGED_SCHEMA = SCHEMAS["exposed_keys"] + ", release_ms bigint"
 
 
-def stream_publish(spark: SparkSession, keys: DataFrame, root: str, checkpoint: str, clock: Callable[[int], int],
-                   signer, salt: str, s: Settings = DEFAULT, trigger: dict | None = None):
-    """Start publication of a stream of stored keys under ``root``.
-
-    ``clock(epoch)`` gives the current time for a micro-batch.  Each batch
-    stages its keys by release bucket, then publishes all that is due up to
-    ``floorB(now)`` and was not published before: these keys go to the published
-    table and each non-empty bucket since the cursor gets a signed archive,
-    overwritten if the batch is retried.  A key that arrives after its bucket
-    closed goes into the archive of the newest closed bucket.  The cursor is stored per epoch, so a retried batch publishes
-    exactly the same buckets.
-    """
-    ship_package(spark)
+def stage_keys(spark: SparkSession, keys: DataFrame, root: str, checkpoint: str, s: Settings = DEFAULT,
+               trigger: dict | None = None):
+    """Start staging a stream of stored keys by release bucket under ``root``; ``close_buckets`` publishes them."""
     staged = ManagedTable(spark, f"{root}/staged", STAGED_SCHEMA, ["release_ms"])
-    published = ManagedTable(spark, f"{root}/published", PUBLISHED_SCHEMA + ", epoch bigint", ["epoch"])
-    cursor_t = ManagedTable(spark, f"{root}/cursor", CURSOR_SCHEMA, ["epoch"])
 
     def run(batch: DataFrame, epoch: int) -> None:
-        now = clock(int(epoch))
-        until = now - now % s.bucket_ms
-        prior = cursor_t.read().filter(F.col("epoch") < F.lit(epoch)).agg(F.max("cursor_ms")).first()[0]
         staged.append(R.with_release(batch, s))
-        lo = prior if prior is not None else -1
-        before = published.read().filter(F.col("epoch") < F.lit(int(epoch))).select("exposed_id")
-        due = staged.read().filter(F.col("release_ms") <= F.lit(until)).join(before, "exposed_id", "left_anti")
-        due = due.dropDuplicates(["exposed_id"])
-        published.overwrite_partitions(due.select("release_ms", "exposed_id", "key_data")
-                                       .withColumn("epoch", F.lit(int(epoch)).cast("long")))
-        arch = due.select("key_data", "rolling_start_number", "rolling_period", "transmission_risk_level",
-                          F.coalesce(F.col("report_type").cast("int"), F.lit(0)).alias("report_type"),
-                          F.coalesce(F.col("days_since_onset").cast("long"), F.lit(0).cast("long")).alias("days_since_onset"),
-                          F.when(F.col("release_ms") <= lo, until).otherwise(F.col("release_ms")).alias("release_ms"))
-        signed = X.sign_archives(X.export_bundle_archives(arch, salt, "release_ms", s), signer, s).withColumn(
-            "name", F.concat(F.lit("release_ms="), F.col("release_ms").cast("string"), F.lit("/export.zip")))
-        write_files(signed.select("release_ms", "name", "archive"), f"{root}/archives", "name",
-                    "archive").write.format("noop").mode("overwrite").save()
-        cursor_t.overwrite_partitions(spark.createDataFrame([(int(epoch), max(until, lo))], CURSOR_SCHEMA))
 
     w = keys.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def close_buckets(spark: SparkSession, root: str, now: int, signer, salt: str, s: Settings = DEFAULT) -> None:
+    """Publish every staged key that is due at ``now``; to be run once a bucket, with or without new keys.
+
+    Each non-empty bucket since the stored cursor gets a signed archive.  A key staged after its bucket closed goes into
+    the archive of the newest closed bucket, so that published archives never change.  A run that stopped half way is
+    repeated whole; once the cursor stands at a bucket, further runs for it do nothing.
+    """
+    ship_package(spark)
+    staged = ManagedTable(spark, f"{root}/staged", STAGED_SCHEMA, ["release_ms"])
+    published = ManagedTable(spark, f"{root}/published", PUBLISHED_SCHEMA + ", epoch bigint", ["epoch"])
+    cursor_t = ManagedTable(spark, f"{root}/cursor", CURSOR_SCHEMA, ["epoch"])
+    until = now - now % s.bucket_ms
+    cursor = cursor_t.read().agg(F.max("cursor_ms")).first()[0]
+    if cursor is not None and cursor >= until:
+        return
+    before = published.read().filter(F.col("epoch") < F.lit(until)).select("exposed_id")
+    due = staged.read().filter(F.col("release_ms") <= F.lit(until)).join(before, "exposed_id", "left_anti")
+    due = materialize(due.dropDuplicates(["exposed_id"]), "due-keys")
+    published.overwrite_partitions(due.select("release_ms", "exposed_id", "key_data", F.lit(until).cast("long").alias("epoch")))
+    late = F.lit(False) if cursor is None else F.col("release_ms") <= F.lit(cursor)
+    arch = due.select("key_data", "rolling_start_number", "rolling_period", "transmission_risk_level",
+                      F.coalesce(F.col("report_type").cast("int"), F.lit(0)).alias("report_type"),
+                      F.coalesce(F.col("days_since_onset").cast("long"), F.lit(0).cast("long")).alias("days_since_onset"),
+                      F.when(late, F.lit(until)).otherwise(F.col("release_ms")).alias("release_ms"))
+    signed = X.sign_archives(X.export_bundle_archives(arch, salt, "release_ms", s), signer, s).withColumn(
+        "name", F.concat(F.lit("release_ms="), F.col("release_ms").cast("string"), F.lit("/export.zip")))
+    write_files(signed.select("release_ms", "name", "archive"), f"{root}/archives", "name",
+                "archive").write.format("noop").mode("overwrite").save()
+    cursor_t.overwrite_partitions(spark.createDataFrame([(until, until)], CURSOR_SCHEMA))
+
+
 def published_keys(spark: SparkSession, root: str) -> DataFrame:
     t = ManagedTable(spark, f"{root}/published", PUBLISHED_SCHEMA + ", epoch bigint", ["epoch"])
     return t.read().select("release_ms", "exposed_id", "key_data").dropDuplicates(["exposed_id"])

@@ -40,7 +40,6 @@ def stream_publish(spark: SparkSession, folder: str, now_end: int = NOW_MS, sign
                    s: Settings = DEFAULT) -> DataFrame:
     root = run_folder(spark, "stream-publish")
     keys = J.table_stream(spark, folder, "exposed_keys")
-    q = J.stream_publish(spark, keys, root, f"{root}/_checkpoint", lambda epoch: now_end,
-                         signer or Signer.generate(), SHUFFLE_SALT, s)
-    q.awaitTermination()
+    J.stage_keys(spark, keys, root, f"{root}/_checkpoint", s).awaitTermination()
+    J.close_buckets(spark, root, now_end, signer or Signer.generate(), SHUFFLE_SALT, s)
     return J.published_keys(spark, root)

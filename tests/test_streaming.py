@@ -78,6 +78,7 @@ def test_stream_redeem_out_of_order_equals_event_time_order(spark):
 def test_table_kept_as_a_folder_publishes_every_due_key(spark, sf0001, tmp_path):
     """Each file is a micro-batch: keys of a bucket that an earlier batch closed must still come out."""
     from tekflow.functions.signing import Signer
+    from tekflow.operators import retrieval as R
     from tekflow.sources.tables import load
     from tekflow.streaming import jobs
 
@@ -85,5 +86,12 @@ def test_table_kept_as_a_folder_publishes_every_due_key(spark, sf0001, tmp_path)
     keys.repartition(2, "exposed_id").write.parquet(str(tmp_path / "exposed_keys.parquet"))
     stream = jobs.table_stream(spark, str(tmp_path), "exposed_keys", max_files=1)
     root = str(tmp_path / "out")
-    jobs.stream_publish(spark, stream, root, str(tmp_path / "checkpoint"), lambda epoch: 1 << 41, Signer.generate(), "salt").awaitTermination()
-    assert jobs.published_keys(spark, root).count() == keys.count()
+    jobs.stage_keys(spark, stream, root, str(tmp_path / "checkpoint")).awaitTermination()
+    signer, middle = Signer.generate(), R.with_release(keys).agg(F.percentile("release_ms", 0.5).cast("long")).first()[0]
+    jobs.close_buckets(spark, root, middle, signer, "salt")
+    due = R.with_release(keys).filter(F.col("release_ms") <= middle - middle % 7_200_000).count()
+    assert 0 < jobs.published_keys(spark, root).count() == due < keys.count()
+    # No key arrives any more: the schedule alone closes the other buckets, once.
+    for _ in range(2):
+        jobs.close_buckets(spark, root, 1 << 41, signer, "salt")
+        assert jobs.published_keys(spark, root).count() == keys.count()
