@@ -44,6 +44,14 @@ class Rule:
         return re.ASCII | (re.IGNORECASE if self.any_case else 0)
 
 
+# A private key runs to its END line.  Where that is missing, it ends with its last key line: after known header
+# lines come runs of base64 that are long, hold more than letters or end their line, up to the next blank line.
+KEY_NAME = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+KEY_TO_END = r"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END " + KEY_NAME
+KEY_HEADERS = r"(?:(?:\s|\\[nrt])*+(?:Version|Comment|Hash|Charset|MessageID|Proc-Type|DEK-Info): [^\r\n\\]*+)*+(?:\s|\\[nrt])*+"
+KEY_RUNS = (r"""(?:(?:[\x20\t>"',]|\\[nrt]|\r?\n(?![\x20\t]*\r?\n))*+"""
+            r"""(?=[A-Za-z]*+(?:[0-9+/=]|\\[nr]|["']|\s*?(?:\n|\Z))|[A-Za-z]{20})[A-Za-z0-9+/=]++)++""")
+
 BASE_RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8, 2, True),
     Rule("access", r"AKIA[A-Z0-9]+", 16),
@@ -53,7 +61,7 @@ TOKEN_RULES = (
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 15),
     Rule("google", r"AIza[A-Za-z0-9_-]+", 39),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"))
+    Rule("private_key", f"-----BEGIN {KEY_NAME}(?:{KEY_TO_END}|{KEY_HEADERS}{KEY_RUNS})?"))
 
 
 def both(kind: str, parts: list[Query]) -> Query:
