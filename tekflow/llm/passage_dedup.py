@@ -1,77 +1,174 @@
-"""Repeated passages by hashing lines and the sentences in them.
+"""Repeated passages: every run of at least ``min_words`` words that stood in earlier text.
 
-Units are normalised and hashed to 128 bits, and the digests are grouped over all
-documents.  The first occurrence of each unit, by ``doc_id`` and place, stays.  Later
-ones go where they stand together as a passage of at least ``min_words`` words, so a
-short phrase that happens to recur stays too.
+Comparing each window of ``min_words`` words with all others would take a row per
+word.  So windows are first gathered: the anchor of a window is the smallest hash
+among the shorter runs of words in it, and neighbouring windows with their anchor
+in the same place form a stretch.  Equal windows have equal anchors, wherever they
+stand, so only stretches that share their anchor can share a window.  A stretch
+that is the same as an earlier one repeats it whole.  Where stretches differ, the
+windows in the first copy of each are compared one by one.
+
+The first occurrence, by ``doc_id`` and place, stays.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tekflow.llm.tables import Lists, map_lists, type_of
 from tekflow.session import materialize
 
-# A sentence ends at a mark before white space, and at the end of its line.
-UNIT = re.compile(r"(?:[^\n.!?]|[.!?](?!\s))+[.!?]*")
 MIN_WORDS = 30
+ROWS_OUT = 100_000
+SPACES = np.isin(np.arange(256), [*b" \t\n\r\v\f"])
+PLACE = ("doc_id", "word", "start")
+
+
+def words_of(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each word, ASCII letters lowered, and its start and end in code points."""
+    import xxhash
+
+    data = text.encode()
+    codes = np.frombuffer(data, dtype=np.uint8)
+    edges = np.flatnonzero(np.diff(SPACES[codes], prepend=True, append=True))
+    if len(data) > len(text):
+        edges = np.concatenate([[0], np.cumsum((codes & 0xC0) != 0x80)])[edges]
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, data.lower().split())), dtype=">u8").astype(np.uint64)
+    return hashes, edges[::2], edges[1::2]
+
+
+def anchors(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of words, the place and the hash of its anchor."""
+    size = (min_words + 2) // 3
+    runs = np.zeros(len(hashes) - size + 1, dtype=np.uint64)
+    for n in range(size):
+        runs *= np.uint64(0x9E3779B97F4A7C15)
+        runs += hashes[n : n + len(runs)]
+    runs ^= runs >> np.uint64(32)
+    runs *= np.uint64(0xD6E8FEB86659FD93)
+    runs ^= runs >> np.uint64(32)
+    width = min_words - size + 1
+    # The smallest of 1, 2, 4, ... neighbours, the first of equal ones; the last step overlaps to fit the width.
+    least, place, reach = runs, np.arange(len(runs)), 1
+    while reach < width:
+        step = min(reach, width - reach)
+        later = least[step:] < least[:-step]
+        place = np.where(later, place[step:], place[:-step])
+        least, reach = runs[place], reach + step
+    return place, least
+
+
+def stretches(docs: DataFrame, min_words: int) -> DataFrame:
+    """The stretches of each text with their place, anchor and digest; texts under ``min_words`` words have none."""
+
+    def task(batches: Iterator[Lists]) -> Iterator[Lists]:
+        import xxhash
+
+        names = ("doc_id", "word", "words", "start", "end", "anchor", "digest")
+        for batch in batches:
+            out: Lists = {n: [] for n in names}
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                hashes, starts, ends = words_of(text or "")
+                if len(hashes) < min_words:
+                    continue
+                place, least = anchors(hashes, min_words)
+                first = np.flatnonzero(np.diff(place, prepend=-1))
+                stop = np.append(first[1:], len(place)) + min_words - 1
+                data = memoryview(hashes.tobytes())
+                digests = [xxhash.xxh3_64_intdigest(data[8 * a : 8 * b]) for a, b in zip(first.tolist(), stop.tolist())]
+                columns = ([doc_id] * len(first), first.tolist(), (stop - first).tolist(), starts[first].tolist(),
+                           ends[stop - 1].tolist(), least[first].view(np.int64).tolist(),
+                           np.array(digests, dtype=np.uint64).view(np.int64).tolist())
+                for name, column in zip(names, columns):
+                    out[name] += column
+                if len(out["word"]) >= ROWS_OUT:
+                    yield out
+                    out = {n: [] for n in names}
+            if out["word"]:
+                yield out
+
+    schema = type_of(docs, "doc_id") + ", word int, words int, start int, end int, anchor long, digest long"
+    return map_lists(docs.select("doc_id", "text"), task, schema)
 
 
-def units(docs: DataFrame) -> DataFrame:
-    """Each sentence of each line with its number, place, words and digest; ASCII case and white space don't matter."""
+def windows(docs: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame:
+    """Every window of ``min_words`` words in the wanted stretches, in the columns of stretches."""
 
     def task(batches: Iterator[Lists]) -> Iterator[Lists]:
         import xxhash
 
-        names = ("doc_id", "unit", "start", "end", "words", "high", "low")
+        names = ("doc_id", "word", "words", "start", "end", "anchor", "digest")
         for batch in batches:
             out: list[tuple] = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                number = 0
-                for match in UNIT.finditer(text or ""):
-                    words = match[0].encode().lower().split()
-                    if words:
-                        digest = xxhash.xxh3_128_intdigest(b" ".join(words))
-                        out.append((doc_id, number, match.start(), match.end(), len(words),
-                                    (digest >> 64) - (1 << 63), (digest & (1 << 64) - 1) - (1 << 63)))
-                        number += 1
-                if len(out) >= 100_000:
+            for doc_id, text, spans in zip(batch["doc_id"], batch["text"], batch["spans"]):
+                for s in spans:
+                    hashes, starts, ends = words_of(text[s["start"] : s["end"]] if text else "")
+                    data = memoryview(hashes.tobytes())
+                    # Of rows that repeat an id, only those with this text count.
+                    if xxhash.xxh3_64_intdigest(data) != s["digest"] % (1 << 64):
+                        continue
+                    for n in range(len(hashes) - min_words + 1):
+                        digest = xxhash.xxh3_64_intdigest(data[8 * n : 8 * (n + min_words)])
+                        out.append((doc_id, s["word"] + n, min_words, s["start"] + int(starts[n]),
+                                    s["start"] + int(ends[n + min_words - 1]), s["anchor"], digest - (digest >> 63 << 64)))
+                if len(out) >= ROWS_OUT:
                     yield dict(zip(names, map(list, zip(*out))))
                     out = []
             if out:
                 yield dict(zip(names, map(list, zip(*out))))
 
-    schema = type_of(docs, "doc_id") + ", unit int, start int, end int, words int, high long, low long"
-    return map_lists(docs.select("doc_id", "text"), task, schema)
+    spans = wanted.groupBy(F.col("doc_id").alias("_doc_id")).agg(
+        F.collect_list(F.struct("word", "start", "end", "anchor", "digest")).alias("spans"))
+    rows = docs.select("doc_id", "text").join(spans, F.col("doc_id").eqNullSafe(F.col("_doc_id"))).drop("_doc_id")
+    schema = type_of(docs, "doc_id") + ", word int, words int, start int, end int, anchor long, digest long"
+    return map_lists(rows, task, schema)
+
+
+def first_places(found: DataFrame) -> DataFrame:
+    """Where each digest stands first (``first``) and last (``last``)."""
+    place = F.struct(*PLACE)
+    # As a table of its own, it lets Spark split the tasks of later joins where a passage is very common.
+    return materialize(found.groupBy("anchor", "digest").agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.min_by(F.struct("words", "end"), place).alias("size")), "passage_dedup")
+
+
+def later_ones(found: DataFrame, first: DataFrame) -> DataFrame:
+    """The rows that repeat an earlier place, with that place as ``kept``."""
+    repeated = first.where("first <> last").select("anchor", "digest", F.col("first").alias("kept"))
+    again = found.join(repeated, ["anchor", "digest"]).where(~F.struct(*PLACE).eqNullSafe(F.col("kept")))
+    return again.select(*PLACE, "words", "end", "kept")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Passages that repeat earlier text, by the first place of each of their units.
+    """Passages of at least ``min_words`` words that stood in earlier text; ASCII case and white space don't matter.
 
-    Returns ``doc_id``, ``start`` and ``end`` (code points, end exclusive), ``n_words``, and where the first unit
-    of the passage is kept: ``kept_doc_id`` and ``kept_start``.
+    Returns ``doc_id``, ``start`` and ``end`` (code points, end exclusive), ``n_words``, and where the text
+    at the start of the passage is kept: ``kept_doc_id`` and ``kept_start``.  Passages that overlap or touch are
+    one, and one that overlaps its own earlier copy, as in a word said over and over, leaves a single round of it.
 
-    Null and empty texts have no units.  Rows that repeat an id count as one
+    Null and empty texts have no passages.  Rows that repeat an id count as one
     document, as do those without an id, which come before all others.
     """
-    found = materialize(units(docs), "passage_dedup")
-    place = F.struct("doc_id", "start")
-    first = found.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    # As a table of its own, it lets Spark split the join's tasks where a unit is very common.
-    first = materialize(first.where("first <> last OR first.doc_id IS NULL").drop("last"), "passage_dedup")
-    again = found.join(first, ["high", "low"]).where(~place.eqNullSafe(F.col("first")))
-    again = again.select("doc_id", "unit", "start", "end", "words", "first").distinct()
-    # Neighbours keep the same distance between their number and their rank.
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("unit", "start"))
-    passages = again.withColumn("run", F.col("unit") - rank).groupBy("doc_id", "run").agg(
+    found = materialize(stretches(docs, min_words), "passage_dedup")
+    shared = materialize(found.groupBy("anchor").count().where("count > 1").select("anchor"), "passage_dedup")
+    found = materialize(found.join(shared, "anchor", "left_semi"), "passage_dedup")
+    first = first_places(found)
+    varied = materialize(first.groupBy("anchor").count().where("count > 1").select("anchor"), "passage_dedup")
+    wanted = first.join(varied, "anchor", "left_semi").select("first.*", "size.*", "anchor", "digest")
+    single = materialize(windows(docs, wanted, min_words), "passage_dedup")
+    again = later_ones(found, first).union(later_ones(single, first_places(single)))
+    line = Window.partitionBy("doc_id").orderBy("word", "start", F.col("words").desc())
+    reached = F.max(F.col("word") + F.col("words")).over(line.rowsBetween(Window.unboundedPreceding, -1))
+    again = again.withColumn("opens", F.when(F.col("word") <= reached, 0).otherwise(1))
+    again = again.withColumn("run", F.sum("opens").over(line.rowsBetween(Window.unboundedPreceding, 0)))
+    return again.groupBy("doc_id", "run").agg(
         F.min("start").cast("long").alias("start"), F.max("end").cast("long").alias("end"),
-        F.sum("words").alias("n_words"), F.min_by("first", "start").alias("kept"))
-    return passages.where(F.col("n_words") >= min_words).select(
+        (F.max(F.col("word") + F.col("words")) - F.min("word")).cast("long").alias("n_words"),
+        F.min_by("kept", F.struct("word", "kept")).alias("kept")).select(
         "doc_id", "start", "end", "n_words", F.col("kept.doc_id").alias("kept_doc_id"),
         F.col("kept.start").cast("long").alias("kept_start"))
 
