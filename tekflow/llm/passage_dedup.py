@@ -174,8 +174,12 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """Cut passages out of their documents; adds ``removed``, their original places, and keeps every document."""
-    spans = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+    """Cut passages out of their documents; every document stays.
+
+    Adds ``removed``, the passages with their original places and other columns; null where there are none.
+    """
+    others = [c for c in passages.columns if c not in ("doc_id", "start", "end")]
+    spans = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", *others))).alias("removed"))
     spans = spans.withColumnRenamed("doc_id", "_doc_id")
     rows = docs.join(spans, docs["doc_id"].eqNullSafe(spans["_doc_id"]), "left").drop("_doc_id")
     # Each kept stretch runs from the end of one removed span to the start of the next.
