@@ -109,11 +109,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataF
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group, with its columns as they are.
+    """One document of every near-duplicate group, with its columns as they are: the one with the smallest id.
 
-    Of rows that repeat an id one stays.  Documents without an id are kept.
+    Those without an id come last.  Rows with the same id are told apart by their texts.
     """
-    groups = near_duplicates(docs.where("doc_id IS NOT NULL"), shingle_words, max_bits)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id IS NULL"))
+    rows = docs.withColumn("_text", F.xxhash64("text"))
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_text")
+    groups = near_duplicates(rows.select(key.alias("doc_id"), "text"), shingle_words, max_bits)
+    first = groups.where("doc_id = component_id").select(
+        F.col("doc_id.doc_id").alias("_first_id"), F.col("doc_id._text").alias("_first_text"))
+    chosen = F.col("doc_id").eqNullSafe(F.col("_first_id")) & (F.col("_text") == F.col("_first_text"))
+    return rows.join(first, chosen, "left_semi").dropDuplicates(["doc_id", "_text"]).drop("_text")
