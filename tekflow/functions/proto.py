@@ -127,6 +127,19 @@ def unzip(data: bytes) -> list[tuple[str, bytes]] | None:
         return None
 
 
+def unzip_intact(data: bytes) -> list[tuple[str, bytes | None]]:
+    """All entries by name; None in place of one that is damaged."""
+    out = []
+    with zipfile.ZipFile(io.BytesIO(data)) as z:
+        for info in z.infolist():
+            # Damage shows as an error of the archive or of its compression, whichever meets it first.
+            try:
+                out.append((info.filename, z.read(info)))
+            except Exception:
+                out.append((info.filename, None))
+    return out
+
+
 # ---------------------------------------------------------------- decoding
 
 

@@ -44,26 +44,28 @@ def _plain_rows(path: str, entry: str, files: dict, verifier) -> list[dict]:
 
 
 def decode_archive(path: str, data: bytes, verifier) -> list[dict]:
-    """Key rows of one archive file; one all-null row with signature_ok false if it is not an archive."""
-    bad = [{c: None for c in _COLUMNS} | {"path": path, "entry": "", "signature_ok": False}]
+    """Key rows of one archive file; an all-null row with signature_ok false for it, or for an inner archive, if damaged."""
+
+    def bad(entry: str) -> list[dict]:
+        return [{c: None for c in _COLUMNS} | {"path": path, "entry": entry, "signature_ok": False}]
+
+    def plain(entry: str, files: dict) -> list[dict]:
+        return bad(entry) if None in files.values() else _plain_rows(path, entry, files, verifier)
+
     # A damaged file can fail anywhere in decoding, and must not stop the other files.
     try:
-        entries = proto.unzip(data)
-        if entries is None:
-            return bad
-        files = dict(entries)
-        if "export.bin" in files:
-            return _plain_rows(path, "", files, verifier)
-        rows = []
-        for name, inner in entries:
-            inner_files = proto.unzip(inner)
-            if inner_files is None or "export.bin" not in dict(inner_files):
-                rows.extend([{c: None for c in _COLUMNS} | {"path": path, "entry": name, "signature_ok": False}])
-                continue
-            rows.extend(_plain_rows(path, name, dict(inner_files), verifier))
-        return rows or bad
+        entries = proto.unzip_intact(data)
+        if "export.bin" in dict(entries):
+            return plain("", dict(entries))
     except Exception:
-        return bad
+        return bad("")
+    rows = []
+    for name, inner in entries:
+        try:
+            rows.extend(plain(name, dict(proto.unzip_intact(inner))))
+        except Exception:
+            rows.extend(bad(name))
+    return rows or bad("")
 
 
 def read_archives(spark: SparkSession, path: str, verifier, glob: str = "*.zip") -> DataFrame:

@@ -159,3 +159,12 @@ def test_damaged_archive_gives_a_row_and_never_stops_the_job():
     # Every byte is altered in turn, made up for the test.
     for at in range(len(data)):
         assert decode_archive("p", data[:at] + bytes([data[at] ^ 255]) + data[at + 1 :], signer)
+    # Damage to one inner archive, in its place in the outer one or before that, leaves the keys of the others.
+    outer = proto.zip_entries([("a.zip", data), ("b.zip", data)])
+    for at in range(200, len(outer) // 2 - 200):
+        rows = decode_archive("p", outer[:at] + bytes([outer[at] ^ 255]) + outer[at + 1 :], signer)
+        assert [r["key_data"] is not None for r in rows if r["entry"] == "b.zip"] == [True]
+    far = proto.export_body(0, 7200, "es", info, [proto.key_v2(b"k" * 16, 1 << 40, 144, 1, 2)])
+    for broken in (b"", b"no archive", data[:-30], proto.zip_entries([("export.bin", far)])):
+        rows = decode_archive("p", proto.zip_entries([("a.zip", broken), ("b.zip", data)]), signer)
+        assert [(r["entry"], r["key_data"] is not None) for r in rows] == [("a.zip", False), ("b.zip", True)]
