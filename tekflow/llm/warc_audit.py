@@ -1,7 +1,7 @@
 """Fixity audit of WARC replicas with Merkle trees over byte ranges.
 
 The leaves are digests of records, read at the places that the archive's index
-gives.  Records that start in one range of ``range_bytes`` of a file form a node,
+gives, and of the gaps before, between and after them.  Records that start in one range of ``range_bytes`` of a file form a node,
 ``fan_out`` neighbouring ranges form the node above, and so on up to one root per
 file.  A node's hash covers its children in order, so files with equal roots are
 equal, and only branches that differ are followed down to the damaged records.
@@ -13,7 +13,7 @@ import hashlib
 from collections.abc import Iterator
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tekflow.llm.tables import Lists, map_lists
@@ -25,10 +25,23 @@ TASK_BYTES = 1 << 26
 READ_BYTES = 1 << 20
 
 
+def with_gaps(index: DataFrame) -> DataFrame:
+    """The distinct records of an index and, as ``gap``, the bytes that none covers; length -1 runs to the end of the file."""
+    rows = index.select("file", F.col("start").cast("long"), F.col("length").cast("long"), F.lit(False).alias("gap")).where(
+        "file IS NOT NULL AND start >= 0 AND length >= 0").distinct()
+    end = F.try_add("start", "length")
+    before = Window.partitionBy("file").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = rows.withColumn("_end", F.coalesce(F.max(end).over(before), F.lit(0))).where("start > _end").select(
+        "file", F.col("_end").alias("start"), (F.col("start") - F.col("_end")).alias("length"), F.lit(True).alias("gap"))
+    tails = rows.groupBy("file").agg(F.max(end).alias("start")).where("start IS NOT NULL").select(
+        "file", "start", F.lit(-1).cast("long").alias("length"), F.lit(True).alias("gap"))
+    return rows.union(gaps).union(tails)
+
+
 def hash_records(index: DataFrame, folder: str) -> DataFrame:
     """Add ``hash``, the SHA-256 of each record's bytes in one replica; null where the file ends before or is missing.
 
-    ``index`` has ``file``, ``start`` and ``length``.  Large files are read by several tasks, and
+    ``index`` comes from ``with_gaps``; of a gap, the bytes that are there count, and null means none.  Large files are read by several tasks, and
     records longer than memory in parts.
     """
 
@@ -37,7 +50,7 @@ def hash_records(index: DataFrame, folder: str) -> DataFrame:
         name, stream = None, None
         for batch in batches:
             hashes = []
-            for file, start, length in zip(batch["file"], batch["start"], batch["length"]):
+            for file, start, length, gap in zip(batch["file"], batch["start"], batch["length"], batch["gap"]):
                 if file != name:
                     if stream:
                         stream.close()
@@ -45,20 +58,21 @@ def hash_records(index: DataFrame, folder: str) -> DataFrame:
                     there = files.get_file_info(path).type == fs.FileType.File
                     stream = files.open_input_file(path) if there else None
                 digest, left = hashlib.sha256(), length
+                if gap:
+                    rest = max(stream.size() - start, 0) if stream else 0
+                    left = rest if length < 0 else min(length, rest)
                 if stream and start < stream.size():
                     stream.seek(start)
                     while left and (part := stream.read(min(left, READ_BYTES))):
                         digest.update(part)
                         left -= len(part)
-                hashes.append(None if left or not stream else digest.digest())
+                hashes.append(None if left or not stream or gap and start >= stream.size() else digest.digest())
             yield {**batch, "hash": hashes}
         if stream:
             stream.close()
 
-    rows = index.select("file", F.col("start").cast("long"), F.col("length").cast("long")).where(
-        "file IS NOT NULL AND start >= 0 AND length >= 0").distinct()
-    rows = rows.repartition("file", F.floor(F.col("start") / TASK_BYTES)).sortWithinPartitions("file", "start")
-    return map_lists(rows, task, "file string, start long, length long, hash binary")
+    rows = index.repartition("file", F.floor(F.col("start") / TASK_BYTES)).sortWithinPartitions("file", "start")
+    return map_lists(rows, task, "file string, start long, length long, gap boolean, hash binary")
 
 
 def build_tree(records: DataFrame, range_bytes: int = RANGE_BYTES, fan_out: int = FAN_OUT) -> list[DataFrame]:
@@ -88,12 +102,13 @@ def damaged_records(index: DataFrame, original: str, replica: str, range_bytes:
     """Find the records of an archive that differ between two replicas (folders of the same files).
 
     Returns ``file``, ``start``, ``length`` and ``problem``: ``changed``, ``missing`` (cut off or without a file in the
-    replica) or ``lost`` (so in the original).  Records lost in both are equal and not listed.
+    replica) or ``lost`` (so in the original).  Records lost in both are equal and not listed.  Bytes outside the records
+    are listed in the same way, by gap; the one after the last record has no ``length``.
 
     Index rows without a file or with a negative place are left out, and repeated ones count once.  An
     empty index gives no rows.
     """
-    trees = []
+    trees, index = [], materialize(with_gaps(index), "warc_audit")
     for folder in (original, replica):
         records = materialize(hash_records(index, folder), "warc_audit")
         trees.append((records, build_tree(records, range_bytes, fan_out)))
@@ -110,4 +125,5 @@ def damaged_records(index: DataFrame, original: str, replica: str, range_bytes:
     both = found.join(ours, ["file", "start"]).join(
         theirs.select("file", "start", "length", F.col("hash").alias("other")), ["file", "start", "length"])
     problem = F.when(F.col("hash").isNull(), "lost").when(F.col("other").isNull(), "missing").otherwise("changed")
-    return both.where(~F.col("hash").eqNullSafe(F.col("other"))).select("file", "start", "length", problem.alias("problem"))
+    return both.where(~F.col("hash").eqNullSafe(F.col("other"))).select(
+        "file", "start", F.when(F.col("length") >= 0, F.col("length")).alias("length"), problem.alias("problem"))

@@ -23,3 +23,17 @@ def test_finds_changed_missing_and_cut_records(spark, tmp_path):
     rows = spark.createDataFrame(index + index[:3] + [(None, 0, 1), ("f9.warc", 0, 5)], "file string, start long, length long")
     found = damaged_records(rows, str(tmp_path / "a"), str(tmp_path / "b"), range_bytes=300, fan_out=3).collect()
     assert sorted(map(tuple, found)) == [("f1.warc", 1200, 100, "changed"), ("f2.warc", 4800, 100, "missing"), ("f2.warc", 4900, 100, "missing")]
+
+
+def test_finds_damage_outside_the_records(spark, tmp_path):
+    # Files and damage made up for the test.
+    index = spark.createDataFrame([(f"f{k}.warc", start, 100) for k in range(5) for start in (50, 150, 300)], "file string, start long, length long")
+    data = bytes(range(200)) * 2 + b"tail"
+    copies = [data, b"!" + data[1:], data[:260] + b"!" + data[261:], data + b"more", data[:400]]
+    for side in ("a", "b"):
+        (tmp_path / side).mkdir()
+        for k, copy in enumerate(copies):
+            (tmp_path / side / f"f{k}.warc").write_bytes(data if side == "a" else copy)
+    found = damaged_records(index, str(tmp_path / "a"), str(tmp_path / "b"), range_bytes=100, fan_out=2).collect()
+    assert sorted(map(tuple, found)) == [("f1.warc", 0, 50, "changed"), ("f2.warc", 250, 50, "changed"),
+                                         ("f3.warc", 400, None, "changed"), ("f4.warc", 400, None, "missing")]
