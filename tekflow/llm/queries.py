@@ -16,6 +16,7 @@ from tekflow.llm.secret_scan import BASE_RULES, find_secrets
 from tekflow.llm.simhash import near_duplicates
 from tekflow.llm.tables import read
 from tekflow.llm.token_files import read_token_files, write_token_files
+from tekflow.llm.top_scores import highest_scores
 from tekflow.llm.url_filter import judge_urls
 
 END_ID = 2
@@ -92,3 +93,8 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages the crawl may keep, by host and path."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(read(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors that score highest for every twentieth vector."""
+    return highest_scores(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64)
