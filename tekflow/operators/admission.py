@@ -8,12 +8,15 @@ id does not overload one task) and the TAN lookup (a semi-join on the TAN).
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tekflow.config import DAY_MS, DEFAULT, Settings
 from tekflow.functions.timeutil import day_number
 from tekflow.operators import rules
+from tekflow.operators.memory import counted_uses
 
 
 def check_token_lifetime(uploads: DataFrame, s: Settings = DEFAULT) -> DataFrame:
@@ -79,6 +82,23 @@ def redeem_tokens(uses: DataFrame, ledger: DataFrame, batch_id: int | None = Non
     return joined.withColumn("redeemed", redeemed).drop("_first", "_elig", "_fake", "_ord")
 
 
+def redeem_over_time(uses: DataFrame, ledger: DataFrame, eligible: Column, s: Settings = DEFAULT) -> DataFrame:
+    """``redeem_tokens`` for uses over a long time: spent ids are forgotten as the ledger forgets them.
+
+    A first use is remembered until the midnight after it plus the ledger's retention, a ledger row
+    until its own time plus that retention; after that, the id can be used anew.  ``upload_id`` is unique.
+    """
+    df = uses.withColumns({"_elig": F.coalesce(eligible, F.lit(False)), "_fake": rules.token_is_fake("fake")})
+    considered = df.filter(F.col("_elig") & ~F.col("_fake") & F.col("jti").isNotNull()).select("jti", "upload_ms", "upload_id")
+    known = ledger.groupBy("jti").agg((F.max("received_at_ms") + F.lit(s.ledger_retention_ms)).alias("_known"))
+    fresh = considered.join(known, "jti", "left").filter(F.col("_known").isNull() | (F.col("upload_ms") > F.col("_known")))
+    free_from = lambda t: (day_number(t) + 1) * F.lit(DAY_MS) + F.lit(s.ledger_retention_ms + 1)
+    first = counted_uses(fresh.drop("_known"), "jti", ["upload_ms", "upload_id"], free_from, gcd(DAY_MS, s.ledger_retention_ms), 1)
+    df = df.join(first.select("upload_id", F.lit(True).alias("_first")), "upload_id", "left")
+    redeemed = F.when(F.col("_elig"), F.col("_fake") | F.coalesce("_first", F.lit(False)))
+    return df.withColumn("redeemed", redeemed).drop("_elig", "_fake", "_first")
+
+
 def spent_ledger_rows(redeemed: DataFrame, batch_id: int) -> DataFrame:
     """Ledger rows for admitted non-fake uses: the id and the midnight after the use."""
     return redeemed.filter(F.coalesce(F.col("redeemed"), F.lit(False)) & ~rules.token_is_fake("fake")
@@ -166,11 +186,15 @@ def check_delayed_key_date(uploads: DataFrame) -> DataFrame:
 
 
 def judge_uploads(parsed: DataFrame, ledger: DataFrame, accepted_tans: DataFrame, s: Settings = DEFAULT,
-                  batch_id: int | None = None) -> DataFrame:
-    """Every check's column on each parsed upload, plus ``status`` and ``reason``."""
+                  batch_id: int | None = None, forget: bool = False) -> DataFrame:
+    """Every check's column on each parsed upload, plus ``status`` and ``reason``.
+
+    With ``forget``, spent token ids can be used anew once the ledger would have dropped them.
+    """
     df = check_token_lifetime(parsed, s).withColumnRenamed("reason", "_lifetime_reason")
     skip_token = (F.col("kind") == "device") & F.col("token").isNull()
-    df = redeem_tokens(df, ledger, batch_id, eligible=F.col("lifetime_ok") & ~skip_token)
+    eligible = F.col("lifetime_ok") & ~skip_token
+    df = redeem_over_time(df, ledger, eligible, s) if forget else redeem_tokens(df, ledger, batch_id, eligible=eligible)
     df = check_scope(df)
     df = verify_tans(df, accepted_tans, s.tan_check)
     df = df.withColumns({

@@ -10,12 +10,14 @@ share) and then anti-joined against the whole store.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import gcd
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tekflow.config import DEFAULT, INTERVALS_PER_DAY, Settings
-from tekflow.functions.timeutil import bucket_end, expiry_ms, release_ms
+from tekflow.functions.timeutil import bucket_end, expiry_ms, next_bucket, release_ms
+from tekflow.operators.memory import counted_uses
 from tekflow.operators.rules import STRICT_KEY_PATTERN
 from tekflow.sources.tables import read_keys
 
@@ -85,6 +87,28 @@ def cascade_visited(visits: DataFrame, store: DataFrame, key: str = "exposed_id"
     return visits.join(store.select(key), key, "left_semi")
 
 
+REBUILT_COLUMNS = [
+    "key_data", "rolling_start_number", "rolling_period", "transmission_risk_level", "country_origin", "report_type",
+    "days_since_onset", "efgs_sharing", "visited_countries", "received_at_ms", "expiry_ms", "upload_id",
+]
+
+
+def rebuild(base: DataFrame, kept: DataFrame, now: int, s: Settings = DEFAULT) -> DataFrame:
+    """The store as it stands at ``now`` after all ``kept`` keys were inserted in the order of their uploads.
+
+    ``base`` holds the key records stored before; ``kept`` are the uploads' keys up to ``now``.  A text is stored
+    once, until its copy is past retention; then the next copy is stored.  ``upload_id`` is null for keys of the base.
+    """
+    base = base.withColumn("upload_id", F.lit(None).cast("long"))
+    known = base.select("key_data", (F.col("received_at_ms") + F.lit(s.retention_ms)).alias("_known"))
+    fresh = stamp(kept, s).join(known, "key_data", "left").filter(
+        F.col("_known").isNull() | (F.col("upload_ms") > F.col("_known"))).select(*REBUILT_COLUMNS, "upload_ms", "position")
+    # A copy arrives at the end of its bucket and goes once that is more than the retention ago.
+    free_from = lambda t: next_bucket(t, s.bucket_ms) + F.lit(s.retention_ms)
+    stored = counted_uses(fresh, "key_data", ["upload_ms", "upload_id", "position"], free_from, gcd(s.bucket_ms, s.retention_ms))
+    return purge_keys(base.select(*REBUILT_COLUMNS).unionByName(stored.select(*REBUILT_COLUMNS)), now, s.retention_ms)
+
+
 def store_faults(store: DataFrame, visits: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Faults of stored keys and visits that would reach clients: ``problem``, ``item`` and ``detail``.
 

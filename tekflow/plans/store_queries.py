@@ -12,13 +12,15 @@ from tekflow.functions.timeutil import release_ms
 from tekflow.operators import admission as A
 from tekflow.operators import rules as R
 from tekflow.plans import service as V
-from tekflow.plans.uploads import judged, parsed
+from tekflow.plans.uploads import judged, ledger_of
 from tekflow.sources.managed import ManagedTable
-from tekflow.sources.tables import SCHEMAS, load
-from tekflow.session import run_folder
+from tekflow.sources import uploads as U
+from tekflow.sources.tables import SCHEMAS, load, read_keys
+from tekflow.session import materialize, run_folder
 
 PURGE_NOW_MS = 1_709_251_200_000
 DELAYED_RECEIVED_AT_MS = 1_709_300_000_000
+REBUILD_NOW_MS = 1_709_899_200_000
 
 
 def _service(spark: SparkSession, folder: str, job: str, s: Settings = DEFAULT, **which) -> V.KeyService:
@@ -82,6 +84,17 @@ def backfill_store(spark: SparkSession, folder: str, s: Settings = DEFAULT) -> D
     return svc.store.read().drop("batch_id").select(*V.S.STORE_COLUMNS)
 
 
+def rebuild_store(spark: SparkSession, folder: str, now: int = REBUILD_NOW_MS, s: Settings = DEFAULT) -> DataFrame:
+    """Replay every upload up to ``now`` on top of the given store and ledger, whatever order they landed in."""
+    uploads = load(spark, folder, "upload_requests").filter(F.col("upload_ms") <= now)
+    uploads = materialize(U.parse_uploads(uploads), "parsed-uploads")
+    every = A.judge_uploads(uploads, ledger_of(spark, folder), load(spark, folder, "accepted_tans"), s, forget=True)
+    accepted = A.accepted_uploads(every).filter(~F.col("malformed"))
+    columns = [*R.INGESTED_COLUMNS]
+    kept = R.ingest(accepted, s).select(*columns).unionByName(R.ingest_next_day(accepted, s).select(*columns))
+    return V.S.rebuild(read_keys(load(spark, folder, "exposed_keys"), load(spark, folder, "key_visits")), kept, now, s)
+
+
 def raw_tables(spark: SparkSession, folder: str, s: Settings = DEFAULT) -> tuple[ManagedTable, ManagedTable, ManagedTable]:
     """Managed copies of exposed_keys (by release bucket), key_visits and token_ledger, layout unchanged."""
     root = run_folder(spark, "retention")

@@ -150,10 +150,6 @@ def _b64url_json(part: Column) -> Column:
     return F.when(ok, F.try_to_binary(padded, F.lit("base64")).cast("string"))
 
 
-def _is_object(text: Column) -> Column:
-    return F.json_object_keys(text).isNotNull()
-
-
 def _vtype(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
 
@@ -186,7 +182,7 @@ def extract_claims(uploads: DataFrame, delayed_claim_col: str = "delayed_key_dat
     header = _b64url_json(F.get(parts, 0))
     payload = _b64url_json(F.get(parts, 1))
     df = uploads.withColumns({"_h": header, "_p": payload, "_np": n_parts, "_sig": F.get(parts, 2)})
-    well_formed = (F.col("_np") == 3) & _is_object(F.col("_h")) & _is_object(F.col("_p"))
+    well_formed = (F.col("_np") == 3) & _is_one_object(F.col("_h")) & _is_one_object(F.col("_p"))
     alg = F.get_json_object(F.col("_h"), "$.alg")
     status = (
         F.when(tok.isNull() | (tok == ""), F.lit("missing"))
