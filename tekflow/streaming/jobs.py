@@ -5,11 +5,10 @@
   side outputs and appends no key twice.  Arrival stamps never fall into a
   bucket already published: they are raised to the stream's published
   cursor, which advances with the event time seen so far.
-* ``stream_redeem_tokens``: keyed state per token id
-  (``applyInPandasWithState``) holds the id's recent uses; a use that arrives
-  out of time order re-decides the later uses of its id, and changed
-  decisions are emitted as upserts.  State expires in event time once no
-  use within the lateness bound can still change it.
+* ``stream_redeem_tokens``: keyed state per token id (``transformWithState``)
+  holds the first use of each recent day; a use that arrives out of time order
+  re-decides the later uses of its id, and changed decisions are emitted as upserts.  State expires in
+  event time; uses that come even later are decided from the log, so none is lost.
 * ``stage_keys`` and ``close_buckets``: the stream stages arriving keys by
   release bucket, and a scheduled step publishes every bucket that the clock
   has closed since the stored cursor, also when no key arrives.  The clock is
@@ -21,7 +20,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from tekflow.config import DAY_MS, DEFAULT, Settings
 from tekflow.operators import admission as A
@@ -74,83 +73,125 @@ def stream_ingest(svc: V.KeyService, uploads: DataFrame, tans: DataFrame, checkp
 
 # ---------------------------------------------------------------- token redemption
 
-REDEEM_OUT = "upload_id bigint, jti string, first_use boolean, upload_ms bigint"
-REDEEM_STATE = "ts array<bigint>, ids array<bigint>, sent array<int>, ledger_limit bigint"
-
-
-def _redeem_state_fn(ledger_retention_ms: int, lateness_ms: int):
-    def limit_of(t: int) -> int:
-        return (t // DAY_MS + 1) * DAY_MS + ledger_retention_ms
-
-    def fn(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            ts, ids, sent, ledger_limit = state.get
-            ts, ids, sent = list(ts), list(ids), list(sent)
-        else:
-            ts, ids, sent, ledger_limit = [], [], [], None
-        known = set(ids)
-        for pdf in batches:
-            for t, i, ll in zip(pdf["upload_ms"], pdf["upload_id"], pdf["ledger_limit"]):
-                if not pd.isna(ll):
-                    ledger_limit = int(ll) if ledger_limit is None else max(ledger_limit, int(ll))
-                if int(i) in known:
+REDEEM_LOG = "upload_id bigint, jti string, upload_ms bigint, ledger_limit bigint, first_use boolean"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class TokenMemory(StatefulProcessor):
+    """Decides the uses of one token id, whatever order they come in.
+
+    Memory ends at midnights, so of a day's uses only the first can be a first use, and only that one is kept.  A
+    day's first use that the watermark has passed can't change any more; it only leaves the time from which the id is free.
+    A use behind the watermark is too late to decide here: it comes out undecided.
+    """
+
+    def __init__(self, memory_ms: int):
+        self.memory_ms = memory_ms
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("days", "free bigint, uses array<struct<at: bigint, upload_id: bigint, first: boolean>>")
+
+    def handleInputRows(self, key, rows, timerValues):
+        passed = timerValues.getCurrentWatermarkInMs()
+        free, uses = self.state.get() if self.state.exists() else (0, [])
+        # A day reaches from just after one midnight to the next, as memory does.
+        days = {(u[0] - 1) // DAY_MS: tuple(u) for u in uses}
+        out, limits = {}, {}
+        for frame in rows:
+            for at, upload_id, limit in zip(frame["upload_ms"].tolist(), frame["upload_id"].tolist(), frame["ledger_limit"].tolist()):
+                limits[upload_id] = limit
+                if at < passed:
+                    out[upload_id] = (at, None)
                     continue
-                known.add(int(i))
-                ts.append(int(t))
-                ids.append(int(i))
-                sent.append(-1)
-        order = sorted(range(len(ts)), key=lambda k: (ts[k], ids[k]))
-        ts, ids, sent = [ts[k] for k in order], [ids[k] for k in order], [sent[k] for k in order]
-        remembered = ledger_limit if ledger_limit is not None else -1
-        out = []
-        for k, t in enumerate(ts):
-            first = remembered < t
+                day = (at - 1) // DAY_MS
+                best = days.get(day)
+                if at <= limit or best and best[:2] < (at, upload_id):
+                    out[upload_id] = (at, False)
+                elif not best or best[:2] != (at, upload_id):
+                    if best:
+                        out[best[1]] = (best[0], False)
+                    days[day] = (at, upload_id, None)
+        kept, now_free = [], free
+        for _, (at, upload_id, told) in sorted(days.items()):
+            first = at >= now_free
             if first:
-                remembered = limit_of(t)
-            if sent[k] != int(first):
-                sent[k] = int(first)
-                out.append((ids[k], key[0], first, t))
-        state.update((ts, ids, sent, ledger_limit))
-        state.setTimeoutTimestamp(max(remembered, ts[-1] if ts else 0) + lateness_ms)
-        if out:
-            yield pd.DataFrame(out, columns=["upload_id", "jti", "first_use", "upload_ms"])
-
-    return fn
+                now_free = ((at // DAY_MS + 1) * DAY_MS + self.memory_ms) + 1
+            if first != told:
+                out[upload_id] = (at, first)
+            if at < passed:
+                free = now_free
+            else:
+                kept.append((at, upload_id, first))
+        self.state.update((free, kept))
+        for timer in list(self.handle.listTimers()):
+            self.handle.deleteTimer(timer)
+        self.handle.registerTimer(max(now_free, passed) + 1)
+        yield pd.DataFrame({
+            "upload_id": pd.Series(list(out), dtype="int64"), "jti": key[0], "upload_ms": pd.Series([at for at, _ in out.values()], dtype="int64"),
+            "ledger_limit": pd.Series([limits.get(u, -1) for u in out], dtype="int64"),
+            "first_use": pd.Series([first for _, first in out.values()], dtype="object")})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        self.state.clear()
+        yield pd.DataFrame()
+
+    def close(self) -> None:
+        pass
 
 
 def redemption_uses(uploads: DataFrame, ledger: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """Lifetime-valid, non-fake token uses with the ledger's memory of their id (a stream-static join)."""
+    """Lifetime-valid, non-fake token uses with the end of the ledger's memory of their id, -1 without one (a stream-static join)."""
     claims = A.check_token_lifetime(U.extract_claims(uploads), s)
     uses = claims.filter(F.col("lifetime_ok") & ~F.coalesce(F.col("fake") == "1", F.lit(False)) & F.col("jti").isNotNull())
-    memory = ledger.groupBy(F.col("jti")).agg((F.max("received_at_ms") + F.lit(s.ledger_retention_ms)).alias("ledger_limit"))
-    return uses.select("jti", "upload_ms", "upload_id").join(memory, "jti", "left")
+    memory = ledger.groupBy("jti").agg((F.max("received_at_ms") + F.lit(s.ledger_retention_ms)).alias("_limit"))
+    return uses.join(memory, "jti", "left").select(
+        "jti", "upload_ms", "upload_id", F.coalesce("_limit", F.lit(-1).cast("long")).alias("ledger_limit"))
 
 
 def stream_redeem_tokens(spark: SparkSession, uploads: DataFrame, ledger: DataFrame, out_dir: str, checkpoint: str,
                          lateness_ms: int = 8 * DAY_MS, s: Settings = DEFAULT, trigger: dict | None = None):
-    """Start the redemption stream; decisions go to ``out_dir`` as an upsert log (see ``redemption_result``)."""
+    """Start the redemption stream; decisions go to ``out_dir`` as an upsert log (see ``redemption_result``).
+
+    Uses up to ``lateness_ms`` behind the newest are decided in the stream; the state of an id goes once its memory has
+    ended.  Later uses are logged undecided, and ``redemption_result`` decides them with all other uses of their id.
+    """
     ship_package(spark)
-    uses = redemption_uses(uploads, ledger, s).withColumn("_et", F.timestamp_millis("upload_ms"))
-    decided = uses.withWatermark("_et", f"{lateness_ms // 1000} seconds").groupBy("jti").applyInPandasWithState(
-        _redeem_state_fn(s.ledger_retention_ms, lateness_ms), REDEEM_OUT, REDEEM_STATE, "update",
-        GroupStateTimeout.EventTimeTimeout)
-    log = ManagedTable(spark, out_dir, REDEEM_OUT + ", epoch bigint", ["epoch"])
+    uses = redemption_uses(uploads, ledger, s).withColumn("_at", F.timestamp_millis("upload_ms"))
+    # Without the time column behind the watermark, Spark drops no late row.
+    on_clock = uses.withWatermark("_at", f"{lateness_ms // 1000} seconds").drop("_at")
+    decided = on_clock.groupBy("jti").transformWithStateInPandas(
+        TokenMemory(s.ledger_retention_ms), REDEEM_LOG, "Append", "EventTime")
+    log = _redemption_log(spark, out_dir)
 
     def sink(batch: DataFrame, epoch: int) -> None:
         log.overwrite_partitions(batch.withColumn("epoch", F.lit(int(epoch)).cast("long")))
 
-    w = decided.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
-    return w.trigger(**(trigger or {"availableNow": True})).start()
-
-
-def redemption_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest decision per use from the upsert log."""
-    log = ManagedTable(spark, out_dir, REDEEM_OUT + ", epoch bigint", ["epoch"]).read()
-    latest = log.groupBy("upload_id").agg(F.max(F.struct("epoch", "jti", "first_use")).alias("r"))
-    return latest.select("upload_id", F.col("r.jti").alias("jti"), F.col("r.first_use").alias("first_use"))
+    w = decided.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, ROCKSDB)  # The only store with timers; a query keeps the settings that it starts with.
+    try:
+        return w.trigger(**(trigger or {"availableNow": True})).start()
+    finally:
+        spark.conf.set(provider, before)
+
+
+def _redemption_log(spark: SparkSession, out_dir: str) -> ManagedTable:
+    return ManagedTable(spark, out_dir, REDEEM_LOG + ", epoch bigint", ["epoch"])
+
+
+def redemption_result(spark: SparkSession, out_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """The decision on every use: the latest in the log; ids with a use that came too late are decided anew from all their uses."""
+    log = _redemption_log(spark, out_dir).read()
+    latest = log.groupBy("upload_id", "jti").agg(
+        F.max(F.struct("epoch", "first_use")).alias("r"), F.max("upload_ms").alias("upload_ms"), F.max("ledger_limit").alias("ledger_limit"))
+    late = log.filter("first_use is null").select("jti").distinct()
+    known = log.join(late, "jti", "left_semi").groupBy("jti").agg(
+        (F.max("ledger_limit") - F.lit(s.ledger_retention_ms)).alias("received_at_ms")).filter("received_at_ms >= 0")
+    again = latest.join(late, "jti", "left_semi").select("upload_id", "jti", "upload_ms", F.lit("0").alias("fake"))
+    again = A.redeem_over_time(again, known, F.lit(True), s).select("upload_id", "jti", F.col("redeemed").alias("first_use"))
+    return latest.join(late, "jti", "left_anti").select("upload_id", "jti", F.col("r.first_use").alias("first_use")).unionByName(again)
 
 
 # ---------------------------------------------------------------- publication

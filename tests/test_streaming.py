@@ -75,6 +75,33 @@ def test_stream_redeem_out_of_order_equals_event_time_order(spark):
     assert sum(got.values()) == 5  # six ids, one already in the ledger
 
 
+def test_no_token_use_is_lost_however_late(spark):
+    """Uses of three ids over two months in random order, some landed twice, and a restart half way."""
+    import random
+
+    random.seed(8)
+    times = [D + HOUR + random.randrange(60 * 24) * HOUR for _ in range(60)] + [D + 50 * 24 * HOUR, D + HOUR]
+    rows = [upload_row(u, at, "v1", token(at, jti=f"jti-{u % 3}"), "{}") for u, at in enumerate(times)]
+    order = list(range(len(rows)))
+    random.shuffle(order)
+    src, out = tempfile.mkdtemp(prefix="uploads-"), tempfile.mkdtemp(prefix="redeem-")
+    ledger = spark.createDataFrame([("jti-1", D + 5 * HOUR)], "jti string, received_at_ms bigint")
+
+    def run():
+        stream = spark.readStream.schema(uploads_df(spark, rows).schema).option("recursiveFileLookup", "true") \
+            .option("maxFilesPerTrigger", 1).parquet(src)
+        J.stream_redeem_tokens(spark, stream, ledger, os.path.join(out, "log"), os.path.join(out, "ck")).awaitTermination()
+
+    _write_parts(spark, rows, src, [order[:20], order[15:40]])
+    run()
+    _write_parts(spark, rows, src, [[], [], order[40:], order[:5]])
+    run()
+    got = {r.upload_id: r.first_use for r in J.redemption_result(spark, os.path.join(out, "log")).collect()}
+    checked = A.check_token_lifetime(U.extract_claims(uploads_df(spark, rows)))
+    want = {r.upload_id: r.redeemed for r in A.redeem_over_time(checked, ledger, F.col("lifetime_ok")).collect()}
+    assert got == want and len(got) == len(rows)
+
+
 def test_table_kept_as_a_folder_publishes_every_due_key(spark, sf0001, tmp_path):
     """Each file is a micro-batch: keys of a bucket that an earlier batch closed must still come out."""
     from tekflow.functions.signing import Signer
