@@ -51,10 +51,14 @@ def stamp(keys: DataFrame, s: Settings = DEFAULT, received_at: int | None = None
     ).withColumn("release_ms", release_ms("expiry_ms", "received_at_ms", s.bucket_ms))
 
 
-def new_keys(candidates: DataFrame, store: DataFrame) -> DataFrame:
-    """Earliest copy of each candidate key text that the store does not hold yet."""
-    first = first_arrival(candidates, "key_data", ["upload_ms", "upload_id", "position"])
-    return first.join(store.select("key_data"), "key_data", "left_anti")
+def not_stored(rows: DataFrame, store: DataFrame, key: str = "key_data") -> DataFrame:
+    """The rows whose ``key`` the store does not hold yet.
+
+    The store is first reduced to the keys that the rows share.  Where the rows are a small written table, Spark checks its size and
+    sends their keys to the store's scan, so the store isn't shuffled.
+    """
+    known = store.select(key).join(rows.select(key).distinct(), key, "left_semi")
+    return rows.join(known, key, "left_anti")
 
 
 def assign_seq(fresh: DataFrame, base: int) -> DataFrame:

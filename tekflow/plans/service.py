@@ -9,8 +9,8 @@ them follow one pattern so that a rerun after a failure is harmless:
   rerun overwrites rather than duplicates;
 * new store rows are materialized before they are appended, and the anti
   join against the whole store makes a rerun append nothing;
-* rewrites (purges) produce a new table version that readers switch to
-  only once it is committed.
+* a purge announces its time before it starts, so that batches already ignore what it will drop,
+  and replaces only the partitions that hold such rows.
 """
 
 from __future__ import annotations
@@ -18,16 +18,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tekflow.config import DAY_MS, DEFAULT, Settings
+from tekflow.config import DAY_MS, DEFAULT, HOUR_MS, Settings
 from tekflow.functions.ordering import number_rows
 from tekflow.functions.timeutil import floor_to
 from tekflow.operators import admission as A
 from tekflow.operators import rules as R
 from tekflow.operators import store as S
 from tekflow.sources import uploads as U
-from tekflow.sources.managed import ManagedTable
+from tekflow.sources.managed import ManagedTable, Purge
 from tekflow.sources.tables import SCHEMAS, load
-from tekflow.session import run_folder
+from tekflow.session import materialize, run_folder
 
 STORE_SCHEMA = (
     "seq bigint, key_data string, rolling_start_number int, rolling_period int, transmission_risk_level int, "
@@ -45,6 +45,7 @@ GRANT_SCHEMA = (
     "upload_id bigint, jti string, sub string, scope string, delayed_key_date int, fake string, iat_s bigint, "
     "exp_s bigint, batch_id bigint"
 )
+PURGE_SCHEMA = "now_ms bigint, ended boolean"
 QUARANTINE_SCHEMA = SCHEMAS["upload_requests"] + ", batch_id bigint"
 
 DEVICE_COLUMNS = ["exposed_id", "device_name", "key_data", "rolling_start_number", "rolling_period",
@@ -57,33 +58,38 @@ class KeyService:
     def __init__(self, spark: SparkSession, root: str, s: Settings = DEFAULT):
         self.spark, self.root, self.s = spark, root.rstrip("/"), s
 
-        def t(name: str, schema: str, parts: list[str] | None = None) -> ManagedTable:
+        def t(name: str, schema: str, parts: str | None = None) -> ManagedTable:
             return ManagedTable(spark, f"{self.root}/{name}", schema, parts)
 
-        self.store = t("keys", STORE_SCHEMA, ["release_ms"])
-        self.visited = t("visited", VISITED_SCHEMA, ["batch_id"])
-        self.ledger = t("ledger", LEDGER_SCHEMA, ["batch_id"])
-        self.device = t("device_keys", DEVICE_SCHEMA, ["batch_id"])
-        self.outcomes = t("outcomes", OUTCOME_SCHEMA, ["batch_id"])
-        self.grants = t("grants", GRANT_SCHEMA, ["batch_id"])
-        self.quarantine = t("quarantine", QUARANTINE_SCHEMA, ["batch_id"])
+        self.store = t("keys", STORE_SCHEMA, "release_ms")
+        self.visited = t("visited", VISITED_SCHEMA, "batch_id")
+        self.ledger = t("ledger", LEDGER_SCHEMA, "batch_id")
+        self.device = t("device_keys", DEVICE_SCHEMA, "batch_id")
+        self.outcomes = t("outcomes", OUTCOME_SCHEMA, "batch_id")
+        self.grants = t("grants", GRANT_SCHEMA, "batch_id")
+        self.quarantine = t("quarantine", QUARANTINE_SCHEMA, "batch_id")
+        self.purges = t("purges", PURGE_SCHEMA)
         # Read-only snapshots that the managed store and bridge extend (see ``use_base_store``).
         self.base_store: DataFrame | None = None
         self.base_visited: DataFrame | None = None
 
     def store_rows(self) -> DataFrame:
-        """Every stored key: the read-only base (if any) plus the managed table."""
+        """Every stored key: the read-only base (if any) plus the managed table, without what a purge under way will drop."""
         own = self.store.read()
-        return own if self.base_store is None else self.base_store.unionByName(own)
+        rows = own if self.base_store is None else self.base_store.unionByName(own)
+        return rows if self._purged_at() is None else S.purge_keys(rows, self._purged_at(), self.s.retention_ms)
 
-    def scratch(self, name: str) -> str:
-        return run_folder(self.spark, name)
+    def ledger_rows(self) -> DataFrame:
+        """Every spent token id, without those that a purge under way will forget."""
+        now = self._purged_at()
+        return self.ledger.read() if now is None else S.purge_tokens(self.ledger.read(), now, self.s.ledger_retention_ms)
+
+    def _purged_at(self) -> int | None:
+        return self.purges.read().agg(F.max("now_ms")).first()[0]
 
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once under the shared folder and read it back, cutting its lineage."""
-        path = self.scratch(name)
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return materialize(df, name)
 
 
 def new_service(spark: SparkSession, job: str, s: Settings = DEFAULT) -> KeyService:
@@ -203,7 +209,8 @@ def insert_new_keys(svc: KeyService, candidates: DataFrame, batch_id: int, recei
     """
     s = svc.s
     store = svc.store_rows()
-    fresh = S.new_keys(candidates, store)
+    first = svc.materialize(S.first_arrival(candidates, "key_data", ["upload_ms", "upload_id", "position"]), "candidates")
+    fresh = S.not_stored(first, store)
     fresh = S.stamp(fresh, s, received_at, min_received)
     fresh = S.assign_seq(fresh, _max_seq(store, "seq"))
     rows = fresh.select(*S.STORE_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"))
@@ -224,7 +231,8 @@ def write_visited(svc: KeyService, batch_id: int) -> DataFrame:
 def insert_device_keys(svc: KeyService, candidates: DataFrame, batch_id: int) -> DataFrame:
     """Append new device keys (arrival = upload time, unrounded); return the appended rows."""
     store = svc.device.read()
-    fresh = S.new_keys(candidates, store)
+    first = svc.materialize(S.first_arrival(candidates, "key_data", ["upload_ms", "upload_id", "position"]), "candidates")
+    fresh = S.not_stored(first, store)
     fresh = S.assign_seq(fresh, _max_seq(store, "exposed_id")).withColumnRenamed("seq", "exposed_id")
     rows = fresh.select(
         "exposed_id", "device_name", "key_data", F.col("rolling_start_number").cast("long").alias("rolling_start_number"),
@@ -244,7 +252,7 @@ def _judge_batch(svc: KeyService, raw: DataFrame, tans: DataFrame | None, batch_
     parsed = svc.materialize(U.parse_uploads(raw), "parsed")
     tan_table = tans if tans is not None else svc.spark.createDataFrame([], "tan string")
     settings = s if tans is not None else s.with_(tan_check=False)
-    judged = svc.materialize(A.judge_uploads(parsed, svc.ledger.read(), tan_table, settings, batch_id), "judged")
+    judged = svc.materialize(A.judge_uploads(parsed, svc.ledger_rows(), tan_table, settings, batch_id), "judged")
     svc.quarantine.overwrite_partitions(
         raw.join(judged.filter("malformed").select("upload_id"), "upload_id", "left_semi").dropDuplicates(["upload_id"])
         .withColumn("batch_id", F.lit(batch_id).cast("long")))
@@ -286,35 +294,65 @@ def admit_device_batch(svc: KeyService, raw: DataFrame, batch_id: int | None = N
 # ---------------------------------------------------------------- retention
 
 
+PURGE_TABLES = ("exposed_keys", "key_visits", "token_ledger")
+# An unfinished purge that started longer ago has failed.
+PURGE_LEASE_MS = HOUR_MS // 2
+
+
+def prepare_purge(keys: ManagedTable, visits: ManagedTable, ledger: ManagedTable, now: int, key_col: str,
+                  s: Settings = DEFAULT) -> list[Purge]:
+    """Write what stays of the partitions that hold old keys, bridge rows of keys no longer stored, or old token ids."""
+    return [
+        keys.prepare_purge(lambda rows: S.purge_keys(rows, now, s.retention_ms)),
+        # Keys are read after the list of bridge rows, so those of a batch that is just being stored have their key.
+        visits.prepare_purge(lambda rows: S.cascade_visited(rows, S.purge_keys(keys.read(), now, s.retention_ms), key_col)),
+        ledger.prepare_purge(lambda rows: S.purge_tokens(rows, now, s.ledger_retention_ms)),
+    ]
+
+
 def purge_retention(keys: ManagedTable, visits: ManagedTable, ledger: ManagedTable, now: int, key_col: str,
                     s: Settings = DEFAULT) -> DataFrame:
     """Drop old keys, bridge rows of keys no longer stored, and old token ids.
 
-    Returns one row per table with removed and remaining counts.  Each table
-    is rewritten as a new version holding only survivors, so emptied
-    partitions vanish and readers never see a half-purged table; the
-    survivors are materialized first, so the three rewrites are quick
-    renames of finished data.
+    Returns one row per table with removed and remaining counts.  Only partitions with rows to drop are
+    written anew, emptied ones vanish, and rows appended meanwhile stay.
     """
-    spark = keys.spark
-    tables = (("exposed_keys", keys), ("key_visits", visits), ("token_ledger", ledger))
-    before = {name: t.read().count() for name, t in tables}
-    run = KeyService(spark, run_folder(spark, "purge"), s)
-    kept_keys = run.materialize(S.purge_keys(keys.read(), now, s.retention_ms), "keys")
-    kept_visits = run.materialize(S.cascade_visited(visits.read(), kept_keys, key_col), "visits")
-    kept_ledger = run.materialize(S.purge_tokens(ledger.read(), now, s.ledger_retention_ms), "ledger")
-    keys.rewrite(kept_keys)
-    visits.rewrite(kept_visits)
-    ledger.rewrite(kept_ledger)
-    after = {"exposed_keys": kept_keys.count(), "key_visits": kept_visits.count(), "token_ledger": kept_ledger.count()}
-    rows = [(k, before[k] - after[k], after[k]) for k, _ in tables]
+    purges = prepare_purge(keys, visits, ledger, now, key_col, s)
+    for purge in purges:
+        purge.finish()
+    return purge_report(keys.spark, purges)
+
+
+def purge_report(spark: SparkSession, purges: list[Purge]) -> DataFrame:
+    rows = [(name, purge.removed, purge.remaining) for name, purge in zip(PURGE_TABLES, purges)]
     return spark.createDataFrame(rows, "table_name string, removed bigint, remaining bigint")
 
 
-def purge_service(svc: KeyService, now: int) -> DataFrame:
-    """The hourly retention job over a service's store, bridge and ledger."""
+def start_purge(svc: KeyService, now: int) -> list[Purge] | None:
+    """Begin the hourly retention job of a service; None, and nothing done, while another one is under way.
+
+    From here on, batches take keys and token ids past retention as gone.  ``finish_purge`` ends the job.
+    """
+    started = svc.purges.read().groupBy("now_ms").agg(F.max("ended").alias("ended"))
+    if not started.filter(~F.col("ended") & (F.col("now_ms") > now - PURGE_LEASE_MS)).isEmpty():
+        return None
     if svc.base_store is not None:
-        svc.store.rewrite(svc.materialize(svc.store_rows(), "unbased-store"))
-        svc.visited.rewrite(svc.materialize(svc.base_visited.unionByName(svc.visited.read()), "unbased-visited"))
+        svc.store.append(svc.base_store)
+        svc.visited.append(svc.base_visited)
         svc.base_store = svc.base_visited = None
-    return purge_retention(svc.store, svc.visited, svc.ledger, now, "seq", svc.s)
+    svc.purges.append(svc.spark.createDataFrame([(now, False)], PURGE_SCHEMA))
+    return prepare_purge(svc.store, svc.visited, svc.ledger, now, "seq", svc.s)
+
+
+def finish_purge(svc: KeyService, now: int, purges: list[Purge]) -> None:
+    for purge in purges:
+        purge.finish()
+    svc.purges.append(svc.spark.createDataFrame([(now, True)], PURGE_SCHEMA))
+
+
+def purge_service(svc: KeyService, now: int) -> DataFrame:
+    """The hourly retention job over a service's store, bridge and ledger; an empty report while another one is under way."""
+    purges = start_purge(svc, now)
+    if purges is not None:
+        finish_purge(svc, now, purges)
+    return purge_report(svc.spark, purges or [])

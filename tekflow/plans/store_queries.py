@@ -98,7 +98,7 @@ def rebuild_store(spark: SparkSession, folder: str, now: int = REBUILD_NOW_MS, s
 def raw_tables(spark: SparkSession, folder: str, s: Settings = DEFAULT) -> tuple[ManagedTable, ManagedTable, ManagedTable]:
     """Managed copies of exposed_keys (by release bucket), key_visits and token_ledger, layout unchanged."""
     root = run_folder(spark, "retention")
-    keys = ManagedTable(spark, f"{root}/exposed_keys", SCHEMAS["exposed_keys"] + ", release_ms bigint", ["release_ms"])
+    keys = ManagedTable(spark, f"{root}/exposed_keys", SCHEMAS["exposed_keys"] + ", release_ms bigint", "release_ms")
     visits = ManagedTable(spark, f"{root}/key_visits", SCHEMAS["key_visits"])
     ledger = ManagedTable(spark, f"{root}/token_ledger", SCHEMAS["token_ledger"])
     keys.rewrite(load(spark, folder, "exposed_keys").withColumn(
@@ -123,21 +123,27 @@ def purge_keys(spark: SparkSession, folder: str, now: int = PURGE_NOW_MS, s: Set
 def purge_tokens(spark: SparkSession, folder: str, now: int = PURGE_NOW_MS, s: Settings = DEFAULT) -> DataFrame:
     ledger = ManagedTable(spark, f"{run_folder(spark, 'purge-tokens')}/token_ledger", SCHEMAS["token_ledger"])
     ledger.rewrite(load(spark, folder, "token_ledger"))
-    kept = V.KeyService(spark, run_folder(spark, "purge-tokens"), s).materialize(
-        V.S.purge_tokens(ledger.read(), now, s.ledger_retention_ms), "ledger")
-    ledger.rewrite(kept)
+    ledger.prepare_purge(lambda rows: V.S.purge_tokens(rows, now, s.ledger_retention_ms)).finish()
     return ledger.read()
 
 
 def cascade_visited(spark: SparkSession, folder: str) -> DataFrame:
     visits = ManagedTable(spark, f"{run_folder(spark, 'cascade-visited')}/key_visits", SCHEMAS["key_visits"])
     visits.rewrite(load(spark, folder, "key_visits"))
-    kept = V.KeyService(spark, run_folder(spark, "cascade-visited"), DEFAULT).materialize(
-        V.S.cascade_visited(visits.read(), load(spark, folder, "exposed_keys")), "visits")
-    visits.rewrite(kept)
+    visits.prepare_purge(lambda rows: V.S.cascade_visited(rows, load(spark, folder, "exposed_keys"))).finish()
     return visits.read()
 
 
+def purge_during_ingest(spark: SparkSession, folder: str, now: int = PURGE_NOW_MS, s: Settings = DEFAULT) -> DataFrame:
+    """Store an upload batch while the retention purge is under way: every key stored in the end, and whether the batch brought it."""
+    svc = _service(spark, folder, "purge-during-ingest", s, device=False)
+    purges = V.start_purge(svc, now)
+    V.admit_upload_batch(svc, load(spark, folder, "upload_requests"), load(spark, folder, "accepted_tans"))
+    V.finish_purge(svc, now, purges)
+    return svc.store_rows().select("key_data", F.col("batch_id").isNotNull().alias("appended"), "rolling_start_number",
+                                   "rolling_period", "received_at_ms", "expiry_ms")
+
+
 def redeem_tokens(spark: SparkSession, folder: str, s: Settings = DEFAULT, batch_id: int = 1) -> DataFrame:
     """Redeem every lifetime-valid token of the table; spent ids are appended to a managed ledger."""
     from tekflow.plans.uploads import redeem_tokens_result

@@ -57,9 +57,12 @@ CURSOR_SCHEMA = "epoch bigint, cursor_ms bigint"
 def stream_ingest(svc: V.KeyService, uploads: DataFrame, tans: DataFrame, checkpoint: str,
                   trigger: dict | None = None):
     """Start continuous ingest of ``uploads`` (a stream) into ``svc``; returns the running query."""
-    cursor_t = ManagedTable(svc.spark, f"{svc.root}/published_cursor", CURSOR_SCHEMA, ["epoch"])
+    cursor_t = ManagedTable(svc.spark, f"{svc.root}/published_cursor", CURSOR_SCHEMA, "epoch")
 
     def run(batch: DataFrame, epoch: int) -> None:
+        # An upload that landed before has its outcome already; what this batch itself left in a failed run doesn't count.
+        before = svc.outcomes.read().filter(F.col("batch_id") != F.lit(epoch))
+        batch = materialize(V.S.not_stored(batch, before, "upload_id"), "micro-batch")
         prior = cursor_t.read().filter(F.col("epoch") < F.lit(epoch)).agg(F.max("cursor_ms")).first()[0]
         V.admit_upload_batch(svc, batch, tans, batch_id=int(epoch), min_received=prior)
         seen = batch.agg(F.max("upload_ms")).first()[0]
@@ -178,7 +181,7 @@ def stream_redeem_tokens(spark: SparkSession, uploads: DataFrame, ledger: DataFr
 
 
 def _redemption_log(spark: SparkSession, out_dir: str) -> ManagedTable:
-    return ManagedTable(spark, out_dir, REDEEM_LOG + ", epoch bigint", ["epoch"])
+    return ManagedTable(spark, out_dir, REDEEM_LOG + ", epoch bigint", "epoch")
 
 
 def redemption_result(spark: SparkSession, out_dir: str, s: Settings = DEFAULT) -> DataFrame:
@@ -203,7 +206,7 @@ STAGED_SCHEMA = SCHEMAS["exposed_keys"] + ", release_ms bigint"
 def stage_keys(spark: SparkSession, keys: DataFrame, root: str, checkpoint: str, s: Settings = DEFAULT,
                trigger: dict | None = None):
     """Start staging a stream of stored keys by release bucket under ``root``; ``close_buckets`` publishes them."""
-    staged = ManagedTable(spark, f"{root}/staged", STAGED_SCHEMA, ["release_ms"])
+    staged = ManagedTable(spark, f"{root}/staged", STAGED_SCHEMA, "release_ms")
 
     def run(batch: DataFrame, epoch: int) -> None:
         staged.append(R.with_release(batch, s))
@@ -220,9 +223,9 @@ def close_buckets(spark: SparkSession, root: str, now: int, signer, salt: str, s
     repeated whole; once the cursor stands at a bucket, further runs for it do nothing.
     """
     ship_package(spark)
-    staged = ManagedTable(spark, f"{root}/staged", STAGED_SCHEMA, ["release_ms"])
-    published = ManagedTable(spark, f"{root}/published", PUBLISHED_SCHEMA + ", epoch bigint", ["epoch"])
-    cursor_t = ManagedTable(spark, f"{root}/cursor", CURSOR_SCHEMA, ["epoch"])
+    staged = ManagedTable(spark, f"{root}/staged", STAGED_SCHEMA, "release_ms")
+    published = ManagedTable(spark, f"{root}/published", PUBLISHED_SCHEMA + ", epoch bigint", "epoch")
+    cursor_t = ManagedTable(spark, f"{root}/cursor", CURSOR_SCHEMA, "epoch")
     until = now - now % s.bucket_ms
     cursor = cursor_t.read().agg(F.max("cursor_ms")).first()[0]
     if cursor is not None and cursor >= until:
@@ -244,5 +247,5 @@ def close_buckets(spark: SparkSession, root: str, now: int, signer, salt: str, s
 
 
 def published_keys(spark: SparkSession, root: str) -> DataFrame:
-    t = ManagedTable(spark, f"{root}/published", PUBLISHED_SCHEMA + ", epoch bigint", ["epoch"])
+    t = ManagedTable(spark, f"{root}/published", PUBLISHED_SCHEMA + ", epoch bigint", "epoch")
     return t.read().select("release_ms", "exposed_id", "key_data").dropDuplicates(["exposed_id"])

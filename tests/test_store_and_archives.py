@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from builders import D, HOUR, body, day_of, key, padded_keys, token, upload_row, uploads_df
+from builders import D, DAY, HOUR, body, day_of, key, key_text, padded_keys, token, upload_row, uploads_df
 from tekflow.functions import proto
 from tekflow.functions.signing import Signer
 from tekflow.operators import archive as X
@@ -148,6 +148,53 @@ def test_purge_over_a_base_store(spark, sf0001):
     assert again == {"exposed_keys": 0, "key_visits": 0, "token_ledger": 0}
 
 
+def test_a_batch_and_a_purge_at_the_same_time(spark):
+    """Keys and token ids that the purge frees count anew for a batch stored before it ends; nothing of the batch is lost."""
+    svc = V.new_service(spark, "test-purge-meanwhile")
+    raw, tans = _batch(spark)
+    V.admit_upload_batch(svc, raw, tans, batch_id=1)
+    fresh = V.admit_upload_batch(svc, uploads_df(spark, [_upload_at(20, D + 14 * DAY, "young", [10, 11, 12])]), tans, batch_id=2)
+    now = D + 15 * DAY
+    purges = V.start_purge(svc, now)
+    assert V.start_purge(svc, now + 60_000) is None and V.purge_service(svc, now).isEmpty()
+    assert svc.store_rows().count() == fresh.count() == 3
+    # An old token id and old key texts come back, made up for the test, with one text that is still stored.
+    again = V.admit_upload_batch(svc, uploads_df(spark, [_upload_at(21, now, "id-0", [0, 1, 12, 300])]), tans, batch_id=3)
+    assert sorted(r.key_data for r in again.collect()) == sorted(map(key_text, (0, 1, 300)))
+    V.finish_purge(svc, now, purges)
+    rows = svc.store.read().groupBy("batch_id").count().collect()
+    assert {r["batch_id"]: r["count"] for r in rows} == {2: 3, 3: 3}
+    assert {r.batch_id for r in svc.visited.read().select("batch_id").distinct().collect()} == {2, 3}
+    assert sorted(r.jti for r in svc.ledger.read().collect()) == ["id-0", "young"]
+    assert {r.removed for r in V.purge_service(svc, now).collect()} == {0}
+
+
+def _upload_at(upload_id, at, jti, numbers):
+    keys = [key(n, day_of(at) - 1) for n in numbers]
+    return upload_row(upload_id, at, "v1", token(at, jti=jti), body(padded_keys(keys, day_of(at) - 1), day_of(at) * 144))
+
+
+def test_purge_leaves_other_partitions_and_a_late_one_gives_up(spark, tmp_path):
+    table = V.ManagedTable(spark, str(tmp_path / "t"), "n bigint, part bigint", "part")
+    table.rewrite(spark.range(100).selectExpr("id as n", "id div 25 as part"))
+    files = lambda: set(table._newest()[1])
+    before = files()
+    first, second = (table.prepare_purge(lambda rows: rows.filter("n >= 30")) for _ in range(2))
+    table.append(spark.createDataFrame([(7, None)], "n bigint, part bigint"))
+    assert (first.removed, first.remaining) == (30, 70) and first.finish() and not second.finish()
+    assert len(before & files()) == 2 and sorted(r.n for r in table.read().collect()) == [7, *range(30, 100)]
+
+
+def test_small_inserts_do_not_shuffle_the_store(spark, sf0001, tmp_path):
+    store = load(spark, sf0001, "exposed_keys")
+    store.limit(5).select("key_data").union(spark.createDataFrame([("new",)], "key_data string")).write.parquet(str(tmp_path / "few"))
+    fresh = V.S.not_stored(spark.read.parquet(str(tmp_path / "few")), store)
+    assert [r.key_data for r in fresh.collect()] == ["new"]
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    final = plan[: plan.index("Initial Plan")] if "Initial Plan" in plan else plan
+    assert "BroadcastHashJoin" in final and "SortMergeJoin" not in final
+
+
 def test_damaged_archive_gives_a_row_and_never_stops_the_job():
     from tekflow.functions.signing import Signer
     from tekflow.sources.archives import decode_archive

@@ -57,6 +57,17 @@ def test_stream_ingest_restart_equals_batch(spark):
     assert streamed.select("key_data").distinct().count() == streamed.count()
 
 
+def test_an_upload_landed_again_keeps_its_outcome(spark):
+    rows = _rows()
+    tans = spark.createDataFrame([("TAN000000001", 0)], "tan string, issued_ms bigint")
+    src, svc = tempfile.mkdtemp(prefix="uploads-"), V.new_service(spark, "test-landed-again")
+    _write_parts(spark, rows, src, [[0, 1], [2, 0], [1]])
+    stream = spark.readStream.schema(uploads_df(spark, rows).schema).option("recursiveFileLookup", "true") \
+        .option("maxFilesPerTrigger", 1).parquet(src)
+    J.stream_ingest(svc, stream, tans, os.path.join(svc.root, "_ck")).awaitTermination()
+    assert sorted((r.upload_id, r.status) for r in svc.outcomes.read().collect()) == [(0, 200), (1, 200), (2, 200)]
+
+
 def test_stream_redeem_out_of_order_equals_event_time_order(spark):
     rows = _rows()
     src = tempfile.mkdtemp(prefix="uploads-")
