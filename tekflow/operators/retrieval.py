@@ -172,14 +172,16 @@ _ANSWER_SCHEMA = "request_id bigint, _chunk int, since_ms bigint, next_cursor_ms
 _BATCH_ENTRIES = 8_000_000
 
 
-def _answer_window(keys, reqs):
-    """Per request of one window (and key chunk): its matching key texts, newest first.
+def _answer_windows(keys, reqs):
+    """Per request of one day (and key chunk): the matching key texts in its window, newest first.
 
-    ``keys`` has exposed_id, key_data, o (trimmed origin), v (trimmed
-    visits); ``reqs`` has request_id, _chunk, _o and _v (cleaned filter
-    lists, null for no filter).  Masks are vectorized Arrow/numpy work; the
+    ``keys`` has exposed_id, release_ms, key_data, o (trimmed origin), v (trimmed
+    visits); ``reqs`` has request_id, _chunk, the window's _rs and _rn, and _o and _v (cleaned filter
+    lists, null for no filter).  Masks are vectorized Arrow/numpy work, shared by requests that ask alike; the
     lists are built with ``take`` and list offsets, never element by element.
     """
+    from functools import lru_cache
+
     import numpy as np
     import pyarrow as pa
     import pyarrow.compute as pc
@@ -188,79 +190,78 @@ def _answer_window(keys, reqs):
                             ("next_cursor_ms", pa.int64()), ("expires_ms", pa.int64()), ("_keys", pa.list_(pa.string()))])
     if reqs.num_rows == 0:
         return out_schema.empty_table()
-    if keys.num_rows:
-        keys = keys.take(pc.sort_indices(keys, sort_keys=[("exposed_id", "descending")]))
+    keys = keys.take(pc.sort_indices(keys, sort_keys=[("exposed_id", "descending")]))
+    reqs = reqs.sort_by([("_rs", "ascending"), ("_rn", "ascending")])
     n = keys.num_rows
-    kd = keys.column("key_data").combine_chunks()
-    origin = keys.column("o").combine_chunks()
-    visits = keys.column("v").combine_chunks()
-    flat = pc.list_flatten(visits)
-    parents = pc.list_parent_indices(visits).to_numpy()
+    kd, origin, visits = (keys.column(c).combine_chunks() for c in ("key_data", "o", "v"))
+    release = keys.column("release_ms").to_numpy()
+    flat, parents = pc.list_flatten(visits), pc.list_parent_indices(visits).to_numpy()
+    is_in = lambda values, wanted: pc.fill_null(pc.is_in(values, value_set=pa.array(wanted, pa.string())), False).to_numpy(
+        zero_copy_only=False)
+
+    @lru_cache(8)
+    def in_window(since, until):
+        return (release > since) & (release <= until)
+
+    @lru_cache(64)
+    def from_origin(wanted):
+        return is_in(origin, wanted)
+
+    @lru_cache(64)
+    def visited_some(wanted):
+        return np.bincount(parents[is_in(flat, wanted)], minlength=n).astype(bool)
+
     batches, sel, offsets, rows = [], [], [0], []
 
     def flush():
-        values = kd.take(pa.array(np.concatenate(sel) if sel else np.array([], dtype=np.int64)))
-        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
-        cols = list(zip(*rows)) if rows else [[]] * 5
-        batches.append(pa.record_batch(
-            [pa.array(cols[0], pa.int64()), pa.array(cols[1], pa.int32()), pa.array(cols[2], pa.int64()),
-             pa.array(cols[3], pa.int64()), pa.array(cols[4], pa.int64()), lists], schema=out_schema))
-
-    o_col, v_col = reqs.column("_o").to_pylist(), reqs.column("_v").to_pylist()
-    meta = zip(reqs.column("request_id").to_pylist(), reqs.column("_chunk").to_pylist(),
-               reqs.column("_rs").to_pylist(), reqs.column("_rn").to_pylist(), reqs.column("expires_ms").to_pylist())
-    for (rid, ch, since, nxt, exp), o_req, v_req in zip(meta, o_col, v_col):
-        mask = np.ones(n, dtype=bool)
-        if o_req is not None:
-            mask &= pc.fill_null(pc.is_in(origin, value_set=pa.array(o_req, pa.string())), False).to_numpy(
-                zero_copy_only=False)
-        if v_req is not None:
-            hit = pc.fill_null(pc.is_in(flat, value_set=pa.array(v_req, pa.string())), False).to_numpy(zero_copy_only=False)
-            mask &= np.bincount(parents[hit], minlength=n).astype(bool) if n else mask
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), kd.take(pa.array(np.concatenate(sel))))
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows), out_schema.types)]
+        batches.append(pa.record_batch([*columns, lists], schema=out_schema))
+
+    columns = [reqs.column(c).to_pylist() for c in ("request_id", "_chunk", "_rs", "_rn", "expires_ms", "_o", "_v")]
+    for rid, chunk, since, until, expires, origins, visited in zip(*columns):
+        mask = in_window(since, until)
+        if origins is not None:
+            mask = mask & from_origin(tuple(origins))
+        if visited is not None:
+            mask = mask & visited_some(tuple(visited))
         chosen = np.nonzero(mask)[0]
         if offsets[-1] + len(chosen) > _BATCH_ENTRIES and rows:
             flush()
             sel, offsets, rows = [], [0], []
         sel.append(chosen)
         offsets.append(offsets[-1] + len(chosen))
-        rows.append((rid, ch, since, nxt, exp))
+        rows.append((rid, chunk, since, until, expires))
     flush()
     return pa.Table.from_batches(batches, schema=out_schema)
 
 
 def serve_requests(keys: DataFrame, visited: DataFrame, requests: DataFrame, s: Settings = DEFAULT,
-                   max_keys_per_task: int = 2_000_000, max_requests_per_task: int = 2_000) -> DataFrame:
+                   max_keys_per_task: int = 2_000_000, max_requests_per_task: int = 500) -> DataFrame:
     """Answer a table of incremental download requests.
 
     ``keys`` is the store (exposed_id, key_data, country_origin, expiry_ms,
     received_at_ms); ``visited`` the bridge (exposed_id, country).
 
-    Many requests share a window (cursor and current bucket), so keys are
-    matched to windows, not to requests: each distinct window is expanded
-    into its release buckets (at most retention / bucket + 1) and joined to
-    the keys on ``release_ms``.  The window's keys are then cogrouped with the
-    window's requests, and one Arrow task filters them per request by
-    country.  Per-request key rows are never shuffled.  When the store is
-    larger than ``max_keys_per_task``, each window's keys are split into
+    A request's window ends at its current bucket and reaches back at most the retention.  All windows that
+    end on one day lie in one block of retention plus a day, so each key is sent to the blocks of
+    at most that many days, however many different windows are asked for.  A block's keys are cogrouped with
+    the day's requests, and one Arrow task cuts out each window and filters it
+    by country.  Per-request key rows are never shuffled.  When the store is
+    larger than ``max_keys_per_task``, each block's keys are split into
     exposed-id ranges (the requests are replicated per range) and the ranges'
-    lists are concatenated newest first.  A window asked for by more than
-    ``max_requests_per_task`` requests has its requests salted over several
-    tasks (its keys are replicated once per salt), so a crowded window does
-    not pile all its answers into one task.
+    lists are concatenated newest first.  The requests of a day are dealt to tasks of about
+    ``max_requests_per_task`` (its keys are replicated once per task).
     """
     ship_package(keys.sparkSession)
     resolved = resolve_cursor_requests(requests, s)
     valid = resolved.filter(F.col("status") == 200)
-    windows = valid.groupBy(F.col("since_ms").alias("_ws"), F.col("next_cursor_ms").alias("_wn")).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(max_requests_per_task)).cast("int").alias("_ns"))
-    first = F.col("_ws") + F.lit(s.bucket_ms)
-    buckets = windows.select(
-        "_ws", "_wn", "_ns",
-        F.explode(
-            F.when(first <= F.col("_wn"), F.sequence(first, F.col("_wn"), F.lit(s.bucket_ms)))
-            .otherwise(F.array().cast("array<bigint>"))
-        ).alias("release_ms"),
-    )
+    # A window holds releases after its start up to its end, so a day here starts just after midnight.
+    day = lambda ms: F.floor((ms - F.lit(1)) / F.lit(DAY_MS)).cast("long")
+    valid = valid.withColumn("_day", day(F.col("next_cursor_ms")))
+    days = valid.groupBy("_day").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(max_requests_per_task)).cast("int").alias("_ns"),
+        F.min("since_ms").alias("_from"), F.max("next_cursor_ms").alias("_to"))
     key_visits = visited.groupBy("exposed_id").agg(F.collect_set(F.rtrim("country")).alias("_kv"))
     store = (
         with_release(keys.select("exposed_id", "key_data", "country_origin", "expiry_ms", "received_at_ms"), s)
@@ -272,12 +273,12 @@ def serve_requests(keys: DataFrame, visited: DataFrame, requests: DataFrame, s:
     n_chunks = max(1, -(-int(n or 0) // max_keys_per_task))
     width = max(1, -(-((hi or 0) - (lo or 0) + 1) // n_chunks))
     chunk = F.floor((F.col("exposed_id") - F.lit(lo or 0)) / F.lit(width)).cast("int")
-    pairs = buckets.join(store, "release_ms").withColumn("_chunk", chunk).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_ns") - 1))).drop("_ns")
-    salted = valid.join(windows.select(F.col("_ws").alias("since_ms"), F.col("_wn").alias("next_cursor_ms"), "_ns"),
-                        ["since_ms", "next_cursor_ms"])
-    reqs = salted.select(
-        "request_id", F.col("since_ms").alias("_rs"), F.col("next_cursor_ms").alias("_rn"), "expires_ms",
+    last = day(F.col("release_ms") + F.lit(s.retention_ms + s.bucket_ms))
+    blocks = store.withColumn("_day", F.explode(F.sequence(day(F.col("release_ms")), last))).join(days, "_day").filter(
+        (F.col("release_ms") > F.col("_from")) & (F.col("release_ms") <= F.col("_to"))).withColumn("_chunk", chunk).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_ns") - 1))).drop("_ns", "_from", "_to")
+    reqs = valid.join(days, "_day").select(
+        "request_id", F.col("since_ms").alias("_rs"), F.col("next_cursor_ms").alias("_rn"), "expires_ms", "_day",
         F.pmod(F.xxhash64("request_id"), F.col("_ns")).cast("int").alias("_salt"),
         F.when(_is_unfiltered("origin_countries"), F.lit(None).cast("array<string>"))
         .otherwise(_clean_codes("origin_countries")).alias("_o"),
@@ -285,8 +286,8 @@ def serve_requests(keys: DataFrame, visited: DataFrame, requests: DataFrame, s:
         .otherwise(_clean_codes("visited_countries")).alias("_v"),
         F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("_chunk"),
     )
-    answers = pairs.groupBy("_ws", "_wn", "_chunk", "_salt").cogroup(
-        reqs.groupBy("_rs", "_rn", "_chunk", "_salt")).applyInArrow(_answer_window, _ANSWER_SCHEMA)
+    answers = blocks.groupBy("_day", "_chunk", "_salt").cogroup(reqs.groupBy("_day", "_chunk", "_salt")).applyInArrow(
+        _answer_windows, _ANSWER_SCHEMA)
     if n_chunks > 1:
         answers = answers.groupBy("request_id", "since_ms", "next_cursor_ms", "expires_ms").agg(
             F.sort_array(F.collect_list(F.struct("_chunk", "_keys")), asc=False).alias("_parts")
