@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tekflow.llm.tables import keep_columns
 from tekflow.session import materialize
 
 SPACE = r"[\x20\x09-\x0D]+"
 MAX_REPEATS = 3
 BLOCK_WORDS = 64
 SHARD_WORDS = 4_000_000
+ADDED = ["size", "source_size", "target", "taken"]
 
 
 def word_count(text: Column) -> Column:
@@ -74,13 +76,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int
 
     Sources in code-point order, null last, have the given weights in turn.  The
     mix is as large as the corpus, and no document is taken more than ``max_repeats`` times.
-    Adds ``size`` (words), ``source_size``, ``target`` (of its source) and ``taken`` to the given columns.
+    Adds ``size`` (words), ``source_size``, ``target`` (of its source) and ``taken`` to the given columns;
+    given ones with these names give way.
 
     A null text has no words.  Rows that repeat an id are mixed as separate
-    documents.  The same rows and seed give the same mix.
+    documents.  The same rows and seed give the same mix.  An empty table gives no rows.
     """
-    rows = docs.withColumn("size", word_count(F.col("text")))
-    sizes = materialize(rows.select("doc_id", "source", "size"), "mixing")
+    given = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ADDED])
+    # Rows that share an id or have none are told apart by their texts.
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("_text"), given.alias("_given"))
+    sizes = materialize(rows.drop("_given"), "mixing")
     # From here to the last joins there is one row per source, or per source and shard.
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
@@ -94,11 +99,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int
 
     def sharded(table: DataFrame) -> DataFrame:
         found = table.join(sources, table["source"].eqNullSafe(sources["_source"])).drop("_source")
-        return found.withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), "_shards"))
+        return found.withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "_text"), "_shards"))
 
     shards = sharded(sizes).groupBy("_place", "_shard", "_blocks").agg(F.sum("size").alias("_words"))
     shards = apportion(shards, ["_place"], "_words", "_blocks", ["_shard"]).drop("_blocks")
-    line = Window.partitionBy("_place", "_shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
+    line = Window.partitionBy("_place", "_shard").orderBy(
+        F.xxhash64(F.lit(seed + 1), "doc_id", "_text"), "doc_id", "_text")
     before = F.coalesce(F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     wanted = F.least(F.col("quota") * block_words, F.col("_words") * max_repeats)
     rounds = F.coalesce(F.floor(F.try_divide(wanted, F.col("_words"))), F.lit(0))
@@ -106,14 +112,18 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int
     part = F.greatest(F.least(F.col("size"), F.col("_rest") - F.col("_before")), F.lit(0))
     mixed = sharded(rows).join(shards, ["_place", "_shard"]).withColumn("_before", before)
     mixed = mixed.withColumn("_rounds", rounds).withColumn("_rest", rest)
-    return mixed.select(*docs.columns, "size", "source_size", "target", (F.col("_rounds") * F.col("size") + part).alias("taken"))
+    return mixed.select("_given.*", "size", "source_size", "target", (F.col("_rounds") * F.col("size") + part).alias("taken"))
 
 
 def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     """The mix as documents: each comes back as often as the mix takes it, the last time perhaps cut after a word.
 
-    The columns stay; ``n_chars``, where there is one, follows the text.
+    The columns stay; ``n_chars``, where there is one, follows the text.  Null and blank texts aren't taken.
     """
+    return keep_columns(docs, lambda rows: _repeat_texts(rows, options), "doc_id", "source", "text", "n_chars")
+
+
+def _repeat_texts(docs: DataFrame, options: dict) -> DataFrame:
     mixed = mix_sources(docs, **options).where("taken > 0")
     times = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("taken") - 1) / F.col("size"))))
     words = F.col("taken") - F.col("_time") * F.col("size")

@@ -121,8 +121,8 @@ class Packer:
 
 
 def deal(windows: list[list[Piece]], per_step: int) -> list[list[list[Piece]]]:
-    """Split windows of one length into steps of at most ``per_step``, with attention work spread evenly."""
-    steps: list[list[list[Piece]]] = [[] for _ in range(-(-len(windows) // per_step))]
+    """Split a multiple of ``per_step`` windows of one length into full steps, with attention work spread evenly."""
+    steps: list[list[list[Piece]]] = [[] for _ in range(len(windows) // per_step)]
     by_work = sorted(windows, key=lambda w: -sum(len(p) ** 2 for p in w))
     for n, window in enumerate(by_work):
         turn, at = divmod(n, len(steps))
@@ -136,11 +136,17 @@ class Numbers:
     def __init__(self, base: int, packer: Packer, keep_ids: bool):
         self.sequence = self.step = base
         self.packer, self.keep_ids = packer, keep_ids
+        self.held: dict[int, list[list[Piece]]] = {tier: [] for tier in packer.tiers}
 
-    def rows(self, windows: dict[int, list[list[Piece]]]) -> Lists:
+    def rows(self, windows: dict[int, list[list[Piece]]], last: bool = False) -> Lists:
+        """Rows of all full steps; other windows are held until theirs is full, or come as a short step at the ``last``."""
         out = []
         for tier, some in windows.items():
-            for step in deal(some, max(1, self.packer.step_tokens // tier)):
+            per_step = max(1, self.packer.step_tokens // tier)
+            some = self.held[tier] + some
+            full = len(some) - len(some) % per_step
+            self.held[tier] = [] if last else some[full:]
+            for step in deal(some[:full], per_step) + ([some[full:]] if last and some[full:] else []):
                 for window in step:
                     offset = 0
                     for p in window:
@@ -174,7 +180,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, tiers: tuple[in
     document (``start``), ``length``, ``ids_crc32`` and ``ids`` (little-endian
     unsigned 32-bit; null without ``keep_ids``), the document's ``doc_tokens``, its
     window (``sequence_id``, gapless ``offset`` there, ``window`` length) and the
-    training step (``step_id``).  At most one window per ``gather`` input
+    training step (``step_id``).  The steps of a window length hold equally many windows, but for
+    the last of each task.  At most one window per ``gather`` input
     partitions is not full.
 
     A null or empty text is a document of the end id alone.  Rows that repeat an
@@ -192,7 +199,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, tiers: tuple[in
             for doc_id, ids in zip(batch["doc_id"], encode(batch["text"], end_id)):
                 if packer.add(Piece(doc_id, 0, ids, len(ids))):
                     yield numbers.rows(packer.pack())
-        yield numbers.rows(packer.pack())
+        yield numbers.rows(packer.pack(), last=True)
         # Left over: the partition stands in the sequence column until the second pass.
         yield by_column([row(p, part, None, None, None, True) for p in packer.waiting])
         encoder(tokenizer).forget()
@@ -202,7 +209,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, tiers: tuple[in
         for r in rest.sort_by([(c, "ascending") for c in ("sequence_id", "doc_id", "start", "ids_crc32")]).to_pylist():
             packer.add(Piece(r["doc_id"], r["start"], np.frombuffer(r["ids"], "<u4"), r["doc_tokens"]))
         numbers = Numbers((1 << 62) + (key[0].as_py() << 32), packer, keep_ids)
-        return pa.Table.from_pydict(numbers.rows(packer.finish()), schema=rest.schema)
+        return pa.Table.from_pydict(numbers.rows(packer.finish(), last=True), schema=rest.schema)
 
     packed = materialize(map_lists(docs.select("doc_id", "text"), pack_partition, schema), "packing")
     rest = packed.where(F.col("offset").isNull())

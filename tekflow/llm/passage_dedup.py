@@ -150,8 +150,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     at the start of the passage is kept: ``kept_doc_id`` and ``kept_start``.  Passages that overlap or touch are
     one, and one that overlaps its own earlier copy, as in a word said over and over, leaves a single round of it.
 
-    Null and empty texts have no passages.  Rows that repeat an id count as one
-    document, as do those without an id, which come before all others.
+    Null and empty texts have no passages.  Each row needs an id of its own; ``cut_repeats`` takes any rows.
     """
     found = materialize(stretches(docs, min_words), "passage_dedup")
     shared = materialize(found.groupBy("anchor").count().where("count > 1").select("anchor"), "passage_dedup")
@@ -174,7 +173,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """Cut passages out of their documents; every document stays.
+    """Cut passages out of the documents in which they were found, by ``doc_id``; every document stays.
 
     Adds ``removed``, the passages with their original places and other columns; null where there are none.
     """
@@ -189,3 +188,19 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     tail = F.substring(F.col("text"), F.element_at("removed", -1)["end"].cast("int") + 1, F.length("text"))
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.concat(F.array_join(kept, ""), tail))
     return rows.withColumn("text", text)
+
+
+def cut_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Cut every passage of at least ``min_words`` words that stood in earlier text; every row stays.
+
+    Adds ``removed`` as ``remove_passages`` does.  Rows that repeat an id, or have none, are told apart by their texts and come in
+    the order of a hash of these; rows that repeat both are one document, which is no repeat of itself.  Null and empty texts
+    stay as they are, and an empty table gives no rows.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return remove_passages(docs, repeated_passages(docs, min_words))
+    named = docs.withColumn("doc_id", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    passages = repeated_passages(named.select("doc_id", "text").dropDuplicates(["doc_id"]), min_words)
+    cut = remove_passages(named, passages)
+    removed = F.transform("removed", lambda s: s.withField("kept_doc_id", s["kept_doc_id"]["doc_id"]))
+    return cut.withColumns({"doc_id": F.col("doc_id.doc_id"), "removed": removed})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tekflow.llm.mixing import mix_sources
 from tekflow.llm.packing import pack_documents
-from tekflow.llm.passage_dedup import remove_passages, repeated_passages
+from tekflow.llm.passage_dedup import cut_repeats
 from tekflow.llm.phrase_fingerprint import compare_with_edits
 from tekflow.llm.quality_rules import judge_documents
 from tekflow.llm.secret_scan import BASE_RULES, find_secrets
@@ -85,7 +85,7 @@ def phrase_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Cut passages that repeat earlier text out of all documents: the digest and length of what stays, and what went."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    cleaned = remove_passages(docs, repeated_passages(docs))
+    cleaned = cut_repeats(docs)
     return cleaned.select("doc_id", F.sha2("text", 256).alias("text_sha256"), F.length("text").alias("n_chars"), "removed")
 
 

@@ -60,7 +60,8 @@ TOKEN_RULES = (
     Rule("github", r"gh[oprsu]_[A-Za-z0-9]+", 40),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 15),
     Rule("google", r"AIza[A-Za-z0-9_-]+", 39),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
+    # It starts where no token does already, so that a long run of these characters is read once.
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
     Rule("private_key", f"-----BEGIN {KEY_NAME}(?:{KEY_TO_END}|{KEY_HEADERS}{KEY_RUNS})?"))
 
 
@@ -191,7 +192,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + TOKEN_R
     """Add ``secrets``, an array of (``kind``, ``start``, ``end``), to each row's ``doc_id``.
 
     Places count code points; the end is exclusive.  Matches of one rule don't overlap,
-    those of different rules may.  A null text has none.  Each repeated row comes back.
+    those of different rules may.  A null or empty text has none.  Each repeated row comes back; an empty table gives no rows.
     """
 
     def task(batches: Iterator[Lists]) -> Iterator[Lists]:
@@ -207,7 +208,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + TOKEN_R
 def hide_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + TOKEN_RULES, mark: str = "[secret]") -> DataFrame:
     """Put ``mark`` in the place of each secret, overlapping ones together; ``n_chars``, where there is one, follows.
 
-    Every document stays, with its other columns as they are.
+    Every document stays, with its other columns as they are; a null text stays null.
     """
 
     def clean(text: str | None, spans: list[tuple[int, int, str]]) -> str | None:

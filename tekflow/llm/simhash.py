@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tekflow.llm.components import connected_components
-from tekflow.llm.tables import Lists, map_lists, type_of
+from tekflow.llm.tables import Lists, keep_columns, map_lists, type_of
 from tekflow.session import materialize
 
 SEED = 42
@@ -111,8 +111,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataF
 def keep_one_of_each(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """One document of every near-duplicate group, with its columns as they are: the one with the smallest id.
 
-    Those without an id come last.  Rows with the same id are told apart by their texts.
+    Those without an id come last.  Rows with the same id are told apart by their texts.  Null and blank texts
+    are one group, and an empty table gives no rows.
     """
+    return keep_columns(docs, lambda rows: _first_of_each(rows, shingle_words, max_bits), "doc_id", "text")
+
+
+def _first_of_each(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     rows = docs.withColumn("_text", F.xxhash64("text"))
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_text")
     groups = near_duplicates(rows.select(key.alias("doc_id"), "text"), shingle_words, max_bits)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,6 +27,17 @@ def type_of(docs: DataFrame, name: str) -> str:
     return f"`{name}` {docs.schema[name].dataType.simpleString()}"
 
 
+def keep_columns(docs: DataFrame, job: Callable[[DataFrame], DataFrame], *needed: str) -> DataFrame:
+    """Run a job that returns rows of its input with only the ``needed`` columns in sight.
+
+    All others come back as they were, whatever names the job uses itself.
+    """
+    needed = [c for c in needed if c in docs.columns]
+    others = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in docs.columns if c not in needed])
+    done = job(docs.select(*needed, others.alias("_others")))
+    return done.select(*[F.col(c) if c in needed else F.col("_others")[c].alias(c) for c in docs.columns])
+
+
 def map_lists(rows: DataFrame, task: Callable[[Iterator[Lists]], Iterator[Lists]], schema: str) -> DataFrame:
     """Run a Python task over each partition, in batches of named lists; integers stay exact beside nulls."""
     ship_package(rows.sparkSession)
