@@ -1,7 +1,9 @@
 """Corpus pipeline: from raw documents to packed training sequences.
 
 Each stage takes (spark, docs, folder), where ``folder`` holds the label table, and
-returns what it keeps; the next stage reads that back from Parquet.
+returns what it keeps; the next stage reads that back from Parquet.  Every column stays
+as it is, whatever its name, but for ``text`` and ``n_chars``.  Rows that repeat an id, or have none, are documents of their own.
+An empty table stays empty through all stages.
 """
 
 from __future__ import annotations
@@ -14,13 +16,14 @@ from tekflow.llm.packing import pack_documents
 from tekflow.llm.quality_rules import judge_documents
 from tekflow.llm.secret_scan import hide_secrets
 from tekflow.llm.simhash import keep_one_of_each
-from tekflow.llm.tables import read
+from tekflow.llm.tables import keep_columns, read
 from tekflow.session import materialize
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the base rules or the learned rules reject."""
-    return judge_documents(docs, read(spark, folder, "labels")).where("kept").select(*docs.columns)
+    """Drop documents that the base rules or the learned rules reject, null and empty texts among them."""
+    labels = read(spark, folder, "labels")
+    return keep_columns(docs, lambda rows: judge_documents(rows, labels).where("kept"), "doc_id", "text")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
