@@ -22,6 +22,8 @@ import io
 import struct
 import zipfile
 
+import numpy as np
+
 HEADER = b"EK Export v1".ljust(16, b" ")
 
 VARINT, FIXED64, LEN, FIXED32 = 0, 1, 2, 5
@@ -98,6 +100,34 @@ def export_keys(keys: list[bytes]) -> bytes:
     return b"".join(f_bytes(7, k) for k in keys)
 
 
+def varint_columns(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``varint`` of each int64 value as a row of bytes, and which of the bytes are in use."""
+    groups = values.astype(np.int64).view(np.uint64)[:, None] >> np.arange(0, 70, 7, dtype=np.uint64)
+    used = groups > 0
+    used[:, 0] = True
+    groups = groups[:, : max(1, int(used.sum(1).max(initial=1)))]
+    return ((groups & np.uint64(0x7F)) | ((groups > 0x7F) * np.uint64(0x80))).astype(np.uint8), used[:, : groups.shape[1]]
+
+
+def encode_keys(data: list[bytes], fields: dict[int, np.ndarray]) -> bytes:
+    """``export_keys`` for whole columns: the bytes of each key and its number fields, by field number.
+
+    Every field becomes a few columns of bytes.  Side by side, without the unused ones, they are the keys one after another.
+    """
+    n, sizes = len(data), np.fromiter(map(len, data), np.int64, len(data))
+    same = lambda value: (np.full((n, 1), value, np.uint8), np.ones((n, 1), bool))
+    inside = np.arange(int(sizes.max(initial=0))) < sizes[:, None]
+    text = np.zeros(inside.shape, np.uint8)
+    text[inside] = np.frombuffer(b"".join(data), np.uint8)
+    columns = [same(1 << 3 | LEN), varint_columns(sizes), (text, inside)]
+    for field, values in fields.items():
+        columns += [same(field << 3 | VARINT), varint_columns(values)]
+    lengths = sum(used.sum(1) for _, used in columns)
+    columns = [same(7 << 3 | LEN), varint_columns(lengths), *columns]
+    cells, used = (np.concatenate(side, axis=1) for side in zip(*columns))
+    return cells[used].tobytes()
+
+
 def signature_list(sig_info: bytes, signature: bytes) -> bytes:
     one = f_bytes(1, sig_info) + f_varint(2, 1) + f_varint(3, 1) + f_bytes(4, signature)
     return f_bytes(1, one)

@@ -13,6 +13,8 @@ import hashlib
 from collections.abc import Sequence
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -52,21 +54,19 @@ def with_ranges(keys: DataFrame, group_cols: list[str], range_keys: int) -> Data
 
 
 def _encode_range(version: str, group_cols: list[str]):
-    def encode(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_order", kind="mergesort")
-        data = [base64.b64decode(k) for k in pdf["key_data"]]
-        rsn = pdf["rolling_start_number"].astype("int64").tolist()
-        rp = pdf["rolling_period"].astype("int64").tolist()
+    def encode(group: tuple[pa.Scalar, ...], keys: pa.Table) -> pa.Table:
+        keys = keys.sort_by("_order")
+        numbers = lambda c: pc.fill_null(keys[c].cast(pa.int64()), 0).to_numpy()
+        rsn, rp = numbers("rolling_start_number"), numbers("rolling_period")
         if version == "v1":
-            risk = pdf["transmission_risk_level"].fillna(0).astype("int64").tolist()
-            keys = [proto.key_v1(d, r, a, b) for d, r, a, b in zip(data, risk, rsn, rp)]
+            fields = {2: numbers("transmission_risk_level"), 3: rsn, 4: rp}
         else:
-            rt = pdf["report_type"].fillna(0).astype("int64").tolist()
-            dso = pdf["days_since_onset"].fillna(0).astype("int64").tolist()
-            keys = [proto.key_v2(d, a, b, t, o) for d, a, b, t, o in zip(data, rsn, rp, rt, dso)]
-        row = {c: pdf[c].iloc[0] for c in group_cols + ["_range"]}
-        row.update({"_n": len(keys), "_first": rsn[0], "_keys": proto.export_keys(keys)})
-        return pd.DataFrame([row])
+            days = numbers("days_since_onset")
+            fields = {3: rsn, 4: rp, 5: numbers("report_type"), 6: (days << 1) ^ (days >> 31)}
+        body = proto.encode_keys(keys["_data"].to_pylist(), fields)
+        values = [*group, pa.scalar(len(rsn), pa.int32()), pa.scalar(int(rsn[0]), pa.int64()), pa.scalar(body, pa.binary())]
+        names = [*group_cols, "_range", "_n", "_first", "_keys"]
+        return pa.table({name: pa.array([v.as_py()], v.type) for name, v in zip(names, values)})
 
     return encode
 
@@ -86,7 +86,8 @@ def export_archives(keys: DataFrame, group_cols: list[str], version: str, order:
         if c not in prepared.columns:
             prepared = prepared.withColumn(c, F.lit(None).cast("int"))
     ranged = with_ranges(prepared, group_cols, s.keys_per_encoding_task)
-    parts = ranged.groupBy(*group_cols, "_range").applyInPandas(
+    ranged = ranged.withColumn("_data", F.unbase64("key_data")).drop("key_data")
+    parts = ranged.groupBy(*group_cols, "_range").applyInArrow(
         _encode_range(version, group_cols), f"{group_types}, _range bigint, _n int, _first bigint, _keys binary")
     app = (s.app_bundle_id,) if version == "v1" else ()
     sig_info = proto.signature_info(s.key_version, s.key_id, s.algorithm, *app)

@@ -13,11 +13,10 @@ from tekflow.functions.timeutil import floor_to, key_day
 from tekflow.operators import archive as X
 from tekflow.operators import retrieval as R
 from tekflow.plans.serving import NOW_MS
-from tekflow.session import run_folder, session_secret
+from tekflow.session import materialize, run_folder, session_secret
 from tekflow.sources import archives as AR
 from tekflow.sources.tables import load
 
-SHUFFLE_SALT = "tekflow-shuffle"
 ISSUER = "tekflow"
 DEVICE_NOW_MS = 1_709_942_400_000
 
@@ -32,26 +31,25 @@ def store_keys(spark: SparkSession, folder: str, s: Settings = DEFAULT) -> DataF
     return R.with_release(keys, s)
 
 
-def _materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = run_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+def order_salt(spark: SparkSession, salt: str | None = None) -> str:
+    """The given salt of the key order in archives, or the session's secret one; who knows it can tell which keys came together."""
+    return salt or session_secret(spark, "archive_order")
 
 
-def export_day_archives(spark: SparkSession, folder: str, salt: str = SHUFFLE_SALT, s: Settings = DEFAULT) -> DataFrame:
-    return X.export_day_archives(store_keys(spark, folder, s), salt, s).select(
+def export_day_archives(spark: SparkSession, folder: str, salt: str | None = None, s: Settings = DEFAULT) -> DataFrame:
+    return X.export_day_archives(store_keys(spark, folder, s), order_salt(spark, salt), s).select(
         "key_day", "n_keys", "start_s", "end_s", "export_bin")
 
 
-def export_bundle_archives(spark: SparkSession, folder: str, salt: str = SHUFFLE_SALT, s: Settings = DEFAULT) -> DataFrame:
-    return X.export_bundle_archives(store_keys(spark, folder, s), salt, "release_ms", s).select(
+def export_bundle_archives(spark: SparkSession, folder: str, salt: str | None = None, s: Settings = DEFAULT) -> DataFrame:
+    return X.export_bundle_archives(store_keys(spark, folder, s), order_salt(spark, salt), "release_ms", s).select(
         "release_ms", "n_keys", "start_s", "end_s", "export_bin")
 
 
-def sign_archives(spark: SparkSession, folder: str, signer=None, salt: str = SHUFFLE_SALT,
+def sign_archives(spark: SparkSession, folder: str, signer=None, salt: str | None = None,
                   s: Settings = DEFAULT) -> DataFrame:
     signer = signer or Signer.generate()
-    bodies = X.export_bundle_archives(store_keys(spark, folder, s), salt, "release_ms", s)
+    bodies = X.export_bundle_archives(store_keys(spark, folder, s), order_salt(spark, salt), "release_ms", s)
     return X.sign_archives(bodies, signer, s).select("release_ms", "archive", "public_key_hash")
 
 
@@ -60,13 +58,13 @@ def export_grouped_archives(spark: SparkSession, folder: str, signer=None, s: Se
     return X.export_grouped_archives(load(spark, folder, "device_keys"), signer, s)
 
 
-def shuffle_keys(spark: SparkSession, folder: str, salt: str = SHUFFLE_SALT, s: Settings = DEFAULT) -> DataFrame:
+def shuffle_keys(spark: SparkSession, folder: str, salt: str | None = None, s: Settings = DEFAULT) -> DataFrame:
     keys = store_keys(spark, folder, s).select("release_ms", "exposed_id", "key_data")
-    return X.shuffle_keys(keys, ["release_ms"], salt)
+    return X.shuffle_keys(keys, ["release_ms"], order_salt(spark, salt))
 
 
 def publish_bucket_archives(spark: SparkSession, folder: str, now: int = NOW_MS, signer=None, out_dir: str | None = None,
-                            salt: str = SHUFFLE_SALT, issuer: str = ISSUER,
+                            salt: str | None = None, issuer: str = ISSUER,
                             protected: Sequence[str] = X.PUBLICATION_NAMES, s: Settings = DEFAULT) -> DataFrame:
     """One signed v2 archive per closed, non-empty release bucket, plus a manifest of all closed buckets.
 
@@ -78,11 +76,11 @@ def publish_bucket_archives(spark: SparkSession, folder: str, now: int = NOW_MS,
     until = now - now % s.bucket_ms
     store = store_keys(spark, folder, s)
     keys = store.filter(F.col("release_ms") <= F.lit(until))
-    signed = X.sign_archives(X.export_bundle_archives(keys, salt, "release_ms", s), signer, s)
-    signed = _materialize(spark, signed.select(
+    signed = X.sign_archives(X.export_bundle_archives(keys, order_salt(spark, salt), "release_ms", s), signer, s)
+    signed = materialize(signed.select(
         "release_ms", "n_keys", "archive", F.base64(F.unhex(F.sha2("archive", 256))).alias("content_hash"),
         F.concat(F.lit("release_ms="), F.col("release_ms").cast("string"), F.lit("/export.zip")).alias("name")), "signed-buckets")
-    written = _materialize(spark, AR.write_files(signed, f"{out_dir}/archives", "name", "archive"), "written-buckets")
+    written = materialize(AR.write_files(signed, f"{out_dir}/archives", "name", "archive"), "written-buckets")
     first = store.agg(F.min("release_ms")).first()[0]
     X.publication_statements(written.select("release_ms", "path", "content_hash"), first, now, signer, issuer, protected, s) \
         .write.mode("overwrite").parquet(f"{out_dir}/manifest")
@@ -98,7 +96,7 @@ def publication_manifest(spark: SparkSession, folder: str, now: int = NOW_MS, si
 
 
 def publish_day_archives(spark: SparkSession, folder: str, now: int = NOW_MS, decoys: bool = False, signer=None,
-                         out_dir: str | None = None, salt: str = SHUFFLE_SALT, secret: str | None = None,
+                         out_dir: str | None = None, salt: str | None = None, secret: str | None = None,
                          s: Settings = DEFAULT) -> DataFrame:
     """One signed v1 archive per key day of the retention window, under the day query's embargo."""
     signer = signer or Signer.generate()
@@ -119,9 +117,9 @@ def publish_day_archives(spark: SparkSession, folder: str, now: int = NOW_MS, de
         d = d.filter(F.col("key_day").between(first_day, min(last_day, today // DAY_MS - 1))
                      & (F.col("received_at_ms") < F.lit(today + DAY_MS)) & (use_end < F.lit(embargo))).select(*cols)
         keys = keys.unionByName(d.join(keys.select("key_data"), "key_data", "left_anti"))
-    signed = X.sign_archives(X.export_day_archives(keys, salt, s), signer, s)
+    signed = X.sign_archives(X.export_day_archives(keys, order_salt(spark, salt), s), signer, s)
     signed = signed.withColumn("name", F.concat(F.lit("key_day="), F.col("key_day").cast("string"), F.lit("/export.zip")))
-    written = _materialize(spark, AR.write_files(signed.select("key_day", "n_keys", "name", "archive"),
+    written = materialize(AR.write_files(signed.select("key_day", "n_keys", "name", "archive"),
                                                  f"{out_dir}/archives", "name", "archive"), "written-days")
     return written.select("key_day", "n_keys", "path")
 
@@ -134,7 +132,7 @@ def publish_device_batches(spark: SparkSession, folder: str, now: int = DEVICE_N
     dk = X.device_batches(load(spark, folder, "device_keys"), s).filter(F.col("batch_ms") <= F.lit(now)).drop("batch_ms")
     grouped = X.export_grouped_archives(dk, signer, s).withColumn(
         "name", F.concat(F.lit("batch_ms="), F.col("batch_ms").cast("string"), F.lit("/export.zip")))
-    written = _materialize(spark, AR.write_files(grouped, f"{out_dir}/archives", "name", "archive"), "written-devices")
+    written = materialize(AR.write_files(grouped, f"{out_dir}/archives", "name", "archive"), "written-devices")
     return written.select("batch_ms", "n_groups", "n_keys", "path")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tekflow.config import DEFAULT, Settings
 from tekflow.functions.signing import Signer
 from tekflow.plans import service as V
-from tekflow.plans.publishing import SHUFFLE_SALT
+from tekflow.plans.publishing import order_salt
 from tekflow.plans.serving import NOW_MS
 from tekflow.session import run_folder
 from tekflow.sources.tables import load
@@ -41,5 +41,5 @@ def stream_publish(spark: SparkSession, folder: str, now_end: int = NOW_MS, sign
     root = run_folder(spark, "stream-publish")
     keys = J.table_stream(spark, folder, "exposed_keys")
     J.stage_keys(spark, keys, root, f"{root}/_checkpoint", s).awaitTermination()
-    J.close_buckets(spark, root, now_end, signer or Signer.generate(), SHUFFLE_SALT, s)
+    J.close_buckets(spark, root, now_end, signer or Signer.generate(), order_salt(spark), s)
     return J.published_keys(spark, root)

@@ -33,7 +33,7 @@ JOBS = {
     "cascade_visited": store_queries.cascade_visited,
     "purge_retention": store_queries.purge_retention,
     "backfill_store": store_queries.backfill_store,
-    "shuffle_keys": publishing.shuffle_keys,
+    "shuffle_keys": lambda spark, folder: publishing.shuffle_keys(spark, folder, salt="tekflow-shuffle"),
     "stream_publish": streaming.stream_publish,
     "release_lag": reports.release_lag,
     "federation_export": reports.federation_export,
