@@ -8,7 +8,8 @@ time.
 
 Field numbers (proto2):
   Export:        1 start fixed64, 2 end fixed64, 3 region string, 4 batch number int32,
-                 5 batch size int32, 6 signature info (message), 7 key (message, repeated)
+                 5 batch size int32, 6 signature info (message), 7 key (message, repeated),
+                 8 revised key (message, repeated): a published key whose report type has changed
   Key:           1 key bytes, 2 risk level int32 (v1 only), 3 rolling start int32,
                  4 rolling period int32, 5 report type enum (v2), 6 days since onset sint32 (v2)
   SignatureInfo: 1 app bundle id, 3 key version, 4 key id, 5 algorithm (all strings)
@@ -25,6 +26,7 @@ import zipfile
 import numpy as np
 
 HEADER = b"EK Export v1".ljust(16, b" ")
+KEYS, REVISED_KEYS = 7, 8
 
 VARINT, FIXED64, LEN, FIXED32 = 0, 1, 2, 5
 
@@ -109,9 +111,11 @@ def varint_columns(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ((groups & np.uint64(0x7F)) | ((groups > 0x7F) * np.uint64(0x80))).astype(np.uint8), used[:, : groups.shape[1]]
 
 
-def encode_keys(data: list[bytes], fields: dict[int, np.ndarray]) -> bytes:
+def encode_keys(data: list[bytes], fields: dict[int, np.ndarray], field: int = KEYS) -> bytes:
     """``export_keys`` for whole columns: the bytes of each key and its number fields, by field number.
 
+    ``field`` is the list of the export that the keys belong to.
+
     Every field becomes a few columns of bytes.  Side by side, without the unused ones, they are the keys one after another.
     """
     n, sizes = len(data), np.fromiter(map(len, data), np.int64, len(data))
@@ -120,10 +124,10 @@ def encode_keys(data: list[bytes], fields: dict[int, np.ndarray]) -> bytes:
     text = np.zeros(inside.shape, np.uint8)
     text[inside] = np.frombuffer(b"".join(data), np.uint8)
     columns = [same(1 << 3 | LEN), varint_columns(sizes), (text, inside)]
-    for field, values in fields.items():
-        columns += [same(field << 3 | VARINT), varint_columns(values)]
+    for number, values in fields.items():
+        columns += [same(number << 3 | VARINT), varint_columns(values)]
     lengths = sum(used.sum(1) for _, used in columns)
-    columns = [same(7 << 3 | LEN), varint_columns(lengths), *columns]
+    columns = [same(field << 3 | LEN), varint_columns(lengths), *columns]
     cells, used = (np.concatenate(side, axis=1) for side in zip(*columns))
     return cells[used].tobytes()
 
@@ -228,7 +232,7 @@ def parse_export(body: bytes) -> dict:
     """Header fields and keys of an export body (``HEADER`` + Export message)."""
     if not body.startswith(HEADER):
         raise ValueError("missing export header")
-    out = {"start_s": None, "end_s": None, "region": None, "keys": []}
+    out = {"start_s": None, "end_s": None, "region": None, "keys": [], "revised_keys": []}
     for f, _, v in fields(body[len(HEADER):]):
         if f == 1:
             out["start_s"] = v
@@ -236,7 +240,7 @@ def parse_export(body: bytes) -> dict:
             out["end_s"] = v
         elif f == 3:
             out["region"] = bytes(v).decode("utf-8")
-        elif f == 7:
+        elif f in (KEYS, REVISED_KEYS):
             k = {"key": None, "risk": None, "rsn": None, "rp": None, "report_type": None, "dso": None}
             for kf, _, kv in fields(bytes(v)):
                 if kf == 1:
@@ -251,7 +255,7 @@ def parse_export(body: bytes) -> dict:
                     k["report_type"] = as_int32(kv)
                 elif kf == 6:
                     k["dso"] = unzigzag(kv)
-            out["keys"].append(k)
+            out["keys" if f == KEYS else "revised_keys"].append(k)
     return out
 
 

@@ -26,6 +26,8 @@ from tekflow.session import ship_package
 
 ARCHIVE_INPUT = ["key_data", "rolling_start_number", "rolling_period", "transmission_risk_level", "report_type",
                  "days_since_onset"]
+# The report type of a key that no longer counts.
+REVOKED = 5
 
 
 def shuffle_hash(salt: str) -> Column:
@@ -53,7 +55,7 @@ def with_ranges(keys: DataFrame, group_cols: list[str], range_keys: int) -> Data
     return ranged.drop("_place", "_ranges", "_low", "_high")
 
 
-def _encode_range(version: str, group_cols: list[str]):
+def _encode_range(version: str, group_cols: list[str], field: int):
     def encode(group: tuple[pa.Scalar, ...], keys: pa.Table) -> pa.Table:
         keys = keys.sort_by("_order")
         numbers = lambda c: pc.fill_null(keys[c].cast(pa.int64()), 0).to_numpy()
@@ -63,7 +65,7 @@ def _encode_range(version: str, group_cols: list[str]):
         else:
             days = numbers("days_since_onset")
             fields = {3: rsn, 4: rp, 5: numbers("report_type"), 6: (days << 1) ^ (days >> 31)}
-        body = proto.encode_keys(keys["_data"].to_pylist(), fields)
+        body = proto.encode_keys(keys["_data"].to_pylist(), fields, field)
         values = [*group, pa.scalar(len(rsn), pa.int32()), pa.scalar(int(rsn[0]), pa.int64()), pa.scalar(body, pa.binary())]
         names = [*group_cols, "_range", "_n", "_first", "_keys"]
         return pa.table({name: pa.array([v.as_py()], v.type) for name, v in zip(names, values)})
@@ -72,12 +74,12 @@ def _encode_range(version: str, group_cols: list[str]):
 
 
 def export_archives(keys: DataFrame, group_cols: list[str], version: str, order: Column, s: Settings = DEFAULT,
-                    group_types: str = "") -> DataFrame:
+                    group_types: str = "", field: int = proto.KEYS) -> DataFrame:
     """One export body per group: ``n_keys``, ``start_s``, ``end_s``, ``export_bin``.
 
     ``order`` fixes the key order inside an archive; the header times come
     from the first key in that order.  ``group_types`` is the DDL of the group
-    columns.
+    columns, ``field`` the list of the export that holds the keys.
     """
     ship_package(keys.sparkSession)
     cols = [c for c in ARCHIVE_INPUT if c in keys.columns]
@@ -88,7 +90,7 @@ def export_archives(keys: DataFrame, group_cols: list[str], version: str, order:
     ranged = with_ranges(prepared, group_cols, s.keys_per_encoding_task)
     ranged = ranged.withColumn("_data", F.unbase64("key_data")).drop("key_data")
     parts = ranged.groupBy(*group_cols, "_range").applyInArrow(
-        _encode_range(version, group_cols), f"{group_types}, _range bigint, _n int, _first bigint, _keys binary")
+        _encode_range(version, group_cols, field), f"{group_types}, _range bigint, _n int, _first bigint, _keys binary")
     app = (s.app_bundle_id,) if version == "v1" else ()
     sig_info = proto.signature_info(s.key_version, s.key_id, s.algorithm, *app)
     bucket_s = s.bucket_ms // 1000
@@ -116,6 +118,12 @@ def export_bundle_archives(keys: DataFrame, salt: str, by: str = "release_ms", s
     return export_archives(keys, [by], "v2", shuffle_hash(salt), s, f"{by} bigint")
 
 
+def export_revoked(keys: DataFrame, salt: str, by: str, s: Settings = DEFAULT) -> DataFrame:
+    """v2 bodies that tell clients to forget published keys: revised keys of report type 5, in salted order."""
+    revoked = keys.withColumn("report_type", F.lit(REVOKED))
+    return export_archives(revoked, [by], "v2", shuffle_hash(salt), s, f"{by} bigint", proto.REVISED_KEYS)
+
+
 def sign_archives(bodies: DataFrame, signer, s: Settings = DEFAULT) -> DataFrame:
     """Add ``archive`` (zip of export.bin and export.sig) and ``public_key_hash``; drops ``export_bin``."""
     ship_package(bodies.sparkSession)

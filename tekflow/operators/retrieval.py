@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from tekflow.config import DAY_MS, DEFAULT, INTERVAL_MS, INTERVALS_PER_DAY, Settings
 from tekflow.functions.timeutil import floor_to, is_multiple, key_day, next_bucket, release_ms
@@ -172,13 +173,12 @@ _ANSWER_SCHEMA = "request_id bigint, _chunk int, since_ms bigint, next_cursor_ms
 _BATCH_ENTRIES = 8_000_000
 
 
-def _answer_windows(keys, reqs):
-    """Per request of one day (and key chunk): the matching key texts in its window, newest first.
+def _matches(keys, reqs):
+    """Per request of one day (and key chunk): its values and a mask of the keys that answer it.
 
-    ``keys`` has exposed_id, release_ms, key_data, o (trimmed origin), v (trimmed
-    visits); ``reqs`` has request_id, _chunk, the window's _rs and _rn, and _o and _v (cleaned filter
-    lists, null for no filter).  Masks are vectorized Arrow/numpy work, shared by requests that ask alike; the
-    lists are built with ``take`` and list offsets, never element by element.
+    ``keys`` has release_ms, o (trimmed origin), v (trimmed visits); ``reqs`` has request_id, _chunk, the window's
+    _rs and _rn, expires_ms, and _o and _v (cleaned filter lists, null for no filter).  Masks are vectorized
+    Arrow/numpy work, shared by requests that ask alike.
     """
     from functools import lru_cache
 
@@ -186,14 +186,9 @@ def _answer_windows(keys, reqs):
     import pyarrow as pa
     import pyarrow.compute as pc
 
-    out_schema = pa.schema([("request_id", pa.int64()), ("_chunk", pa.int32()), ("since_ms", pa.int64()),
-                            ("next_cursor_ms", pa.int64()), ("expires_ms", pa.int64()), ("_keys", pa.list_(pa.string()))])
-    if reqs.num_rows == 0:
-        return out_schema.empty_table()
-    keys = keys.take(pc.sort_indices(keys, sort_keys=[("exposed_id", "descending")]))
     reqs = reqs.sort_by([("_rs", "ascending"), ("_rn", "ascending")])
     n = keys.num_rows
-    kd, origin, visits = (keys.column(c).combine_chunks() for c in ("key_data", "o", "v"))
+    origin, visits = (keys.column(c).combine_chunks() for c in ("o", "v"))
     release = keys.column("release_ms").to_numpy()
     flat, parents = pc.list_flatten(visits), pc.list_parent_indices(visits).to_numpy()
     is_in = lambda values, wanted: pc.fill_null(pc.is_in(values, value_set=pa.array(wanted, pa.string())), False).to_numpy(
@@ -211,13 +206,6 @@ def _answer_windows(keys, reqs):
     def visited_some(wanted):
         return np.bincount(parents[is_in(flat, wanted)], minlength=n).astype(bool)
 
-    batches, sel, offsets, rows = [], [], [0], []
-
-    def flush():
-        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), kd.take(pa.array(np.concatenate(sel))))
-        columns = [pa.array(c, t) for c, t in zip(zip(*rows), out_schema.types)]
-        batches.append(pa.record_batch([*columns, lists], schema=out_schema))
-
     columns = [reqs.column(c).to_pylist() for c in ("request_id", "_chunk", "_rs", "_rn", "expires_ms", "_o", "_v")]
     for rid, chunk, since, until, expires, origins, visited in zip(*columns):
         mask = in_window(since, until)
@@ -225,37 +213,65 @@ def _answer_windows(keys, reqs):
             mask = mask & from_origin(tuple(origins))
         if visited is not None:
             mask = mask & visited_some(tuple(visited))
+        yield (rid, chunk, since, until, expires), mask
+
+
+def _count_windows(keys, reqs):
+    """How many keys answer each request of one day (and key chunk)."""
+    import numpy as np
+    import pyarrow as pa
+
+    counts = [(row[0], int(np.count_nonzero(mask))) for row, mask in _matches(keys, reqs)]
+    return pa.table({"request_id": pa.array([c[0] for c in counts], pa.int64()),
+                     "n_keys": pa.array([c[1] for c in counts], pa.int64())})
+
+
+def _answer_windows(keys, reqs):
+    """Per request of one day (and key chunk): the matching key texts in its window, newest first.
+
+    The lists are built with ``take`` and list offsets, never element by element.
+    """
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    out_schema = pa.schema([("request_id", pa.int64()), ("_chunk", pa.int32()), ("since_ms", pa.int64()),
+                            ("next_cursor_ms", pa.int64()), ("expires_ms", pa.int64()), ("_keys", pa.list_(pa.string()))])
+    if reqs.num_rows == 0:
+        return out_schema.empty_table()
+    keys = keys.take(pc.sort_indices(keys, sort_keys=[("exposed_id", "descending")]))
+    kd = keys.column("key_data").combine_chunks()
+    batches, sel, offsets, rows = [], [], [0], []
+
+    def flush():
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), kd.take(pa.array(np.concatenate(sel))))
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows), out_schema.types)]
+        batches.append(pa.record_batch([*columns, lists], schema=out_schema))
+
+    for row, mask in _matches(keys, reqs):
         chosen = np.nonzero(mask)[0]
         if offsets[-1] + len(chosen) > _BATCH_ENTRIES and rows:
             flush()
             sel, offsets, rows = [], [0], []
         sel.append(chosen)
         offsets.append(offsets[-1] + len(chosen))
-        rows.append((rid, chunk, since, until, expires))
+        rows.append(row)
     flush()
     return pa.Table.from_batches(batches, schema=out_schema)
 
 
-def serve_requests(keys: DataFrame, visited: DataFrame, requests: DataFrame, s: Settings = DEFAULT,
-                   max_keys_per_task: int = 2_000_000, max_requests_per_task: int = 500) -> DataFrame:
-    """Answer a table of incremental download requests.
-
-    ``keys`` is the store (exposed_id, key_data, country_origin, expiry_ms,
-    received_at_ms); ``visited`` the bridge (exposed_id, country).
+def _blocks(keys: DataFrame, visited: DataFrame, valid: DataFrame, s: Settings, max_keys_per_task: int,
+            max_requests_per_task: int) -> tuple[PandasCogroupedOps, int]:
+    """Accepted requests cogrouped with the keys that may answer them, and the number of key chunks each request meets.
 
     A request's window ends at its current bucket and reaches back at most the retention.  All windows that
     end on one day lie in one block of retention plus a day, so each key is sent to the blocks of
-    at most that many days, however many different windows are asked for.  A block's keys are cogrouped with
-    the day's requests, and one Arrow task cuts out each window and filters it
-    by country.  Per-request key rows are never shuffled.  When the store is
+    at most that many days, however many different windows are asked for.  When the store is
     larger than ``max_keys_per_task``, each block's keys are split into
-    exposed-id ranges (the requests are replicated per range) and the ranges'
-    lists are concatenated newest first.  The requests of a day are dealt to tasks of about
+    exposed-id ranges (the requests are replicated per range).  The requests of a day are dealt to tasks of about
     ``max_requests_per_task`` (its keys are replicated once per task).
     """
     ship_package(keys.sparkSession)
-    resolved = resolve_cursor_requests(requests, s)
-    valid = resolved.filter(F.col("status") == 200)
     # A window holds releases after its start up to its end, so a day here starts just after midnight.
     day = lambda ms: F.floor((ms - F.lit(1)) / F.lit(DAY_MS)).cast("long")
     valid = valid.withColumn("_day", day(F.col("next_cursor_ms")))
@@ -286,8 +302,32 @@ def serve_requests(keys: DataFrame, visited: DataFrame, requests: DataFrame, s:
         .otherwise(_clean_codes("visited_countries")).alias("_v"),
         F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("_chunk"),
     )
-    answers = blocks.groupBy("_day", "_chunk", "_salt").cogroup(reqs.groupBy("_day", "_chunk", "_salt")).applyInArrow(
-        _answer_windows, _ANSWER_SCHEMA)
+    return blocks.groupBy("_day", "_chunk", "_salt").cogroup(reqs.groupBy("_day", "_chunk", "_salt")), n_chunks
+
+
+def count_answers(keys: DataFrame, visited: DataFrame, valid: DataFrame, s: Settings = DEFAULT,
+                  max_keys_per_task: int = 2_000_000, max_requests_per_task: int = 500) -> DataFrame:
+    """``request_id`` and ``n_keys``, the length of its answer, for requests that ``resolve_cursor_requests`` accepted."""
+    blocks, _ = _blocks(keys, visited, valid, s, max_keys_per_task, max_requests_per_task)
+    counts = blocks.applyInArrow(_count_windows, "request_id bigint, n_keys bigint")
+    return counts.groupBy("request_id").agg(F.sum("n_keys").alias("n_keys"))
+
+
+def serve_requests(keys: DataFrame, visited: DataFrame, requests: DataFrame, s: Settings = DEFAULT,
+                   max_keys_per_task: int = 2_000_000, max_requests_per_task: int = 500) -> DataFrame:
+    """Answer a table of incremental download requests.
+
+    ``keys`` is the store (exposed_id, key_data, country_origin, expiry_ms,
+    received_at_ms); ``visited`` the bridge (exposed_id, country).
+
+    A block's keys are cogrouped with the day's requests, and one Arrow task cuts out each window and filters it
+    by country.  Per-request key rows are never shuffled.  Where keys are split into chunks, the chunks'
+    lists are concatenated newest first.
+    """
+    resolved = resolve_cursor_requests(requests, s)
+    valid = resolved.filter(F.col("status") == 200)
+    blocks, n_chunks = _blocks(keys, visited, valid, s, max_keys_per_task, max_requests_per_task)
+    answers = blocks.applyInArrow(_answer_windows, _ANSWER_SCHEMA)
     if n_chunks > 1:
         answers = answers.groupBy("request_id", "since_ms", "next_cursor_ms", "expires_ms").agg(
             F.sort_array(F.collect_list(F.struct("_chunk", "_keys")), asc=False).alias("_parts")

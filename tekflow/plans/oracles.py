@@ -156,6 +156,22 @@ SELECT q.request_id,
 FROM q LEFT JOIN hits h USING (request_id)
 """
 
+CACHED_DOWNLOADS_SQL = f"""
+WITH served AS (SELECT * FROM ({SERVE_REQUESTS_SQL}) WHERE status IN (200, 204)),
+asked AS (SELECT s.expires_ms, s.n_keys, r.cursor_ms, s.since_ms,
+                 coalesce(r.origin_countries, []) AS o, coalesce(r.visited_countries, []) AS v
+          FROM served s JOIN (SELECT DISTINCT * FROM cursor_requests) r USING (request_id)),
+sent AS (SELECT expires_ms, count(*) AS n, sum(n_keys) AS k
+         FROM (SELECT DISTINCT expires_ms, cursor_ms, o, v, n_keys FROM asked) GROUP BY expires_ms),
+tidy AS (SELECT expires_ms, count(*) AS n, sum(n_keys) AS k
+         FROM (SELECT DISTINCT expires_ms, since_ms, list_sort(list_distinct(o)), list_sort(list_distinct(v)), n_keys
+               FROM asked) GROUP BY expires_ms)
+SELECT a.expires_ms, count(*) AS n_requests, any_value(sent.n) AS built_sent, any_value(tidy.n) AS built_tidy,
+       CAST(sum(a.n_keys) AS BIGINT) AS keys_requests, CAST(any_value(sent.k) AS BIGINT) AS keys_sent,
+       CAST(any_value(tidy.k) AS BIGINT) AS keys_tidy
+FROM asked a JOIN sent USING (expires_ms) JOIN tidy USING (expires_ms) GROUP BY a.expires_ms
+"""
+
 SERVE_DAY_REQUESTS_SQL = f"""
 WITH q AS (
   SELECT *, CASE WHEN key_date_ms % 86400000 <> 0 THEN 404
@@ -256,6 +272,7 @@ ORACLES = {
     "follow_cursor_chain": FOLLOW_CURSOR_CHAIN_SQL,
     "serve_requests": SERVE_REQUESTS_SQL,
     "serve_day_requests": SERVE_DAY_REQUESTS_SQL,
+    "cached_downloads": CACHED_DOWNLOADS_SQL,
     "purge_keys": PURGE_KEYS_SQL,
     "purge_tokens": PURGE_TOKENS_SQL,
     "cascade_visited": CASCADE_VISITED_SQL,

@@ -46,6 +46,10 @@ GRANT_SCHEMA = (
     "exp_s bigint, batch_id bigint"
 )
 PURGE_SCHEMA = "now_ms bigint, ended boolean"
+REVOKED_SCHEMA = (
+    "key_data string, rolling_start_number int, rolling_period int, days_since_onset bigint, upload_id bigint, "
+    "release_ms bigint, batch_id bigint"
+)
 QUARANTINE_SCHEMA = SCHEMAS["upload_requests"] + ", batch_id bigint"
 
 DEVICE_COLUMNS = ["exposed_id", "device_name", "key_data", "rolling_start_number", "rolling_period",
@@ -68,6 +72,7 @@ class KeyService:
         self.outcomes = t("outcomes", OUTCOME_SCHEMA, "batch_id")
         self.grants = t("grants", GRANT_SCHEMA, "batch_id")
         self.quarantine = t("quarantine", QUARANTINE_SCHEMA, "batch_id")
+        self.revoked = t("revoked", REVOKED_SCHEMA, "batch_id")
         self.purges = t("purges", PURGE_SCHEMA)
         # Read-only snapshots that the managed store and bridge extend (see ``use_base_store``).
         self.base_store: DataFrame | None = None
@@ -262,9 +267,9 @@ def _judge_batch(svc: KeyService, raw: DataFrame, tans: DataFrame | None, batch_
     return judged
 
 
-def admit_upload_batch(svc: KeyService, raw: DataFrame, tans: DataFrame, batch_id: int | None = None,
+def admit_upload_batch(svc: KeyService, raw: DataFrame, tans: DataFrame | None, batch_id: int | None = None,
                        min_received: int | None = None) -> DataFrame:
-    """First uploads end to end; returns the keys appended to the store."""
+    """First uploads end to end; returns the keys appended to the store.  Without ``tans``, no upload needs one."""
     raw = raw.filter(F.col("kind").isin("v1", "v2"))
     bid = batch_fingerprint(raw) if batch_id is None else batch_id
     judged = _judge_batch(svc, raw, tans, bid)
@@ -273,6 +278,19 @@ def admit_upload_batch(svc: KeyService, raw: DataFrame, tans: DataFrame, batch_i
     return insert_new_keys(svc, R.ingest(ok, svc.s), bid, min_received=min_received)
 
 
+def accepted_uploads(svc: KeyService, raw: DataFrame, batch_id: int) -> DataFrame:
+    """The parsed uploads of an admitted batch whose keys went on to the store, by its recorded outcomes."""
+    accepted = A.accepted_uploads(svc.outcomes.read().filter(F.col("batch_id") == F.lit(batch_id)))
+    parsed = U.parse_uploads(raw.join(accepted.select("upload_id"), "upload_id", "left_semi"))
+    return svc.materialize(parsed.filter(~F.col("malformed")), "accepted-uploads")
+
+
+def stored_copies(svc: KeyService, accepted: DataFrame) -> DataFrame:
+    """``key_data`` and ``upload_id``: the upload whose copy of a key was stored, unless the key was known before its batch."""
+    order = ["upload_ms", "upload_id", "position"]
+    return S.first_arrival(R.ingest(accepted, svc.s).select("key_data", *order), "key_data", order).select("key_data", "upload_id")
+
+
 def admit_next_day_batch(svc: KeyService, raw: DataFrame, batch_id: int | None = None) -> DataFrame:
     """Next-day uploads end to end; no grants and no TAN check."""
     raw = raw.filter(F.col("kind") == "next_day")

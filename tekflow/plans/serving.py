@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tekflow.config import DAY_MS, DEFAULT, Settings
 from tekflow.functions.ordering import number_rows, ordered_list
 from tekflow.functions.timeutil import expiry_ms, floor_to, key_day, next_bucket
+from tekflow.operators import caching
 from tekflow.operators import retrieval as R
 from tekflow.session import run_folder, session_secret
 from tekflow.sources.managed import ManagedTable
@@ -104,6 +105,11 @@ def serve_requests(spark: SparkSession, folder: str, s: Settings = DEFAULT) -> D
     return R.serve_requests(_store(spark, folder), load(spark, folder, "key_visits"), req, s)
 
 
+def cached_downloads(spark: SparkSession, folder: str, s: Settings = DEFAULT) -> DataFrame:
+    req = distinct_rows(load(spark, folder, "cursor_requests"), "request_id")
+    return caching.cached_downloads(_store(spark, folder), load(spark, folder, "key_visits"), req, s)
+
+
 def serve_day_requests(spark: SparkSession, folder: str, decoys: bool = False, secret: str | None = None,
                        s: Settings = DEFAULT) -> DataFrame:
     req = load(spark, folder, "day_requests")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tekflow.config import DEFAULT, Settings
 from tekflow.functions.timeutil import release_ms
 from tekflow.operators import admission as A
+from tekflow.operators import privacy as P
 from tekflow.operators import rules as R
+from tekflow.operators.retrieval import with_release
 from tekflow.plans import service as V
 from tekflow.plans.uploads import judged, ledger_of
 from tekflow.sources.managed import ManagedTable
@@ -68,6 +70,21 @@ def audit_store(spark: SparkSession, folder: str, s: Settings = DEFAULT) -> Data
     return V.S.store_faults(svc.store_rows(), visits.unionByName(svc.visited.read().select("seq", "country")), s)
 
 
+def linkable_uploads(spark: SparkSession, folder: str, s: Settings = DEFAULT) -> DataFrame:
+    """Admit the first uploads, then count for each how many of its keys their release gives away as one person's."""
+    svc = _service(spark, folder, "linkable-uploads", s, device=False)
+    uploads = load(spark, folder, "upload_requests")
+    appended = V.admit_upload_batch(svc, uploads, load(spark, folder, "accepted_tans"), batch_id=1)
+    mine = appended.join(V.stored_copies(svc, V.accepted_uploads(svc, uploads, 1)), "key_data")
+    written = lambda c: c.isNotNull() & (c != "")
+    mine = mine.withColumn("visited_countries", F.filter("visited_countries", written))
+    # Only keys of the same release buckets can hide the new ones; the others' visits needn't be gathered.
+    near = with_release(load(spark, folder, "exposed_keys"), s).join(mine.select("release_ms").distinct(), "release_ms", "left_semi")
+    visits = load(spark, folder, "key_visits").join(near.select("exposed_id"), "exposed_id", "left_semi")
+    others = V.S.backfill_records(near, visits, s).withColumn("upload_id", F.lit(None).cast("long"))
+    return P.linkable_uploads(mine.unionByName(others))
+
+
 def admit_next_day_batch(spark: SparkSession, folder: str, s: Settings = DEFAULT) -> DataFrame:
     svc = _service(spark, folder, "admit-next-day-batch", s, device=False)
     return V.admit_next_day_batch(svc, load(spark, folder, "upload_requests"))

@@ -12,6 +12,7 @@ from tekflow.functions.timeutil import bucket_end, expiry_ms, release_ms
 from tekflow.operators import admission as A
 from tekflow.operators import chains
 from tekflow.operators import clients as C
+from tekflow.operators import privacy
 from tekflow.operators import rules as R
 from tekflow.sources import uploads as U
 from tekflow.session import materialize
@@ -114,6 +115,16 @@ def upload_outcomes(spark: SparkSession, folder: str, s: Settings = DEFAULT) ->
     return A.upload_outcomes(judged(spark, folder, s), s)
 
 
+def fake_upload_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the size of an encrypted upload tells whether it is a fake one, per endpoint."""
+    size = sum((F.coalesce(F.octet_length(c), F.lit(0)).cast("long") for c in ("token", "body", "user_agent")), F.lit(0))
+    sized = raw_uploads(spark, folder).select("upload_id", "kind", "token", size.alias("size"))
+    # Tokens are read before copies are dropped, so that only a few short columns are shuffled.
+    good = U.extract_claims(sized).filter(F.col("token_status") == "ok").select(
+        "upload_id", "kind", "size", R.token_is_fake().alias("fake"))
+    return privacy.size_gap(distinct_rows(good, "upload_id"))
+
+
 def issue_next_day_grants(spark: SparkSession, folder: str, s: Settings = DEFAULT) -> DataFrame:
     return A.issue_next_day_grants(judged(spark, folder, s), s=s)
 

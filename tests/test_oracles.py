@@ -28,6 +28,7 @@ JOBS = {
     "follow_cursor_chain": serving.follow_cursor_chain,
     "serve_requests": serving.serve_requests,
     "serve_day_requests": serving.serve_day_requests,
+    "cached_downloads": serving.cached_downloads,
     "purge_keys": store_queries.purge_keys,
     "purge_tokens": store_queries.purge_tokens,
     "cascade_visited": store_queries.cascade_visited,
