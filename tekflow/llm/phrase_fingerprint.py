@@ -124,21 +124,37 @@ def edited(text: str, following: str) -> str:
     return text[: len(text) - half] + following[:half]
 
 
-def buckets(ids: DataFrame) -> Column:
-    """A number that rises with ``key`` and splits the rows into parts of about ``BUCKET_DOCS``, ``MAX_BUCKETS`` at most."""
+def buckets(rows: DataFrame) -> tuple[Column, Column]:
+    """A number that splits the rows into parts of about ``BUCKET_DOCS``, ``MAX_BUCKETS`` at most, and a ``rank`` within equal keys.
+
+    The number rises with ``key``, and with the rank where so many rows share a key that they fill parts of their own.
+    Only then are texts read for it: the rank is a hash of the text, falling where the hash rises, and 0 for all other keys.
+    """
     cuts = [k / SEGMENTS for k in range(SEGMENTS + 1)]
-    found = ids.agg(F.count("*").alias("n"), F.percentile_approx("key", cuts, 10_000).alias("edges")).first()
-    edges = sorted(set(found["edges"] or [0]))
-    parts = min(MAX_BUCKETS // SEGMENTS, -(-found["n"] // (BUCKET_DOCS * SEGMENTS))) or 1
-    step = max(1, len(edges) * BUCKET_DOCS // max(found["n"], 1))
-    edges = edges[::step]
+    found = rows.agg(F.count("*").alias("n"), F.percentile_approx("key", cuts, 10_000).alias("edges")).first()
+    n, at = found["n"], found["edges"] or [0]
+    # A key that stands at several quantiles holds about as many of the segments between them.
+    hot = {key: n * (at.count(key) - 1) // SEGMENTS for key in set(at)}
+    hot = {key: size for key, size in hot.items() if size > BUCKET_DOCS}
+    edges = sorted(set(at))
+    parts = min(MAX_BUCKETS // SEGMENTS, -(-n // (BUCKET_DOCS * SEGMENTS))) or 1
+    step = max(1, len(edges) * BUCKET_DOCS // max(n, 1))
+    edges = [low for k, low in enumerate(edges) if k % step == 0 or low in hot]
+    rank = F.when(F.col("key").isin(*hot), F.bitwise_not(F.xxhash64("text"))).otherwise(F.lit(0)) if hot else F.lit(0)
     # Quantiles give the rough place; between two of them, large tables are cut at equal distances.
     above = [*edges[1:], edges[-1] + 1]
-    number = F.lit(0)
+    number, first = F.lit(0), 0
     for k, (low, high) in enumerate(zip(edges, above)):
-        inside = F.least(F.floor((F.col("key").cast("double") - low) / max(high - low, 1) * parts), F.lit(parts - 1))
-        number = F.when(F.col("key") >= low, F.lit(k * parts) + inside).otherwise(number) if k else F.greatest(inside, F.lit(0))
-    return number.cast("long")
+        inside = F.least(F.floor((F.col("key").cast("double") - float(low)) / float(max(high - low, 1)) * parts), F.lit(parts - 1))
+        inside = F.lit(first) + F.greatest(inside, F.lit(0))
+        if low in hot:
+            own = min(parts * (at.count(low) - 1), -(-hot[low] // BUCKET_DOCS))
+            share = F.least(F.floor((rank.cast("double") / float(1 << 64) + 0.5) * own), F.lit(own - 1))
+            inside = F.when(F.col("key") == low, F.lit(first) + share).otherwise(F.lit(own) + inside)
+            first += own
+        number = F.when(F.col("key") >= low, inside).otherwise(number) if k else inside
+        first += parts
+    return number.cast("long"), rank.cast("long")
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -150,19 +166,20 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     document's (``near_next``).
 
     A null text is an empty one.  A null ``doc_id`` comes last.  Rows that repeat an id follow
-    each other in the order of a hash of their texts.  A single row is its own next one.
+    each other in the order of a hash of their texts, and many such rows are split by it.  A single row is its own next one.
 
     Texts are shuffled once, to lie beside their next ones; the first row of each bucket
     is also sent to the bucket before it.
     """
     rows = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("key"), "text")
-    number = buckets(rows.select("key"))
+    number, rank = buckets(rows)
+    rows = rows.withColumns({"bucket": number, "rank": rank})
     # One row per bucket, so at most MAX_BUCKETS.
-    tops = rows.select("key", number.alias("bucket")).groupBy("bucket").agg(F.max("key").alias("key"))
+    tops = rows.groupBy("bucket").agg(F.max(F.struct("key", "rank")).alias("top"))
     up = Window.orderBy("bucket")
     host = F.coalesce(F.lead("bucket").over(up), F.min("bucket").over(Window.partitionBy()))
-    tops = tops.select("key", host.alias("host"))
-    rows = rows.withColumn("bucket", number).join(F.broadcast(tops), "key", "left")
+    tops = tops.select("top.*", host.alias("host"))
+    rows = rows.join(F.broadcast(tops), ["key", "rank"], "left")
     copies = F.array(F.struct("bucket", F.lit(False).alias("guest")), F.struct(F.col("host").alias("bucket"), F.lit(True).alias("guest")))
     rows = rows.select("doc_id", "key", "text", F.explode(F.when(F.col("host").isNull(), F.slice(copies, 1, 1)).otherwise(copies)).alias("to"))
     rows = rows.select("doc_id", "key", "text", "to.bucket", "to.guest").repartition("bucket").sortWithinPartitions(
