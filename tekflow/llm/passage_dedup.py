@@ -1,7 +1,13 @@
 """Repeated passages: every run of at least ``min_words`` words that stood in earlier text.
 
-Comparing each window of ``min_words`` words with all others would take a row per
-word.  So windows are first gathered: the anchor of a window is the smallest hash
+Whole lines come first: each line of ``min_words`` words or more is hashed with case and
+white space set aside, equal hashes are grouped over all documents, and all but the
+earliest are repeats.
+
+Passages also start and end inside lines.  What the repeated lines leave is therefore compared
+by windows of ``min_words`` words, those that reach into a repeated line included, so that its passage
+is extended to the word.  Comparing each window with all others would take a row per
+word, so windows are first gathered: the anchor of a window is the smallest hash
 among the shorter runs of words in it, and neighbouring windows with their anchor
 in the same place form a stretch.  Equal windows have equal anchors, wherever they
 stand, so only stretches that share their anchor can share a window.  A stretch
@@ -28,17 +34,18 @@ SPACES = np.isin(np.arange(256), [*b" \t\n\r\v\f"])
 PLACE = ("doc_id", "word", "start")
 
 
-def words_of(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of each word, ASCII letters lowered, and its start and end in code points."""
+def words_of(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each word, ASCII letters lowered, its start and end in code points, and the number of its line."""
     import xxhash
 
     data = text.encode()
     codes = np.frombuffer(data, dtype=np.uint8)
     edges = np.flatnonzero(np.diff(SPACES[codes], prepend=True, append=True))
+    lines = np.cumsum(codes == ord("\n"))[edges[::2]]
     if len(data) > len(text):
         edges = np.concatenate([[0], np.cumsum((codes & 0xC0) != 0x80)])[edges]
     hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, data.lower().split())), dtype=">u8").astype(np.uint64)
-    return hashes, edges[::2], edges[1::2]
+    return hashes, edges[::2], edges[1::2], lines
 
 
 def anchors(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,26 +70,37 @@ def anchors(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def stretches(docs: DataFrame, min_words: int) -> DataFrame:
-    """The stretches of each text with their place, anchor and digest; texts under ``min_words`` words have none."""
+    """The lines and stretches of each text with their place and digest; those under ``min_words`` words are left out.
+
+    ``line`` is null for a line.  For a stretch it is the first word of the line that holds it, or -1 if it crosses lines.
+    """
 
     def task(batches: Iterator[Lists]) -> Iterator[Lists]:
         import xxhash
 
-        names = ("doc_id", "word", "words", "start", "end", "anchor", "digest")
+        names = ("doc_id", "word", "words", "start", "end", "line", "anchor", "digest")
         for batch in batches:
             out: Lists = {n: [] for n in names}
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                hashes, starts, ends = words_of(text or "")
+                hashes, starts, ends, lines = words_of(text or "")
                 if len(hashes) < min_words:
                     continue
                 place, least = anchors(hashes, min_words)
+                opens = np.flatnonzero(np.diff(lines, prepend=-1))
+                closes = np.append(opens[1:], len(lines))
+                whole = closes - opens >= min_words
                 first = np.flatnonzero(np.diff(place, prepend=-1))
                 stop = np.append(first[1:], len(place)) + min_words - 1
+                line = np.where(lines[first] == lines[stop - 1], opens[np.searchsorted(opens, first, "right") - 1], -1)
+                n_lines = int(whole.sum())
+                first, stop = np.concatenate([opens[whole], first]), np.concatenate([closes[whole], stop])
                 data = memoryview(hashes.tobytes())
                 digests = [xxhash.xxh3_64_intdigest(data[8 * a : 8 * b]) for a, b in zip(first.tolist(), stop.tolist())]
+                digests = np.array(digests, dtype=np.uint64)
+                anchor = np.concatenate([digests[:n_lines], least[first[n_lines:]]])
                 columns = ([doc_id] * len(first), first.tolist(), (stop - first).tolist(), starts[first].tolist(),
-                           ends[stop - 1].tolist(), least[first].view(np.int64).tolist(),
-                           np.array(digests, dtype=np.uint64).view(np.int64).tolist())
+                           ends[stop - 1].tolist(), [None] * n_lines + line.tolist(), anchor.view(np.int64).tolist(),
+                           digests.view(np.int64).tolist())
                 for name, column in zip(names, columns):
                     out[name] += column
                 if len(out["word"]) >= ROWS_OUT:
@@ -91,12 +109,12 @@ def stretches(docs: DataFrame, min_words: int) -> DataFrame:
             if out["word"]:
                 yield out
 
-    schema = type_of(docs, "doc_id") + ", word int, words int, start int, end int, anchor long, digest long"
+    schema = type_of(docs, "doc_id") + ", word int, words int, start int, end int, line int, anchor long, digest long"
     return map_lists(docs.select("doc_id", "text"), task, schema)
 
 
 def windows(docs: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame:
-    """Every window of ``min_words`` words in the wanted stretches, in the columns of stretches."""
+    """Every window of ``min_words`` words in the wanted stretches, in the columns of stretches but ``line``."""
 
     def task(batches: Iterator[Lists]) -> Iterator[Lists]:
         import xxhash
@@ -106,7 +124,7 @@ def windows(docs: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame:
             out: list[tuple] = []
             for doc_id, text, spans in zip(batch["doc_id"], batch["text"], batch["spans"]):
                 for s in spans:
-                    hashes, starts, ends = words_of(text[s["start"] : s["end"]] if text else "")
+                    hashes, starts, ends, _ = words_of(text[s["start"] : s["end"]] if text else "")
                     data = memoryview(hashes.tobytes())
                     # Of rows that repeat an id, only those with this text count.
                     if xxhash.xxh3_64_intdigest(data) != s["digest"] % (1 << 64):
@@ -128,12 +146,12 @@ def windows(docs: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame:
     return map_lists(rows, task, schema)
 
 
-def first_places(found: DataFrame) -> DataFrame:
-    """Where each digest stands first (``first``) and last (``last``)."""
+def first_places(found: DataFrame, which: str = "true") -> DataFrame:
+    """Where each digest stands first (``first``) and last (``last``), for those that meet the condition ``which``."""
     place = F.struct(*PLACE)
     # As a table of its own, it lets Spark split the tasks of later joins where a passage is very common.
     return materialize(found.groupBy("anchor", "digest").agg(
-        F.min(place).alias("first"), F.max(place).alias("last"), F.min_by(F.struct("words", "end"), place).alias("size")), "passage_dedup")
+        F.min(place).alias("first"), F.max(place).alias("last"), F.min_by(F.struct("words", "end"), place).alias("size")).where(which), "passage_dedup")
 
 
 def later_ones(found: DataFrame, first: DataFrame) -> DataFrame:
@@ -153,13 +171,19 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Null and empty texts have no passages.  Each row needs an id of its own; ``cut_repeats`` takes any rows.
     """
     found = materialize(stretches(docs, min_words), "passage_dedup")
+    lines, found = found.where("line is null"), found.where("line is not null")
+    copies = materialize(later_ones(lines, first_places(lines, "first <> last")), "passage_dedup")
     shared = materialize(found.groupBy("anchor").count().where("count > 1").select("anchor"), "passage_dedup")
-    found = materialize(found.join(shared, "anchor", "left_semi"), "passage_dedup")
+    # A stretch inside the later copy of a line is covered, and all its words stand in the first copy too.
+    covered = copies.select(F.col("doc_id").alias("_doc_id"), F.col("word").alias("_word"))
+    found = found.join(shared, "anchor", "left_semi").join(
+        covered, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("line") == F.col("_word")), "left_anti")
+    found = materialize(found.drop("line"), "passage_dedup")
     first = first_places(found)
     varied = materialize(first.groupBy("anchor").count().where("count > 1").select("anchor"), "passage_dedup")
     wanted = first.join(varied, "anchor", "left_semi").select("first.*", "size.*", "anchor", "digest")
     single = materialize(windows(docs, wanted, min_words), "passage_dedup")
-    again = later_ones(found, first).union(later_ones(single, first_places(single)))
+    again = copies.union(later_ones(found, first)).union(later_ones(single, first_places(single, "first <> last")))
     line = Window.partitionBy("doc_id").orderBy("word", "start", F.col("words").desc())
     reached = F.max(F.col("word") + F.col("words")).over(line.rowsBetween(Window.unboundedPreceding, -1))
     again = again.withColumn("opens", F.when(F.col("word") <= reached, 0).otherwise(1))
