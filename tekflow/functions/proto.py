@@ -22,11 +22,14 @@ from __future__ import annotations
 import io
 import struct
 import zipfile
+from collections.abc import Iterator
 
 import numpy as np
 
 HEADER = b"EK Export v1".ljust(16, b" ")
 KEYS, REVISED_KEYS = 7, 8
+KEY_NUMBERS = {2: "transmission_risk_level", 3: "rolling_start_number", 4: "rolling_period", 5: "report_type",
+               6: "days_since_onset"}
 
 VARINT, FIXED64, LEN, FIXED32 = 0, 1, 2, 5
 
@@ -49,10 +52,6 @@ def zigzag32(n: int) -> int:
     return (n << 1) ^ (n >> 31)
 
 
-def unzigzag(n: int) -> int:
-    return (n >> 1) ^ -(n & 1)
-
-
 def tag(field: int, wire: int) -> bytes:
     return varint((field << 3) | wire)
 
@@ -177,9 +176,8 @@ def unzip_intact(data: bytes) -> list[tuple[str, bytes | None]]:
 # ---------------------------------------------------------------- decoding
 
 
-def fields(buf: bytes) -> list[tuple[int, int, object]]:
+def fields(buf: bytes) -> Iterator[tuple[int, int, object]]:
     """(field, wire type, value) triples of one message; raises ValueError on bad input."""
-    out = []
     i, n = 0, len(buf)
 
     def read_varint() -> int:
@@ -201,62 +199,101 @@ def fields(buf: bytes) -> list[tuple[int, int, object]]:
         key = read_varint()
         field, wire = key >> 3, key & 7
         if wire == VARINT:
-            out.append((field, wire, read_varint()))
+            yield field, wire, read_varint()
         elif wire == FIXED64:
             if i + 8 > n:
                 raise ValueError("truncated fixed64")
-            out.append((field, wire, struct.unpack("<Q", buf[i:i + 8])[0]))
+            yield field, wire, struct.unpack("<Q", buf[i:i + 8])[0]
             i += 8
         elif wire == LEN:
             ln = read_varint()
             if i + ln > n:
                 raise ValueError("truncated bytes")
-            out.append((field, wire, buf[i:i + ln]))
+            yield field, wire, buf[i:i + ln]
             i += ln
         elif wire == FIXED32:
-            out.append((field, wire, struct.unpack("<I", buf[i:i + 4])[0]))
+            yield field, wire, struct.unpack("<I", buf[i:i + 4])[0]
             i += 4
         else:
             raise ValueError(f"unsupported wire type {wire}")
-    return out
-
 
-def as_int32(v: int) -> int:
-    v &= 0xFFFFFFFFFFFFFFFF
-    if v >= 1 << 63:
-        v -= 1 << 64
-    return v
 
-
-def parse_export(body: bytes) -> dict:
-    """Header fields and keys of an export body (``HEADER`` + Export message)."""
+def split_export(body: bytes, field: int = KEYS, part_keys: int = 100_000) -> tuple[dict, list[tuple[bytes, bytes]]]:
+    """The header fields of an export body, and one of its lists of keys in parts for ``decode_keys``."""
     if not body.startswith(HEADER):
         raise ValueError("missing export header")
-    out = {"start_s": None, "end_s": None, "region": None, "keys": [], "revised_keys": []}
-    for f, _, v in fields(body[len(HEADER):]):
-        if f == 1:
-            out["start_s"] = v
-        elif f == 2:
-            out["end_s"] = v
-        elif f == 3:
-            out["region"] = bytes(v).decode("utf-8")
-        elif f in (KEYS, REVISED_KEYS):
-            k = {"key": None, "risk": None, "rsn": None, "rp": None, "report_type": None, "dso": None}
-            for kf, _, kv in fields(bytes(v)):
-                if kf == 1:
-                    k["key"] = bytes(kv)
-                elif kf == 2:
-                    k["risk"] = as_int32(kv)
-                elif kf == 3:
-                    k["rsn"] = as_int32(kv)
-                elif kf == 4:
-                    k["rp"] = as_int32(kv)
-                elif kf == 5:
-                    k["report_type"] = as_int32(kv)
-                elif kf == 6:
-                    k["dso"] = unzigzag(kv)
-            out["keys" if f == KEYS else "revised_keys"].append(k)
-    return out
+    head, parts, keys = {"start_s": None, "end_s": None, "region": None}, [], []
+
+    def close() -> None:
+        if keys:
+            parts.append((b"".join(keys), np.fromiter(map(len, keys), np.int32, len(keys)).tobytes()))
+            keys.clear()
+
+    for number, wire, value in fields(memoryview(body)[len(HEADER):]):
+        if (number, wire) == (field, LEN):
+            keys.append(value)
+            if len(keys) == part_keys:
+                close()
+        elif wire == FIXED64 and number in (1, 2):
+            head["start_s" if number == 1 else "end_s"] = value
+        elif (number, wire) == (3, LEN):
+            head["region"] = bytes(value).decode("utf-8")
+    close()
+    if max(head["start_s"] or 0, head["end_s"] or 0) >= 1 << 63:
+        raise ValueError("a time is out of range")
+    return head, parts
+
+
+def varints_at(codes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The varint at each of the places, and the place after it; ``codes`` ends with a zero that belongs to none."""
+    values, at, more = np.zeros(len(at), np.uint64), at.copy(), np.ones(len(at), bool)
+    for shift in range(0, 70, 7):
+        byte = codes[np.minimum(at, len(codes) - 1)]
+        values |= np.where(more, byte & 0x7F, 0).astype(np.uint64) << np.uint64(shift)
+        at += more
+        more &= byte > 0x7F
+        if not more.any():
+            return values, at
+    raise ValueError("varint too long")
+
+
+def decode_keys(data: bytes, sizes: bytes) -> tuple[list[bytes | None], dict[str, np.ma.MaskedArray]]:
+    """The bytes and the numbers of key messages that stand one after another, with their sizes as int32.
+
+    The reverse of ``encode_keys``: the first field of every key is read at once, then the second, and so on.
+    A number that a key lacks is masked.  Raises ValueError on bad input and on numbers beyond 32 bits.
+    """
+    lengths = np.frombuffer(sizes, np.int32).astype(np.int64)
+    ends, codes = np.cumsum(lengths), np.frombuffer(data + b"\0", np.uint8)
+    at, n = ends - lengths, len(lengths)
+    first, last = np.full(n, -1), np.full(n, -1)
+    numbers = {name: np.ma.masked_all(n, np.int64) for name in KEY_NUMBERS.values()}
+    rows = np.flatnonzero(at < ends)
+    while len(rows):
+        tags, start = varints_at(codes, at[rows])
+        wire = tags & np.uint64(7)
+        if not np.isin(wire, (VARINT, FIXED64, LEN, FIXED32)).all():
+            raise ValueError("unsupported wire type")
+        sized, plain = wire == LEN, wire == VARINT
+        values = np.zeros(len(rows), np.uint64)
+        values[sized | plain], start[sized | plain] = varints_at(codes, start[sized | plain])
+        if (values[sized] > len(data)).any():
+            raise ValueError("truncated bytes")
+        stop = start + np.select([wire == FIXED64, wire == FIXED32, sized], [8, 4, np.where(sized, values, 0).astype(np.int64)], 0)
+        if (stop > ends[rows]).any():
+            raise ValueError("truncated key")
+        mine = tags == (1 << 3 | LEN)
+        first[rows[mine]], last[rows[mine]] = start[mine], stop[mine]
+        for number, name in KEY_NUMBERS.items():
+            mine = tags == (number << 3 | VARINT)
+            numbers[name][rows[mine]] = values[mine].view(np.int64)
+        at[rows] = stop
+        rows = rows[stop < ends[rows]]
+    zigzag = numbers["days_since_onset"]
+    numbers["days_since_onset"] = (zigzag >> 1 & (1 << 63) - 1) ^ -(zigzag & 1)
+    if any((column >> 31 != column >> 63).any() for column in numbers.values()):
+        raise ValueError("a number of a key is out of range")
+    return [None if a < 0 else data[a:b] for a, b in zip(first.tolist(), last.tolist())], numbers
 
 
 def parse_signature(sig: bytes) -> bytes | None:

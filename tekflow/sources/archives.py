@@ -1,87 +1,107 @@
 """Reading export archives back into key rows.
 
-Files are read with Spark's ``binaryFile`` source and decoded in
-Arrow-batched tasks; a nested archive (an outer zip of per-group archives)
-yields the rows of every inner archive.
+Files are read with Spark's ``binaryFile`` source and unpacked, and their keys
+are decoded column by column in tasks of their own.  A nested archive (an outer
+zip of per-group archives) yields the rows of every inner archive.
 """
 
 from __future__ import annotations
 
-import base64
+import binascii
+from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tekflow.functions import proto
 from tekflow.session import ship_package
 
-ARCHIVE_ROW_SCHEMA = (
-    "path string, entry string, key_data string, rolling_start_number int, rolling_period int, "
-    "transmission_risk_level int, report_type int, days_since_onset int, start_s bigint, end_s bigint, "
-    "region string, signature_ok boolean"
-)
-_COLUMNS = [c.split(" ")[0] for c in ARCHIVE_ROW_SCHEMA.split(", ")]
+PART_KEYS = 100_000
+_FILE = [("path", pa.string()), ("entry", pa.string())]
+_HEAD = [("start_s", pa.int64()), ("end_s", pa.int64()), ("region", pa.string()), ("signature_ok", pa.bool_())]
+_NUMBERS = ("rolling_start_number", "rolling_period", "transmission_risk_level", "report_type", "days_since_onset")
+KEY_ROWS = pa.schema([*_FILE, ("key_data", pa.string()), *[(name, pa.int32()) for name in _NUMBERS], *_HEAD])
+PARTS = pa.schema([*_FILE, *_HEAD, ("keys", pa.binary()), ("sizes", pa.binary())])
 
 
-def _plain_rows(path: str, entry: str, files: dict, verifier) -> list[dict]:
-    body, sig = files.get("export.bin"), files.get("export.sig")
-    parsed = proto.parse_export(body)
+def _parts(path: str, entry: str, files: dict, verifier, part_keys: int) -> list[dict]:
+    body, sig = files["export.bin"], files.get("export.sig")
+    if None in files.values():
+        raise ValueError("a file of the archive is damaged")
+    head, parts = proto.split_export(body, part_keys=part_keys)
     sig_bytes = proto.parse_signature(sig) if sig is not None else None
-    ok = bool(sig_bytes) and verifier.verify(body, sig_bytes)
-    head = {"path": path, "entry": entry, "start_s": parsed["start_s"], "end_s": parsed["end_s"],
-            "region": parsed["region"], "signature_ok": ok}
-    rows = []
-    numbers = [v for k in parsed["keys"] for v in (k["rsn"], k["rp"], k["risk"], k["report_type"], k["dso"])]
-    if any(v is not None and not -(1 << 31) <= v < 1 << 31 for v in numbers):
-        raise ValueError("a number of a key is out of range")
-    for k in parsed["keys"]:
-        r = dict(head)
-        r.update({"key_data": base64.b64encode(k["key"]).decode("ascii") if k["key"] is not None else None,
-                  "rolling_start_number": k["rsn"], "rolling_period": k["rp"], "transmission_risk_level": k["risk"],
-                  "report_type": k["report_type"], "days_since_onset": k["dso"]})
-        rows.append(r)
-    return rows
+    head |= {"path": path, "entry": entry, "signature_ok": bool(sig_bytes) and verifier.verify(body, sig_bytes)}
+    return [head | {"keys": keys, "sizes": sizes} for keys, sizes in parts]
 
 
-def decode_archive(path: str, data: bytes, verifier) -> list[dict]:
-    """Key rows of one archive file; an all-null row with signature_ok false for it, or for an inner archive, if damaged."""
-
-    def bad(entry: str) -> list[dict]:
-        return [{c: None for c in _COLUMNS} | {"path": path, "entry": entry, "signature_ok": False}]
-
-    def plain(entry: str, files: dict) -> list[dict]:
-        return bad(entry) if None in files.values() else _plain_rows(path, entry, files, verifier)
-
+def archive_parts(path: str, data: bytes, verifier, part_keys: int = PART_KEYS) -> Iterator[dict]:
+    """The keys of one archive file, still encoded, in parts; one without keys for the file, or for an inner archive, if damaged."""
+    bad = {"path": path, "entry": "", "signature_ok": False, "keys": None}
     # A damaged file can fail anywhere in decoding, and must not stop the other files.
     try:
         entries = proto.unzip_intact(data)
         if "export.bin" in dict(entries):
-            return plain("", dict(entries))
+            yield from _parts(path, "", dict(entries), verifier, part_keys)
+            return
     except Exception:
-        return bad("")
-    rows = []
+        entries = []
     for name, inner in entries:
         try:
-            rows.extend(plain(name, dict(proto.unzip_intact(inner))))
+            yield from _parts(path, name, dict(proto.unzip_intact(inner)), verifier, part_keys)
         except Exception:
-            rows.extend(bad(name))
-    return rows or bad("")
+            yield bad | {"entry": name}
+    if not entries:
+        yield bad
+
+
+def key_rows(part: dict) -> pa.RecordBatch:
+    """The rows of one part; a damaged one gives a single row without a key and with signature_ok false."""
+    bad = pa.RecordBatch.from_pylist([{"path": part["path"], "entry": part["entry"], "signature_ok": False}], schema=KEY_ROWS)
+    if part["keys"] is None:
+        return bad
+    try:
+        keys, numbers = proto.decode_keys(part["keys"], part["sizes"])
+    except ValueError:
+        return bad
+    columns = {name: pa.array(column.data, mask=np.ma.getmaskarray(column)) for name, column in numbers.items()}
+    columns["key_data"] = pa.array([k if k is None else binascii.b2a_base64(k, newline=False) for k in keys], pa.binary())
+    return pa.RecordBatch.from_arrays([
+        columns[f.name].cast(f.type) if f.name in columns else pa.repeat(pa.scalar(part[f.name], f.type), len(keys))
+        for f in KEY_ROWS], schema=KEY_ROWS)
 
 
-def read_archives(spark: SparkSession, path: str, verifier, glob: str = "*.zip") -> DataFrame:
-    """One row per key per export body found under ``path`` (recursively)."""
+def decode_archive(path: str, data: bytes, verifier) -> list[dict]:
+    """The rows that ``read_archives`` gives for one archive file."""
+    return [row for part in archive_parts(path, data, verifier) for row in key_rows(part).to_pylist()]
+
+
+def read_archives(spark: SparkSession, path: str, verifier, glob: str = "*.zip", part_keys: int = PART_KEYS) -> DataFrame:
+    """One row per key per export body found under ``path`` (recursively).
+
+    A task unpacks a file and checks its signatures.  The keys go on in parts of ``part_keys``, which other tasks decode, so that
+    a large archive is no single task's work.  A damaged file or inner archive gives one row without a key and
+    with ``signature_ok`` false; where only keys are damaged, each part that holds some does.
+    """
     ship_package(spark)
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", glob).load(path).select("path", "content"))
 
-    def decode(batches):
-        for pdf in batches:
-            rows = []
-            for p, content in zip(pdf["path"], pdf["content"]):
-                rows.extend(decode_archive(p, bytes(content), verifier))
-            yield pd.DataFrame(rows, columns=_COLUMNS)
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, content in zip(batch["path"], batch["content"]):
+                for part in archive_parts(file.as_py(), content.as_py(), verifier, part_keys):
+                    yield pa.RecordBatch.from_pylist([part], schema=PARTS)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for n in range(batch.num_rows):
+                yield key_rows(batch.slice(n, 1).to_pylist()[0])
 
-    return files.mapInPandas(decode, ARCHIVE_ROW_SCHEMA)
+    parts = files.mapInArrow(unpack, from_arrow_schema(PARTS))
+    return parts.repartition(F.xxhash64("path", "entry", "keys")).mapInArrow(decode, from_arrow_schema(KEY_ROWS))
 
 
 def write_files(df: DataFrame, out_dir: str, name_col: str, data_col: str) -> DataFrame:

@@ -58,10 +58,12 @@ def test_store_ends_as_with_the_check_on(spark, batch):
     with zipfile.ZipFile(io.BytesIO(open(path, "rb").read())) as z:
         export, signature = z.read("export.bin"), z.read("export.sig")
     assert signer.verifier().verify(export, proto.parse_signature(signature))
-    parsed = proto.parse_export(export)
-    assert parsed["keys"] == []
-    assert {k["key"] for k in parsed["revised_keys"]} == {f"testkey-{n:08d}".encode() for n in (1, 2, 7)}
-    assert {(k["report_type"], k["rsn"], k["rp"]) for k in parsed["revised_keys"]} == {(5, (day_of(D) - 2) * 144, 144)}
+    assert proto.split_export(export)[1] == []
+    (part,) = proto.split_export(export, proto.REVISED_KEYS)[1]
+    revised, numbers = proto.decode_keys(*part)
+    assert set(revised) == {f"testkey-{n:08d}".encode() for n in (1, 2, 7)}
+    for name, value in {"report_type": 5, "rolling_start_number": (day_of(D) - 2) * 144, "rolling_period": 144}.items():
+        assert numbers[name].tolist() == [value] * 3
 
 
 def test_rerun_after_a_failure_ends_the_same_way(spark, batch, monkeypatch):

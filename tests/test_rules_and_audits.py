@@ -62,6 +62,35 @@ def test_own_chain_rewrites_drops_and_rejects(spark):
     assert unchanged == {i: len(k) for i, (_, k) in lists.items()}
 
 
+def test_rule_as_a_table_function(spark):
+    def no_overlap(upload):
+        # Cuts a key short where the next one starts, drops one of the same start, and refuses keys out of order.
+        keys = upload["keys"]
+        for one, two in zip(keys, [*keys[1:], None]):
+            gap = one.rolling_period if two is None else two.rolling_start_number - one.rolling_start_number
+            if gap < 0:
+                raise chains.Refused
+            if gap:
+                yield one.asDict() | {"rolling_period": min(gap, one.rolling_period)}
+
+    lists = {
+        1: [key(1, TODAY - 2, rp=144), key(2, TODAY - 2, rp=144), key(3, TODAY - 1, rp=200), key(4, TODAY, rp=7)],
+        2: [key(1, TODAY), key(2, TODAY - 1)],
+        3: [],
+        4: [key(1, TODAY), key(2, TODAY - 1, rp=145)],
+    }
+    up = _client_uploads(spark, [upload_row(i, D, "v2", None, body(k)) for i, k in lists.items()])
+    rule = chains.UploadRule("no_overlap", table=no_overlap)
+    short = chains.UploadRule("too_short", rejects=lambda keys: F.exists(keys, lambda k: k["rolling_period"] < 7))
+    done = chains.apply_rules(up, [], [chains.STRICT_PERIOD, rule, short])
+    assert done.columns == [*up.columns, "rejected_by"]
+    got = {r.upload_id: (r.rejected_by, r["keys"] and [(k.key_data, k.rolling_period) for k in r["keys"]]) for r in done.collect()}
+    assert got == {1: ("strict_period", None), 2: ("no_overlap", None), 3: (None, []), 4: ("strict_period", None)}
+    (first,) = chains.apply_rules(up.where("upload_id = 1"), [rule], [short]).collect()
+    assert first.rejected_by is None
+    assert [(k.key_data, k.rolling_period) for k in first["keys"]] == [(key_text(2), 144), (key_text(3), 144), (key_text(4), 7)]
+
+
 def test_counting_in_lists_agrees_with_the_exploded_chains(spark, sf0001):
     parsed = plans.parsed(spark, sf0001).filter(~F.col("malformed"))
     kept = RU.ingest(parsed).select("upload_id").union(RU.ingest_next_day(parsed).select("upload_id")).union(

@@ -6,6 +6,8 @@ import base64
 import os
 import tempfile
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from builders import D, DAY, HOUR, body, day_of, key, key_text, padded_keys, token, upload_row, uploads_df
@@ -215,3 +217,45 @@ def test_damaged_archive_gives_a_row_and_never_stops_the_job():
     for broken in (b"", b"no archive", data[:-30], proto.zip_entries([("export.bin", far)])):
         rows = decode_archive("p", proto.zip_entries([("a.zip", broken), ("b.zip", data)]), signer)
         assert [(r["entry"], r["key_data"] is not None) for r in rows] == [("a.zip", False), ("b.zip", True)]
+
+
+def test_keys_read_back_by_columns():
+    # Numbers at their limits; the last message has fields of other kinds, a repeated one and no key.
+    rows = [(bytes(range(n)), n * 7, (-1) ** n * (2**31 - 1 - n), -n, (-3) ** n) for n in range(20)]
+    odd = (proto.f_fixed64(9, 5) + proto.f_varint(3, 1) + proto.f_bytes(12, b"x" * 200) + proto.tag(10, proto.FIXED32) + b"abcd"
+           + proto.f_varint(3, 2) + proto.f_varint(20, 2**63))
+    info = proto.signature_info("v1", "1", "x")
+    export = proto.export_body(1, 2, "es", info, [*(proto.key_v2(*r) for r in rows), odd])
+    head, parts = proto.split_export(export, part_keys=8)
+    assert head == {"start_s": 1, "end_s": 2, "region": "es"} and len(parts) == 3
+    got = []
+    for part in parts:
+        keys, numbers = proto.decode_keys(*part)
+        names = ("rolling_start_number", "rolling_period", "report_type", "days_since_onset", "transmission_risk_level")
+        got += zip(keys, *(numbers[n].tolist() for n in names))
+    assert got == [(*r, None) for r in rows] + [(None, 2, None, None, None, None)]
+    # Too large, too small, cut short, without an end, and of an unknown kind.
+    for broken in (proto.f_varint(3, 2**31), proto.f_varint(3, -(2**31) - 1), proto.f_bytes(1, b"key")[:-1], b"\x18" + b"\xff" * 12, b"\x0b"):
+        with pytest.raises(ValueError):
+            proto.decode_keys(broken, np.array([len(broken)], np.int32).tobytes())
+
+
+def test_large_archive_is_decoded_in_parts(spark, tmp_path):
+    signer = Signer.generate()
+    info = proto.signature_info("v1", "1", "x")
+    export = proto.export_body(0, 7200, "es", info, [proto.key_v2(b"%016d" % n, n, 144, 1, -n) for n in range(2500)])
+    inner = proto.zip_entries([("export.bin", export), ("export.sig", proto.signature_list(info, signer.sign(export)))])
+    (tmp_path / "plain one.zip").write_bytes(inner)
+    (tmp_path / "outer.zip").write_bytes(proto.zip_entries([("a", inner), ("b", inner)]))
+    # Spark would put the few rows of this test into one task.
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    rows = AR.read_archives(spark, str(tmp_path), signer.verifier(), part_keys=100).withColumn("task", F.spark_partition_id())
+    spark.conf.set(merge, "false")
+    found = rows.groupBy("path", "entry").agg(
+        F.count("key_data").alias("n"), F.countDistinct("key_data", "rolling_start_number").alias("different"),
+        F.bool_and("signature_ok").alias("ok"), F.sum(F.expr("rolling_start_number + days_since_onset")).alias("zero"),
+        F.countDistinct("task").alias("tasks")).collect()
+    spark.conf.set(merge, "true")
+    assert sorted(r.entry for r in found) == ["", "a", "b"]
+    assert {(r.n, r.different, r.ok, r.zero) for r in found} == {(2500, 2500, True, 0)}
+    assert min(r.tasks for r in found) > 1
