@@ -75,11 +75,15 @@ def at_anchors(prints: DataFrame, distance: int) -> DataFrame:
 
 
 def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of distinct fingerprints (column ``fp``) that differ in at most ``max_bits`` bits."""
+    """Pairs ``a`` < ``b`` of distinct fingerprints (column ``fp``) that differ in at most ``max_bits`` bits.
+
+    Spark's size estimate doesn't see how often ``at_anchors`` repeats a fingerprint, and would broadcast the replicas.
+    The merge hint keeps both sides out of the driver.
+    """
     near = at_anchors(prints, COVERING_RADIUS).withColumnRenamed("fp", "a")
     far = at_anchors(prints, COVERING_RADIUS + max_bits // 2).withColumnRenamed("fp", "b")
     close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return near.join(far, ["side", "anchor"]).where(close).select("a", "b")
+    return near.hint("merge").join(far.hint("merge"), ["side", "anchor"]).where(close).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
