@@ -15,7 +15,7 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from tekflow.config import DAY_MS, DEFAULT, INTERVAL_MS, INTERVALS_PER_DAY, Settings
 from tekflow.functions.timeutil import floor_to, is_multiple, key_day, next_bucket, release_ms
-from tekflow.session import ship_package
+from tekflow.session import materialize, ship_package
 
 
 def with_release(keys: DataFrame, s: Settings = DEFAULT) -> DataFrame:
@@ -216,16 +216,6 @@ def _matches(keys, reqs):
         yield (rid, chunk, since, until, expires), mask
 
 
-def _count_windows(keys, reqs):
-    """How many keys answer each request of one day (and key chunk)."""
-    import numpy as np
-    import pyarrow as pa
-
-    counts = [(row[0], int(np.count_nonzero(mask))) for row, mask in _matches(keys, reqs)]
-    return pa.table({"request_id": pa.array([c[0] for c in counts], pa.int64()),
-                     "n_keys": pa.array([c[1] for c in counts], pa.int64())})
-
-
 def _answer_windows(keys, reqs):
     """Per request of one day (and key chunk): the matching key texts in its window, newest first.
 
@@ -305,12 +295,44 @@ def _blocks(keys: DataFrame, visited: DataFrame, valid: DataFrame, s: Settings,
     return blocks.groupBy("_day", "_chunk", "_salt").cogroup(reqs.groupBy("_day", "_chunk", "_salt")), n_chunks
 
 
-def count_answers(keys: DataFrame, visited: DataFrame, valid: DataFrame, s: Settings = DEFAULT,
-                  max_keys_per_task: int = 2_000_000, max_requests_per_task: int = 500) -> DataFrame:
-    """``request_id`` and ``n_keys``, the length of its answer, for requests that ``resolve_cursor_requests`` accepted."""
-    blocks, _ = _blocks(keys, visited, valid, s, max_keys_per_task, max_requests_per_task)
-    counts = blocks.applyInArrow(_count_windows, "request_id bigint, n_keys bigint")
-    return counts.groupBy("request_id").agg(F.sum("n_keys").alias("n_keys"))
+def _wanted(col: str) -> Column:
+    """A request's cleaned country list in a fixed order; null for no filter."""
+    return F.when(_is_unfiltered(col), F.lit(None).cast("array<string>")).otherwise(F.array_sort(_clean_codes(col)))
+
+
+def _with_countries(keys: DataFrame, visited: DataFrame, s: Settings) -> DataFrame:
+    """Stored keys with ``release_ms``, ``o`` (trimmed origin) and ``v`` (trimmed visits, sorted)."""
+    key_visits = visited.groupBy("exposed_id").agg(F.array_sort(F.collect_set(F.rtrim("country"))).alias("v"))
+    return with_release(keys, s).join(key_visits, "exposed_id", "left").withColumns(
+        {"o": F.rtrim("country_origin"), "v": F.coalesce("v", F.array().cast("array<string>"))})
+
+
+def count_answers(keys: DataFrame, visited: DataFrame, valid: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """``request_id`` and ``n_keys``, the length of its answer, for requests that ``resolve_cursor_requests`` accepted.
+
+    Keys of one release bucket with the same countries answer the same requests, so they are counted together.  Each
+    different filter gets the number of its keys released up to the start and the end of every window asked for; an
+    answer's length is the difference of two such numbers.  No key is repeated per request.
+    """
+    kind = F.struct("o", "v").alias("kind")
+    kinds = materialize(_with_countries(keys, visited, s).groupBy("release_ms", kind).agg(F.count(F.lit(1)).alias("n")), "key-kinds")
+    asked = valid.select("request_id", "since_ms", "next_cursor_ms",
+                         F.struct(_wanted("origin_countries").alias("o"), _wanted("visited_countries").alias("v")).alias("filter"))
+    # Null stands for any country.
+    anywhere = F.array(F.lit(None).cast("string"))
+    filters = asked.select("filter").distinct().withColumn("_o", F.explode(F.coalesce("filter.o", anywhere))).withColumn(
+        "_v", F.explode(F.coalesce("filter.v", anywhere)))
+    places = kinds.select("kind").distinct().withColumn("_ko", F.explode(F.array_union(F.array("kind.o"), anywhere))).withColumn(
+        "_kv", F.explode(F.array_union("kind.v", anywhere)))
+    fits = filters.join(places, F.col("_o").eqNullSafe(F.col("_ko")) & F.col("_v").eqNullSafe(F.col("_kv"))).select("filter", "kind").distinct()
+    released = fits.join(kinds, "kind").groupBy("filter", "release_ms").agg(F.sum("n").alias("n"))
+    end = lambda at, sign: F.struct(F.col(at).alias("at"), F.lit(sign).alias("sign"))
+    ends = asked.select("request_id", "filter", F.explode(F.array(end("since_ms", -1), end("next_cursor_ms", 1))).alias("end")).select(
+        "request_id", "filter", "end.*")
+    until = ends.select("filter", "at").distinct().join(released, "filter").filter("release_ms <= at").groupBy("filter", "at").agg(
+        F.sum("n").alias("n"))
+    return ends.join(until, ["filter", "at"], "left").groupBy("request_id").agg(
+        F.sum(F.col("sign") * F.coalesce("n", F.lit(0))).alias("n_keys"))
 
 
 def serve_requests(keys: DataFrame, visited: DataFrame, requests: DataFrame, s: Settings = DEFAULT,

@@ -36,3 +36,16 @@ def test_salted_windows_give_the_same_answers(spark, sf001):
     d1 = {r.request_id: tuple(r.keys or ()) for r in R.serve_day_requests(keys, days).collect()}
     d2 = {r.request_id: tuple(r.keys or ()) for r in R.serve_day_requests(keys, days, max_requests_per_task=1).collect()}
     assert d1 == d2
+
+
+def test_answers_are_counted_without_sending_keys_to_requests(spark, sf0001, capsys):
+    from tekflow.operators import retrieval as R
+    from tekflow.sources.tables import distinct_rows, load
+
+    keys, visits = load(spark, sf0001, "exposed_keys"), load(spark, sf0001, "key_visits")
+    req = distinct_rows(load(spark, sf0001, "cursor_requests"), "request_id")
+    counts = R.count_answers(keys, visits, R.resolve_cursor_requests(req).filter("status = 200"))
+    served = R.serve_requests(keys, visits, req).filter("status < 300")
+    assert {r.request_id: r.n_keys for r in counts.collect()} == {r.request_id: r.n_keys for r in served.collect()}
+    counts.explain()
+    assert "CoGroup" not in capsys.readouterr().out
