@@ -49,3 +49,9 @@ def test_answers_are_counted_without_sending_keys_to_requests(spark, sf0001, cap
     assert {r.request_id: r.n_keys for r in counts.collect()} == {r.request_id: r.n_keys for r in served.collect()}
     counts.explain()
     assert "CoGroup" not in capsys.readouterr().out
+
+
+def test_copies_of_keys_do_not_grow_with_the_requests_of_a_day(spark):
+    from tekflow.operators import retrieval as R
+
+    assert [spark.range(n).agg(R._tasks(10)).first()[0] for n in (5, 20, 1_000, 100_000)] == [1, 2, 4, 4]
