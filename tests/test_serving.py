@@ -55,3 +55,16 @@ def test_copies_of_keys_do_not_grow_with_the_requests_of_a_day(spark):
     from tekflow.operators import retrieval as R
 
     assert [spark.range(n).agg(R._tasks(10)).first()[0] for n in (5, 20, 1_000, 100_000)] == [1, 2, 4, 4]
+
+
+def test_one_copy_of_a_days_keys_answers_all_its_windows():
+    import pyarrow as pa
+
+    from tekflow.operators import retrieval as R
+
+    rows = [{"exposed_id": n, "key_data": f"k{n}", "received_at_ms": n, "_free": 0} for n in range(5)]
+    rows += [{"request_id": n, "_ra": n or None, "_ru": 4} for n in range(4)]
+    names = ["exposed_id", "key_data", "received_at_ms", "_free", "request_id", "_ra", "_ru"]
+    batch = pa.RecordBatch.from_pylist([{c: row.get(c) for c in names} for row in rows])
+    answers = {r["request_id"]: r["_keys"] for b in R._answer_day(iter([batch])) for r in b.to_pylist()}
+    assert answers == {0: ["k3", "k2", "k1", "k0"], 1: ["k3", "k2", "k1"], 2: ["k3", "k2"], 3: ["k3"]}
