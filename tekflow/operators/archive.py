@@ -2,32 +2,38 @@
 
 Spark groups and orders the keys; ranges of a group's order are encoded in
 parallel Arrow-batched tasks and joined, in order, into one body per group, as a
-repeated field may be written in parts.  Bodies are signed row by row.  One body
-must fit in one value, so Spark's limit of 2 GB for it stands.
+repeated field may be written in parts.  A body is one value, within Spark's limit of
+2 GB, or comes in pieces: rows that follow each other in one partition, the first of
+them marked by ``opens``.  Archives that go to files are signed and written in pieces, so no task
+holds a whole one.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Sequence
+import tempfile
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StringType, StructType
 
 from tekflow.config import DAY_MS, DEFAULT, INTERVAL_MS, Settings
 from tekflow.functions import proto
 from tekflow.functions.ordering import number_rows
 from tekflow.session import ship_package
+from tekflow.sources.archives import PIECE_BYTES, joined_pieces
 
 ARCHIVE_INPUT = ["key_data", "rolling_start_number", "rolling_period", "transmission_risk_level", "report_type",
                  "days_since_onset"]
 # The report type of a key that no longer counts.
 REVOKED = 5
+KEYS_AT_ONCE = 50_000
 
 
 def shuffle_hash(salt: str) -> Column:
@@ -43,21 +49,21 @@ def shuffle_keys(keys: DataFrame, group_cols: list[str], salt: str, out_col: str
 
 
 def with_ranges(keys: DataFrame, group_cols: list[str], range_keys: int) -> DataFrame:
-    """Add ``_range``: equal parts of the span of ``_order`` in each group, about ``range_keys`` keys each."""
+    """Add ``n_keys`` of the group, and ``_range``: equal parts of its span of ``_order``, about ``range_keys`` keys each."""
     text = isinstance(keys.schema["_order"].dataType, StringType)
     place = F.conv(F.substring("_order", 1, 13), 16, 10).cast("double") if text else F.col("_order").cast("double")
     placed = keys.withColumn("_place", place)
     spans = placed.groupBy(*group_cols).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(range_keys)).alias("_ranges"), F.min("_place").alias("_low"), F.max("_place").alias("_high"))
+        F.count(F.lit(1)).cast("int").alias("n_keys"), F.min("_place").alias("_low"), F.max("_place").alias("_high"))
     share = F.coalesce(F.try_divide(F.col("_place") - F.col("_low"), F.col("_high") - F.col("_low")), F.lit(0.0))
-    ranged = placed.join(spans, group_cols).withColumn(
+    ranged = placed.join(spans, group_cols).withColumn("_ranges", F.ceil(F.col("n_keys") / F.lit(range_keys))).withColumn(
         "_range", F.least(F.floor(share * F.col("_ranges")), F.col("_ranges") - 1).cast("long"))
-    return ranged.drop("_place", "_ranges", "_low", "_high")
+    # As bytes, hexadecimal text sorts alike in half the memory.
+    return ranged.withColumn("_order", F.unhex("_order") if text else F.col("_order")).drop("_place", "_ranges", "_low", "_high")
 
 
-def _encode_range(version: str, group_cols: list[str], field: int):
-    def encode(group: tuple[pa.Scalar, ...], keys: pa.Table) -> pa.Table:
-        keys = keys.sort_by("_order")
+def _encode_range(version: str, group_cols: list[str], field: int, sig_info: bytes, piece_bytes: int | None, s: Settings):
+    def encode_some(keys: pa.Table) -> bytes:
         numbers = lambda c: pc.fill_null(keys[c].cast(pa.int64()), 0).to_numpy()
         rsn, rp = numbers("rolling_start_number"), numbers("rolling_period")
         if version == "v1":
@@ -65,21 +71,35 @@ def _encode_range(version: str, group_cols: list[str], field: int):
         else:
             days = numbers("days_since_onset")
             fields = {3: rsn, 4: rp, 5: numbers("report_type"), 6: (days << 1) ^ (days >> 31)}
-        body = proto.encode_keys(keys["_data"].to_pylist(), fields, field)
-        values = [*group, pa.scalar(len(rsn), pa.int32()), pa.scalar(int(rsn[0]), pa.int64()), pa.scalar(body, pa.binary())]
-        names = [*group_cols, "_range", "_n", "_first", "_keys"]
-        return pa.table({name: pa.array([v.as_py()], v.type) for name, v in zip(names, values)})
+        return proto.encode_keys(keys["_data"].to_pylist(), fields, field)
+
+    def encode(group: tuple[pa.Scalar, ...], keys: pa.Table) -> pa.Table:
+        order = pc.sort_indices(keys, sort_keys=[("_order", "ascending")])
+        keys = keys.drop_columns(["_order", "_range", *group_cols]).combine_chunks()
+        start = (keys["rolling_start_number"][order[0].as_py()].as_py() or 0) * (INTERVAL_MS // 1000)
+        end = start + s.bucket_ms // 1000
+        # The first range opens the body.
+        body = b"" if group[-1].as_py() else proto.export_body(start, end, s.region, sig_info, [])
+        body += b"".join(encode_some(keys.take(order.slice(at, KEYS_AT_ONCE))) for at in range(0, len(keys), KEYS_AT_ONCE))
+        places = range(0, len(body), piece_bytes or len(body))
+        same = lambda v, kind: pa.array([v] * len(places), kind)
+        columns = {name: same(v.as_py(), v.type) for name, v in zip([*group_cols, "_range"], group)}
+        return pa.table(columns | {
+            "_at": pa.array(places, pa.int64()), "n_keys": same(keys["n_keys"][0].as_py(), pa.int32()),
+            "start_s": same(start, pa.int64()), "end_s": same(end, pa.int64()),
+            "export_bin": pa.array([body[at : at + (piece_bytes or len(body))] for at in places], pa.binary())})
 
     return encode
 
 
 def export_archives(keys: DataFrame, group_cols: list[str], version: str, order: Column, s: Settings = DEFAULT,
-                    group_types: str = "", field: int = proto.KEYS) -> DataFrame:
+                    group_types: str = "", field: int = proto.KEYS, in_pieces: bool = False) -> DataFrame:
     """One export body per group: ``n_keys``, ``start_s``, ``end_s``, ``export_bin``.
 
     ``order`` fixes the key order inside an archive; the header times come
     from the first key in that order.  ``group_types`` is the DDL of the group
-    columns, ``field`` the list of the export that holds the keys.
+    columns, ``field`` the list of the export that holds the keys.  With ``in_pieces``, a body
+    takes several rows, the first with true ``opens``.
     """
     ship_package(keys.sparkSession)
     cols = [c for c in ARCHIVE_INPUT if c in keys.columns]
@@ -89,45 +109,78 @@ def export_archives(keys: DataFrame, group_cols: list[str], version: str, order:
             prepared = prepared.withColumn(c, F.lit(None).cast("int"))
     ranged = with_ranges(prepared, group_cols, s.keys_per_encoding_task)
     ranged = ranged.withColumn("_data", F.unbase64("key_data")).drop("key_data")
-    parts = ranged.groupBy(*group_cols, "_range").applyInArrow(
-        _encode_range(version, group_cols, field), f"{group_types}, _range bigint, _n int, _first bigint, _keys binary")
     app = (s.app_bundle_id,) if version == "v1" else ()
     sig_info = proto.signature_info(s.key_version, s.key_id, s.algorithm, *app)
-    bucket_s = s.bucket_ms // 1000
+    export = "n_keys int, start_s bigint, end_s bigint, export_bin binary"
+    parts = ranged.groupBy(*group_cols, "_range").applyInArrow(
+        _encode_range(version, group_cols, field, sig_info, PIECE_BYTES if in_pieces else None, s),
+        f"{group_types}, _range bigint, _at bigint, {export}")
+    if in_pieces:
+        placed = parts.repartition(*group_cols).sortWithinPartitions(*group_cols, "_range", "_at")
+        return placed.withColumn("opens", (F.col("_range") == 0) & (F.col("_at") == 0)).drop("_range", "_at")
 
     def join(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_range")
-        start = int(pdf["_first"].iloc[0]) * (INTERVAL_MS // 1000)
-        body = proto.export_body(start, start + bucket_s, s.region, sig_info, []) + b"".join(map(bytes, pdf["_keys"]))
-        row = {c: pdf[c].iloc[0] for c in group_cols}
-        row.update({"n_keys": int(pdf["_n"].sum()), "start_s": start, "end_s": start + bucket_s, "export_bin": body})
-        return pd.DataFrame([row])
+        return pdf.head(1).drop(columns=["_range", "_at"]).assign(export_bin=[b"".join(pdf["export_bin"])])
 
-    schema = f"{group_types}, n_keys int, start_s bigint, end_s bigint, export_bin binary"
-    return parts.groupBy(*group_cols).applyInPandas(join, schema)
+    return parts.groupBy(*group_cols).applyInPandas(join, f"{group_types}, {export}")
 
 
-def export_day_archives(keys: DataFrame, salt: str, s: Settings = DEFAULT) -> DataFrame:
+def export_day_archives(keys: DataFrame, salt: str, s: Settings = DEFAULT, in_pieces: bool = False) -> DataFrame:
     """v1 bodies per key day (risk level, no report type), keys in salted order."""
     k = keys.withColumn("key_day", F.floor(F.col("rolling_start_number") / F.lit(144)).cast("int"))
-    return export_archives(k, ["key_day"], "v1", shuffle_hash(salt), s, "key_day int")
+    return export_archives(k, ["key_day"], "v1", shuffle_hash(salt), s, "key_day int", in_pieces=in_pieces)
 
 
-def export_bundle_archives(keys: DataFrame, salt: str, by: str = "release_ms", s: Settings = DEFAULT) -> DataFrame:
+def export_bundle_archives(keys: DataFrame, salt: str, by: str = "release_ms", s: Settings = DEFAULT,
+                           in_pieces: bool = False) -> DataFrame:
     """v2 bodies per release bucket (report type and days since onset), keys in salted order."""
-    return export_archives(keys, [by], "v2", shuffle_hash(salt), s, f"{by} bigint")
+    return export_archives(keys, [by], "v2", shuffle_hash(salt), s, f"{by} bigint", in_pieces=in_pieces)
 
 
-def export_revoked(keys: DataFrame, salt: str, by: str, s: Settings = DEFAULT) -> DataFrame:
+def export_revoked(keys: DataFrame, salt: str, by: str, s: Settings = DEFAULT, in_pieces: bool = False) -> DataFrame:
     """v2 bodies that tell clients to forget published keys: revised keys of report type 5, in salted order."""
     revoked = keys.withColumn("report_type", F.lit(REVOKED))
-    return export_archives(revoked, [by], "v2", shuffle_hash(salt), s, f"{by} bigint", proto.REVISED_KEYS)
+    return export_archives(revoked, [by], "v2", shuffle_hash(salt), s, f"{by} bigint", proto.REVISED_KEYS, in_pieces)
+
+
+def _sign_pieces(bodies: DataFrame, signer, info: bytes) -> DataFrame:
+    kept = [f"{f.name} {f.dataType.simpleString()}" for f in bodies.schema.fields if f.name not in ("export_bin", "opens")]
+    schema = ", ".join(kept) + ", archive binary, public_key_hash binary, content_hash string, opens boolean"
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, pieces in joined_pieces(batches, "export_bin"):
+            with tempfile.TemporaryFile() as body, tempfile.TemporaryFile() as archive:
+                body.writelines(pieces)
+                body.seek(0)
+                signature = proto.signature_list(info, signer.sign(body))
+                body.seek(0)
+                row["public_key_hash"] = signer.key_hash(body)
+                body.seek(0)
+                proto.write_zip(archive, [("export.bin", body), ("export.sig", signature)])
+                archive.seek(0)
+                row["content_hash"] = base64.b64encode(hashlib.file_digest(archive, "sha256").digest()).decode("ascii")
+                archive.seek(0)
+                opens = True
+                while some := archive.read(1000 * PIECE_BYTES):
+                    cut = [some[at : at + PIECE_BYTES] for at in range(0, len(some), PIECE_BYTES)]
+                    rows = [row | {"archive": piece, "opens": opens and n == 0} for n, piece in enumerate(cut)]
+                    yield pa.RecordBatch.from_pylist(rows, schema=fields)
+                    opens = False
+
+    return bodies.mapInArrow(sign, schema)
 
 
 def sign_archives(bodies: DataFrame, signer, s: Settings = DEFAULT) -> DataFrame:
-    """Add ``archive`` (zip of export.bin and export.sig) and ``public_key_hash``; drops ``export_bin``."""
+    """Add ``archive`` (zip of export.bin and export.sig) and ``public_key_hash``; drops ``export_bin``.
+
+    Bodies in pieces give archives in pieces, with ``content_hash``, the archive's SHA-256 in base64.
+    """
     ship_package(bodies.sparkSession)
     info = proto.signature_info(s.key_version, s.key_id, s.algorithm)
+    if "opens" in bodies.columns:
+        return _sign_pieces(bodies, signer, info)
     out_fields = [f for f in bodies.schema.fields if f.name != "export_bin"]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in out_fields) + ", archive binary, public_key_hash binary"
 

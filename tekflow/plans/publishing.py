@@ -117,9 +117,9 @@ def publish_day_archives(spark: SparkSession, folder: str, now: int = NOW_MS, de
         d = d.filter(F.col("key_day").between(first_day, min(last_day, today // DAY_MS - 1))
                      & (F.col("received_at_ms") < F.lit(today + DAY_MS)) & (use_end < F.lit(embargo))).select(*cols)
         keys = keys.unionByName(d.join(keys.select("key_data"), "key_data", "left_anti"))
-    signed = X.sign_archives(X.export_day_archives(keys, order_salt(spark, salt), s), signer, s)
+    signed = X.sign_archives(X.export_day_archives(keys, order_salt(spark, salt), s, in_pieces=True), signer, s)
     signed = signed.withColumn("name", F.concat(F.lit("key_day="), F.col("key_day").cast("string"), F.lit("/export.zip")))
-    written = materialize(AR.write_files(signed.select("key_day", "n_keys", "name", "archive"),
+    written = materialize(AR.write_files(signed.select("key_day", "n_keys", "name", "archive", "opens"),
                                                  f"{out_dir}/archives", "name", "archive"), "written-days")
     return written.select("key_day", "n_keys", "path")
 

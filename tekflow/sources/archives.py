@@ -8,18 +8,22 @@ zip of per-group archives) yields the rows of every inner archive.
 from __future__ import annotations
 
 import binascii
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tekflow.functions import proto
 from tekflow.session import ship_package
 
 PART_KEYS = 100_000
+# Arrow batches hold up to 10,000 rows, so pieces of this size make batches of up to 40 MB.
+PIECE_BYTES = 4096
 _FILE = [("path", pa.string()), ("entry", pa.string())]
 _HEAD = [("start_s", pa.int64()), ("end_s", pa.int64()), ("region", pa.string()), ("signature_ok", pa.bool_())]
 _NUMBERS = ("rolling_start_number", "rolling_period", "transmission_risk_level", "report_type", "days_since_onset")
@@ -104,6 +108,21 @@ def read_archives(spark: SparkSession, path: str, verifier, glob: str = "*.zip",
     return parts.repartition(F.xxhash64("path", "entry", "keys")).mapInArrow(decode, from_arrow_schema(KEY_ROWS))
 
 
+def joined_pieces(batches: Iterable[pa.RecordBatch], data_col: str) -> Iterator[tuple[dict, Iterator[bytes]]]:
+    """For each value that comes in pieces: its first row, without ``data_col`` and ``opens``, and all pieces in order."""
+    number = 0
+
+    def value(row: dict) -> int:
+        nonlocal number
+        number += row["opens"]
+        return number
+
+    for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), value):
+        first = next(rows)
+        pieces = chain([first[data_col]], (row[data_col] for row in rows))
+        yield {name: v for name, v in first.items() if name not in (data_col, "opens")}, pieces
+
+
 def write_files(df: DataFrame, out_dir: str, name_col: str, data_col: str) -> DataFrame:
     """Write each row's ``data_col`` bytes to ``out_dir/<name_col>``; replaces ``data_col`` by ``path``.
 
@@ -112,31 +131,39 @@ def write_files(df: DataFrame, out_dir: str, name_col: str, data_col: str) -> Da
     place, so a retried task overwrites rather than duplicates and readers
     never see a half-written archive.  The returned DataFrame is lazy: the
     files appear when it is evaluated.
+
+    Where ``df`` has a column ``opens``, a file's data comes in pieces: rows that follow each other, the first of them marked.
     """
     ship_package(df.sparkSession)
     base_uri = out_dir.rstrip("/")
-    fields = [f for f in df.schema.fields if f.name != data_col]
+    fields = [f for f in df.schema.fields if f.name not in (data_col, "opens")]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + ", path string"
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def write(batches):
+    def put(name: str, pieces: Iterable[bytes]) -> str:
         import uuid
 
         import pyarrow.fs as pafs
 
         fs, base = pafs.FileSystem.from_uri(base_uri)
+        target = f"{base}/{name}"
+        parent = target.rsplit("/", 1)[0]
+        fs.create_dir(parent, recursive=True)
+        tmp = f"{parent}/.{uuid.uuid4().hex}.inprogress"
+        with fs.open_output_stream(tmp) as f:
+            for piece in pieces:
+                f.write(piece)
+        fs.move(tmp, target)
+        return f"{base_uri}/{name}"
+
+    def write(batches):
         for pdf in batches:
-            paths = []
-            for name, data in zip(pdf[name_col], pdf[data_col]):
-                target = f"{base}/{name}"
-                parent = target.rsplit("/", 1)[0]
-                fs.create_dir(parent, recursive=True)
-                tmp = f"{parent}/.{uuid.uuid4().hex}.inprogress"
-                with fs.open_output_stream(tmp) as f:
-                    f.write(bytes(data))
-                fs.move(tmp, target)
-                paths.append(f"{base_uri}/{name}")
             out = pdf.drop(columns=[data_col])
-            out["path"] = paths
+            out["path"] = [put(name, [bytes(data)]) for name, data in zip(pdf[name_col], pdf[data_col])]
             yield out
 
-    return df.mapInPandas(write, schema)
+    def write_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, pieces in joined_pieces(batches, data_col):
+            yield pa.RecordBatch.from_pylist([row | {"path": put(row[name_col], pieces)}], schema=arrow_schema)
+
+    return df.mapInArrow(write_pieces, schema) if "opens" in df.columns else df.mapInPandas(write, schema)

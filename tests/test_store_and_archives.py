@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from builders import D, DAY, HOUR, body, day_of, key, key_text, padded_keys, token, upload_row, uploads_df
 from tekflow.functions import proto
-from tekflow.functions.signing import Signer
+from tekflow.functions.signing import Signer, content_hash_b64
 from tekflow.operators import archive as X
 from tekflow.plans import publishing, service as V
 from tekflow.sources import archives as AR
@@ -259,3 +259,31 @@ def test_large_archive_is_decoded_in_parts(spark, tmp_path):
     assert sorted(r.entry for r in found) == ["", "a", "b"]
     assert {(r.n, r.different, r.ok, r.zero) for r in found} == {(2500, 2500, True, 0)}
     assert min(r.tasks for r in found) > 1
+
+
+@pytest.mark.parametrize("version", ["day", "bundle"])
+def test_no_row_holds_a_whole_archive_on_its_way_to_a_file(spark, tmp_path, version):
+    """Three archives, two of them of many pieces and ranges, are the same as those made in one piece."""
+    # The keys are made up for the test.
+    keys = spark.range(3001).select(
+        F.base64(F.unhex(F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 32))).alias("key_data"),
+        F.when(F.col("id") == 3000, 2_848_320).otherwise(2_848_032 + 144 * (F.col("id") % 2)).cast("int").alias("rolling_start_number"),
+        F.lit(144).alias("rolling_period"), F.lit(3).alias("transmission_risk_level"), F.lit(1).alias("report_type"),
+        F.lit(2).cast("long").alias("days_since_onset"))
+    keys = keys.withColumn("key_day", F.floor(F.col("rolling_start_number") / 144).cast("int"))
+    few, signer = V.DEFAULT.with_(keys_per_encoding_task=400), Signer.generate()
+    if version == "day":
+        export = lambda s, **how: X.export_day_archives(keys, "salt", s, **how)
+    else:
+        export = lambda s, **how: X.export_bundle_archives(keys.withColumn("key_day", F.col("key_day").cast("long")), "salt", "key_day", s, **how)
+    whole = {r.key_day: r for r in export(V.DEFAULT).collect()}
+    signed = X.sign_archives(export(few, in_pieces=True), signer)
+    assert signed.agg(F.max(F.length("archive"))).first()[0] <= AR.PIECE_BYTES < len(whole[19778].export_bin)
+    named = signed.withColumn("name", F.concat(F.col("key_day").cast("string"), F.lit("/export.zip"))).drop("public_key_hash")
+    written = AR.write_files(named, str(tmp_path), "name", "archive").collect()
+    assert {r.key_day: r.n_keys for r in written} == {19778: 1500, 19779: 1500, 19780: 1}
+    for r in written:
+        data = open(r.path, "rb").read()
+        body, signature = (content for _, content in proto.unzip(data))
+        assert body == bytes(whole[r.key_day].export_bin) and (r.start_s, r.end_s) == (whole[r.key_day].start_s, whole[r.key_day].end_s)
+        assert signer.verify(body, proto.parse_signature(signature)) and r.content_hash == content_hash_b64(data)
