@@ -76,10 +76,10 @@ def publish_bucket_archives(spark: SparkSession, folder: str, now: int = NOW_MS,
     until = now - now % s.bucket_ms
     store = store_keys(spark, folder, s)
     keys = store.filter(F.col("release_ms") <= F.lit(until))
-    signed = X.sign_archives(X.export_bundle_archives(keys, order_salt(spark, salt), "release_ms", s), signer, s)
-    signed = materialize(signed.select(
-        "release_ms", "n_keys", "archive", F.base64(F.unhex(F.sha2("archive", 256))).alias("content_hash"),
-        F.concat(F.lit("release_ms="), F.col("release_ms").cast("string"), F.lit("/export.zip")).alias("name")), "signed-buckets")
+    bodies = X.export_bundle_archives(keys, order_salt(spark, salt), "release_ms", s, in_pieces=True)
+    signed = X.sign_archives(bodies, signer, s).select(
+        "release_ms", "n_keys", "archive", "content_hash", "opens",
+        F.concat(F.lit("release_ms="), F.col("release_ms").cast("string"), F.lit("/export.zip")).alias("name"))
     written = materialize(AR.write_files(signed, f"{out_dir}/archives", "name", "archive"), "written-buckets")
     first = store.agg(F.min("release_ms")).first()[0]
     X.publication_statements(written.select("release_ms", "path", "content_hash"), first, now, signer, issuer, protected, s) \

@@ -49,9 +49,9 @@ def revoke_unverified(svc: V.KeyService, raw: DataFrame, tans: DataFrame, batch_
     if mine().isEmpty():
         svc.revoked.overwrite_partitions(unverified_keys(svc, raw, tans, batch_id))
     revoked = mine().withColumn("published", F.col("release_ms") <= F.lit(now - now % svc.s.bucket_ms))
-    bodies = X.export_revoked(revoked.filter("published"), salt, "batch_id", svc.s)
+    bodies = X.export_revoked(revoked.filter("published"), salt, "batch_id", svc.s, in_pieces=True)
     signed = X.sign_archives(bodies, signer, svc.s).select(
-        "batch_id", F.format_string("batch_id=%d/export.zip", "batch_id").alias("name"), "archive")
+        "batch_id", F.format_string("batch_id=%d/export.zip", "batch_id").alias("name"), "archive", "opens")
     materialize(AR.write_files(signed, f"{svc.root}/revoked_archives", "name", "archive"), "revoked-archives")
     for table in (svc.visited, svc.store):
         withdraw(table, revoked.select("key_data", "batch_id"))

@@ -239,9 +239,9 @@ def close_buckets(spark: SparkSession, root: str, now: int, signer, salt: str, s
                       F.coalesce(F.col("report_type").cast("int"), F.lit(0)).alias("report_type"),
                       F.coalesce(F.col("days_since_onset").cast("long"), F.lit(0).cast("long")).alias("days_since_onset"),
                       F.when(late, F.lit(until)).otherwise(F.col("release_ms")).alias("release_ms"))
-    signed = X.sign_archives(X.export_bundle_archives(arch, salt, "release_ms", s), signer, s).withColumn(
+    signed = X.sign_archives(X.export_bundle_archives(arch, salt, "release_ms", s, in_pieces=True), signer, s).withColumn(
         "name", F.concat(F.lit("release_ms="), F.col("release_ms").cast("string"), F.lit("/export.zip")))
-    write_files(signed.select("release_ms", "name", "archive"), f"{root}/archives", "name",
+    write_files(signed.select("release_ms", "name", "archive", "opens"), f"{root}/archives", "name",
                 "archive").write.format("noop").mode("overwrite").save()
     cursor_t.overwrite_partitions(spark.createDataFrame([(until, until)], CURSOR_SCHEMA))
 
