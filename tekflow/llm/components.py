@@ -17,7 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each round hangs the larger neighbours of every node, then the smaller ones,
     on the smallest neighbour.  The rounds grow with the logarithm of the number of
-    nodes, each is written to the shared folder, and no neighbour list is gathered.
+    nodes, each is written to the shared folder, and no neighbour list is gathered
+    or sent through the driver.
     """
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links, before = materialize(links, "components"), None
@@ -27,8 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         both = links.union(links.select("b", "a")).toDF("a", "b")
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        hung = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        hung = both.where("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = hung.groupBy("a").agg(F.min("b").alias("m"))
-        again = hung.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
+        again = hung.join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
         links = materialize(again.union(least).distinct(), "components")
     return links.toDF("node", "component")

@@ -95,6 +95,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataF
     Copies are collapsed to one fingerprint before any comparison.  Null, empty
     and blank texts have fingerprint 0 and form one group.  Each repeated row
     comes back.  A null ``doc_id`` never names a group unless no member has an id.
+
+    Tables with a row per fingerprint or document take little room in Parquet and much more in memory, so Spark would
+    broadcast them through the driver.  The merge hints shuffle them instead.
     """
 
     def prints_of(batches: Iterator[Lists]) -> Iterator[Lists]:
@@ -105,11 +108,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataF
     marked = materialize(map_lists(docs.select("doc_id", "text"), prints_of, schema), "simhash")
     prints = materialize(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "simhash")
     links = connected_components(close_pairs(prints.select("fp"), max_bits))
-    rooted = prints.join(links, prints["fp"] == links["node"], "left").select(
+    rooted = prints.join(links.hint("merge"), prints["fp"] == links["node"], "left").select(
         "fp", "first_id", F.coalesce("component", "fp").alias("root"))
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(named, "root").select("fp", "component_id")
-    return marked.join(groups, "fp").select("doc_id", "fp", "component_id")
+    groups = rooted.join(named.hint("merge"), "root").select("fp", "component_id")
+    return marked.join(groups.hint("merge"), "fp").select("doc_id", "fp", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
@@ -128,4 +131,4 @@ def _first_of_each(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFr
     first = groups.where("doc_id = component_id").select(
         F.col("doc_id.doc_id").alias("_first_id"), F.col("doc_id._text").alias("_first_text"))
     chosen = F.col("doc_id").eqNullSafe(F.col("_first_id")) & (F.col("_text") == F.col("_first_text"))
-    return rows.join(first, chosen, "left_semi").dropDuplicates(["doc_id", "_text"]).drop("_text")
+    return rows.join(first.hint("merge"), chosen, "left_semi").dropDuplicates(["doc_id", "_text"]).drop("_text")
