@@ -17,8 +17,7 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
@@ -86,6 +85,8 @@ class TokenMemory(StatefulProcessor):
     Memory ends at midnights, so of a day's uses only the first can be a first use, and only that one is kept.  A
     day's first use that the watermark has passed can't change any more; it only leaves the time from which the id is free.
     A use behind the watermark is too late to decide here: it comes out undecided.
+
+    Most ids are used once, so the cost of an id counts: it takes plain rows, and a new one asks for its state only once.
     """
 
     def __init__(self, memory_ms: int):
@@ -97,24 +98,25 @@ class TokenMemory(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues):
         passed = timerValues.getCurrentWatermarkInMs()
-        free, uses = self.state.get() if self.state.exists() else (0, [])
+        stored = self.state.get()
+        free, uses = stored or (0, [])
         # A day reaches from just after one midnight to the next, as memory does.
         days = {(u[0] - 1) // DAY_MS: tuple(u) for u in uses}
         out, limits = {}, {}
-        for frame in rows:
-            for at, upload_id, limit in zip(frame["upload_ms"].tolist(), frame["upload_id"].tolist(), frame["ledger_limit"].tolist()):
-                limits[upload_id] = limit
-                if at < passed:
-                    out[upload_id] = (at, None)
-                    continue
-                day = (at - 1) // DAY_MS
-                best = days.get(day)
-                if at <= limit or best and best[:2] < (at, upload_id):
-                    out[upload_id] = (at, False)
-                elif not best or best[:2] != (at, upload_id):
-                    if best:
-                        out[best[1]] = (best[0], False)
-                    days[day] = (at, upload_id, None)
+        for row in rows:
+            at, upload_id, limit = row["upload_ms"], row["upload_id"], row["ledger_limit"]
+            limits[upload_id] = limit
+            if at < passed:
+                out[upload_id] = (at, None)
+                continue
+            day = (at - 1) // DAY_MS
+            best = days.get(day)
+            if at <= limit or best and best[:2] < (at, upload_id):
+                out[upload_id] = (at, False)
+            elif not best or best[:2] != (at, upload_id):
+                if best:
+                    out[best[1]] = (best[0], False)
+                days[day] = (at, upload_id, None)
         kept, now_free = [], free
         for _, (at, upload_id, told) in sorted(days.items()):
             first = at >= now_free
@@ -127,17 +129,15 @@ class TokenMemory(StatefulProcessor):
             else:
                 kept.append((at, upload_id, first))
         self.state.update((free, kept))
-        for timer in list(self.handle.listTimers()):
+        for timer in list(self.handle.listTimers()) if stored else []:
             self.handle.deleteTimer(timer)
         self.handle.registerTimer(max(now_free, passed) + 1)
-        yield pd.DataFrame({
-            "upload_id": pd.Series(list(out), dtype="int64"), "jti": key[0], "upload_ms": pd.Series([at for at, _ in out.values()], dtype="int64"),
-            "ledger_limit": pd.Series([limits.get(u, -1) for u in out], dtype="int64"),
-            "first_use": pd.Series([first for _, first in out.values()], dtype="object")})
+        for upload_id, (at, first) in out.items():
+            yield Row(upload_id=upload_id, jti=key[0], upload_ms=at, ledger_limit=limits.get(upload_id, -1), first_use=first)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         self.state.clear()
-        yield pd.DataFrame()
+        return iter(())
 
     def close(self) -> None:
         pass
@@ -163,7 +163,7 @@ def stream_redeem_tokens(spark: SparkSession, uploads: DataFrame, ledger: DataFr
     uses = redemption_uses(uploads, ledger, s).withColumn("_at", F.timestamp_millis("upload_ms"))
     # Without the time column behind the watermark, Spark drops no late row.
     on_clock = uses.withWatermark("_at", f"{lateness_ms // 1000} seconds").drop("_at")
-    decided = on_clock.groupBy("jti").transformWithStateInPandas(
+    decided = on_clock.groupBy("jti").transformWithState(
         TokenMemory(s.ledger_retention_ms), REDEEM_LOG, "Append", "EventTime")
     log = _redemption_log(spark, out_dir)
 

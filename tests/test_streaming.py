@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -133,3 +134,10 @@ def test_table_kept_as_a_folder_publishes_every_due_key(spark, sf0001, tmp_path)
     for _ in range(2):
         jobs.close_buckets(spark, root, 1 << 41, signer, "salt")
         assert jobs.published_keys(spark, root).count() == keys.count()
+
+
+def test_a_token_is_decoded_once(spark):
+    """Every later rule reads the decoded claims instead of decoding the token anew."""
+    ledger = spark.createDataFrame([], "jti string, received_at_ms bigint")
+    plan = J.redemption_uses(uploads_df(spark, _rows()), ledger)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall("parse_?json", plan, re.IGNORECASE)) == 1
