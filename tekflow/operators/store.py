@@ -113,6 +113,19 @@ def rebuild(base: DataFrame, kept: DataFrame, now: int, s: Settings = DEFAULT) -
     return purge_keys(base.select(*REBUILT_COLUMNS).unionByName(stored.select(*REBUILT_COLUMNS)), now, s.retention_ms)
 
 
+ROWS_IN_PART = 1_000_000
+
+
+def orphans(visits: DataFrame, store: DataFrame) -> DataFrame:
+    """Visits whose ``seq`` the store lacks.
+
+    Numbers take so little room in a shuffle that Spark would join tens of millions of them in one task.  The
+    count of parts follows the rows instead, so a task needs no more memory for a larger store.
+    """
+    parts = 1 + (visits.count() + store.count()) // ROWS_IN_PART
+    return visits.repartition(parts, "seq").join(store.select("seq").repartition(parts, "seq").hint("merge"), "seq", "left_anti")
+
+
 def store_faults(store: DataFrame, visits: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Faults of stored keys and visits that would reach clients: ``problem``, ``item`` and ``detail``.
 
@@ -136,8 +149,8 @@ def store_faults(store: DataFrame, visits: DataFrame, s: Settings = DEFAULT) ->
     earlier = F.get(F.filter("all", lambda a: (a["key_data"] != F.col("one.key_data")) & (a["first"] < F.col("one.last"))), F.lit(0))
     respelled = each.withColumn("_earlier", earlier).filter(F.col("_earlier").isNotNull()).select(
         *finding("respelled", F.col("one.key_data"), F.col("_earlier.key_data")))
-    orphans = visits.join(store.select("seq"), "seq", "left_anti").select(*finding("orphan_visit", F.col("seq"), F.col("country")))
-    return badly_written.unionByName(respelled).unionByName(period).unionByName(expiry).unionByName(orphans).distinct()
+    orphaned = orphans(visits, store).select(*finding("orphan_visit", F.col("seq"), F.col("country")))
+    return badly_written.unionByName(respelled).unionByName(period).unionByName(expiry).unionByName(orphaned).distinct()
 
 
 def backfill_records(exposed_keys: DataFrame, key_visits: DataFrame, s: Settings = DEFAULT) -> DataFrame:

@@ -210,3 +210,12 @@ def test_every_bucket_has_a_signed_statement(spark, protected):
     head, _, tail = rows[0].signature.split(".")
     assert signer.read_token(f"{head}.{rows[1].signature.split('.')[1]}.{tail}") is None
     assert X.publication_statements(written.limit(0), None, now, signer, "issuer").count() == 0
+
+
+def test_orphans_are_sought_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(S, "ROWS_IN_PART", 100)
+    store = spark.range(900).select(F.col("id").alias("seq"))
+    visits = spark.range(800, 1000).select(F.col("id").alias("seq"), F.lit("ES").alias("country"))
+    found = S.orphans(visits, store)
+    assert found.rdd.getNumPartitions() == 12
+    assert sorted(r.seq for r in found.collect()) == list(range(900, 1000))
