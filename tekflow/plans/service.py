@@ -215,7 +215,8 @@ def insert_new_keys(svc: KeyService, candidates: DataFrame, batch_id: int, recei
     s = svc.s
     store = svc.store_rows()
     first = svc.materialize(S.first_arrival(candidates, "key_data", ["upload_ms", "upload_id", "position"]), "candidates")
-    fresh = S.not_stored(first, store)
+    # Numbering reads its rows more than once; written here, they are compared with the store only once.
+    fresh = svc.materialize(S.not_stored(first, store), "fresh-keys")
     fresh = S.stamp(fresh, s, received_at, min_received)
     fresh = S.assign_seq(fresh, _max_seq(store, "seq"))
     rows = fresh.select(*S.STORE_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"))
@@ -254,12 +255,16 @@ def insert_device_keys(svc: KeyService, candidates: DataFrame, batch_id: int) ->
 def _judge_batch(svc: KeyService, raw: DataFrame, tans: DataFrame | None, batch_id: int) -> DataFrame:
     """Parse and judge a batch, quarantine malformed bodies, and record outcomes and spent ids."""
     s = svc.s
-    parsed = svc.materialize(U.parse_uploads(raw), "parsed")
+    # Once its claims are read, only whether there is a token matters; its text would be written and shuffled again and again.
+    has_token = F.when(F.col("token").isNotNull(), F.lit(""))
+    parsed = svc.materialize(U.parse_uploads(raw).withColumn("token", has_token), "parsed")
     tan_table = tans if tans is not None else svc.spark.createDataFrame([], "tan string")
     settings = s if tans is not None else s.with_(tan_check=False)
     judged = svc.materialize(A.judge_uploads(parsed, svc.ledger_rows(), tan_table, settings, batch_id), "judged")
+    # Written first, the few ids are known to be few, and the bodies aren't shuffled to meet them.
+    malformed = svc.materialize(judged.filter("malformed").select("upload_id"), "malformed")
     svc.quarantine.overwrite_partitions(
-        raw.join(judged.filter("malformed").select("upload_id"), "upload_id", "left_semi").dropDuplicates(["upload_id"])
+        raw.join(malformed, "upload_id", "left_semi").dropDuplicates(["upload_id"])
         .withColumn("batch_id", F.lit(batch_id).cast("long")))
     svc.ledger.overwrite_partitions(A.spent_ledger_rows(judged, batch_id))
     outcomes = A.upload_outcomes(judged, settings).withColumn("batch_id", F.lit(batch_id).cast("long"))

@@ -287,3 +287,12 @@ def test_no_row_holds_a_whole_archive_on_its_way_to_a_file(spark, tmp_path, vers
         body, signature = (content for _, content in proto.unzip(data))
         assert body == bytes(whole[r.key_day].export_bin) and (r.start_s, r.end_s) == (whole[r.key_day].start_s, whole[r.key_day].end_s)
         assert signer.verify(body, proto.parse_signature(signature)) and r.content_hash == content_hash_b64(data)
+
+
+def test_an_admitted_batch_carries_no_token_texts(spark):
+    """They would be written and shuffled with every step; only the quarantined uploads keep theirs."""
+    svc = V.new_service(spark, "test-no-token-texts")
+    rows = [upload_row(1, D + HOUR, "v1", token(D + HOUR), "{}"), upload_row(2, D + HOUR, "device", None, "{}")]
+    judged = V._judge_batch(svc, uploads_df(spark, rows), None, 1)
+    assert {r.upload_id: r.token for r in judged.collect()} == {1: "", 2: None}
+    assert {r.upload_id: r.token for r in svc.quarantine.read().collect()} == {1: rows[0][5], 2: None}
